@@ -1,0 +1,464 @@
+"""Plain-SQL statements of what the jobs return, for checking them in DuckDB.
+
+Each constant is one DuckDB query over the feed tables registered as views
+under their names (``listing_rows``, ``feed_files``, ``column_rules``). They
+restate the conversion rules independently of the Spark expressions and serve
+as test oracles; the jobs themselves never run them.
+"""
+
+from __future__ import annotations
+
+# ---- conversion rules, restated as DuckDB expressions ------------------------------------
+
+_CTL = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, {_CTL}, '', 'g')"
+
+
+def _digits(c: str) -> str:
+    return f"translate({_trim(c)}, ' $,{{%', '')"
+
+
+def _int(c: str) -> str:
+    d = _digits(c)
+    return (
+        f"(CASE WHEN {c} IS NULL OR {_trim(c)} = '' THEN 0 "
+        f"WHEN regexp_matches({d}, '^[+-]?[0-9]+$') THEN CAST({d} AS INTEGER) "
+        f"ELSE error('unreadable int ' || {c}) END)"
+    )
+
+
+_DOUBLE_RE = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _dec(c: str) -> str:
+    d = _digits(c)
+    return (
+        f"(CASE WHEN {c} IS NULL OR {_trim(c)} = '' THEN 0.0 "
+        f"WHEN regexp_matches({d}, {_DOUBLE_RE}) THEN CAST({d} AS DOUBLE) "
+        f"ELSE error('unreadable decimal ' || {c}) END)"
+    )
+
+
+def _coord(c: str) -> str:
+    t = _trim(c)
+    return f"(CASE WHEN regexp_matches({t}, {_DOUBLE_RE}) THEN CAST({t} AS DOUBLE) END)"
+
+
+def _date(c: str) -> str:
+    found = f"regexp_extract({c}, '^[ \\t]*([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})([^0-9]|$)', 1)"
+    return f"CAST(try_strptime(nullif({found}, ''), '%m/%d/%Y') AS DATE)"
+
+
+def _flag(c: str) -> str:
+    return f"coalesce(lower({_trim(c)}) = 't', false)"
+
+
+def _brace(c: str) -> str:
+    out = f"translate({c}, '{{}}\"', '')"
+    out = f"replace({out}, 'translation missing: en.hosting_amenity_49', '')"
+    out = f"replace({out}, 'translation missing: en.hosting_amenity_50', '')"
+    return f"(CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE {out} END)"
+
+
+def _bracket(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE translate({c}, '[]''', '') END)"
+
+
+def _market(c: str = "market") -> str:
+    return f"trim({c})"
+
+
+# Columns the oracles use, with their rule and typed name.
+_TYPED = [
+    ("id", _int, "id_formatted"),
+    ("host_id", _int, "host_id_formatted"),
+    ("scrape_id", None, "scrape_id"),
+    ("market", None, "market"),
+    ("description", None, "description"),
+    ("name", None, "name"),
+    ("room_type", None, "room_type"),
+    ("neighbourhood_cleansed", None, "neighbourhood_cleansed"),
+    ("host_is_superhost", None, "host_is_superhost"),
+    ("license", None, "license"),
+    ("bedrooms", _int, "bedrooms_formatted"),
+    ("accommodates", _int, "accommodates_formatted"),
+    ("availability_30", _int, "availability_30_formatted"),
+    ("availability_90", _int, "availability_90_formatted"),
+    ("availability_365", _int, "availability_365_formatted"),
+    ("number_of_reviews", _int, "number_of_reviews_formatted"),
+    ("review_scores_rating", _int, "review_scores_rating_formatted"),
+    ("review_scores_cleanliness", _int, "review_scores_cleanliness_formatted"),
+    ("review_scores_location", _int, "review_scores_location_formatted"),
+    ("calculated_host_listings_count", _int, "calculated_host_listings_count_formatted"),
+    ("price", _dec, "price_formatted"),
+    ("latitude", _coord, "latitude_formatted"),
+    ("longitude", _coord, "longitude_formatted"),
+    ("last_scraped", _date, "last_scraped_date"),
+    ("first_review", _date, "first_review_date"),
+    ("instant_bookable", _flag, "instant_bookable_b"),
+    ("requires_license", _flag, "requires_license_b"),
+    ("amenities", _brace, "amenities_formatted"),
+    ("jurisdiction_names", _brace, "jurisdiction_names_formatted"),
+    ("host_verifications", _bracket, "host_verifications_formatted"),
+]
+
+_TYPED_SELECT = ", ".join(f"{fn(src) if fn else src} AS {dst}" for src, fn, dst in _TYPED)
+
+# Typed rows, the current row per listing and the chosen row per listing and scrape.
+_PRELUDE = f"""
+WITH typed AS (SELECT {_TYPED_SELECT} FROM listing_rows),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_formatted
+      ORDER BY scrape_id DESC, price_formatted DESC, availability_30_formatted DESC) AS rn
+    FROM typed) WHERE rn = 1),
+per_scrape AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_formatted, scrape_id
+      ORDER BY price_formatted DESC, availability_30_formatted DESC) AS rn
+    FROM typed) WHERE rn = 1)
+"""
+
+_LISTING_COLUMNS = (
+    "id_formatted, scrape_id, market, description, bedrooms_formatted, availability_30_formatted, "
+    "price_formatted, latitude_formatted, last_scraped_date, instant_bookable_b, amenities_formatted, "
+    "host_verifications_formatted"
+)
+
+# ---- the statements ----------------------------------------------------------------------------
+
+TYPED_LISTING_COLUMNS = _PRELUDE + f"SELECT {_LISTING_COLUMNS} FROM typed"
+
+LATEST_LISTING_STATE = _PRELUDE + f"SELECT {_LISTING_COLUMNS} FROM latest"
+
+NORMALIZE_DECIMAL = "SELECT id, " + ", ".join(
+    f"{_dec(c)} AS {c}_formatted"
+    for c in [
+        "bathrooms", "price", "weekly_price", "monthly_price", "security_deposit",
+        "cleaning_fee", "extra_people", "reviews_per_month",
+    ]
+) + " FROM listing_rows"
+
+NORMALIZE_INT = "SELECT id, " + ", ".join(
+    f"{_int(c)} AS {c}_formatted"
+    for c in [
+        "id", "host_id", "host_response_rate", "host_acceptance_rate", "host_listings_count",
+        "host_total_listings_count", "accommodates", "bedrooms", "beds", "square_feet",
+        "guests_included", "minimum_nights", "maximum_nights", "availability_30", "availability_60",
+        "availability_90", "availability_365", "number_of_reviews", "review_scores_rating",
+        "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
+        "review_scores_communication", "review_scores_location", "review_scores_value",
+        "calculated_host_listings_count",
+    ]
+) + " FROM listing_rows"
+
+NORMALIZE_COORD = (
+    f"SELECT id, {_coord('latitude')} AS latitude_formatted, {_coord('longitude')} AS longitude_formatted "
+    "FROM listing_rows"
+)
+
+NORMALIZE_DATE = "SELECT id, " + ", ".join(
+    f"{_date(c)} AS {c}_date"
+    for c in ["last_scraped", "host_since", "calendar_last_scraped", "first_review", "last_review"]
+) + " FROM listing_rows"
+
+NORMALIZE_BRACE_LIST = (
+    f"SELECT id, {_brace('amenities')} AS amenities_formatted, "
+    f"{_brace('jurisdiction_names')} AS jurisdiction_names_formatted FROM listing_rows"
+)
+
+NORMALIZE_BRACKET_LIST = f"SELECT id, {_bracket('host_verifications')} AS host_verifications_formatted FROM listing_rows"
+
+NORMALIZE_FLAG = "SELECT id, " + ", ".join(
+    f"{_flag(c)} AS {c}_b"
+    for c in [
+        "host_has_profile_pic", "host_identity_verified", "is_location_exact", "has_availability",
+        "requires_license", "instant_bookable", "is_business_travel_ready",
+        "require_guest_profile_picture", "require_guest_phone_verification",
+    ]
+) + " FROM listing_rows"
+
+FILL_NULL_DEFAULTS = """
+SELECT id, scrape_id, coalesce(bedrooms, '0') AS bedrooms, coalesce(host_response_rate, '0') AS host_response_rate,
+  coalesce(availability_30, '0') AS availability_30, coalesce(price, '0.0') AS price,
+  coalesce(cleaning_fee, '0.0') AS cleaning_fee, coalesce(amenities, '') AS amenities,
+  coalesce(host_verifications, '') AS host_verifications, latitude, description
+FROM listing_rows
+"""
+
+DERIVE_TYPED_COLUMNS = f"""
+SELECT id, {_int('id')} AS id_formatted, price, {_dec('price')} AS price_formatted,
+  latitude, {_coord('latitude')} AS latitude_formatted, last_scraped, {_date('last_scraped')} AS last_scraped_date,
+  instant_bookable, {_flag('instant_bookable')} AS instant_bookable_b,
+  amenities, {_brace('amenities')} AS amenities_formatted, description
+FROM listing_rows
+"""
+
+PROJECT_RENAMED = _PRELUDE + "SELECT id_formatted AS host_id, name AS host_name, amenities_formatted AS amenities FROM typed"
+
+EXPLODE_LIST = _PRELUDE + """
+SELECT id_formatted, scrape_id, unnest(string_split(jurisdiction_names_formatted, ',')) AS token
+FROM typed WHERE jurisdiction_names_formatted IS NOT NULL
+"""
+
+AMENITY_MAPPING = _PRELUDE + """
+SELECT id_formatted AS host_id, name AS host_name, unnest(string_split(amenities_formatted, ',')) AS individual_amenities
+FROM typed WHERE amenities_formatted IS NOT NULL
+"""
+
+LOAD_AUDIT = _PRELUDE + """
+SELECT 96 AS raw_columns, 96 AS typed_columns, true AS columns_match,
+  (SELECT count(*) FROM listing_rows) AS raw_rows, (SELECT count(*) FROM typed) AS typed_rows,
+  (SELECT count(*) FROM (SELECT unnest(string_split(amenities_formatted, ',')) FROM typed
+     WHERE amenities_formatted IS NOT NULL)) AS mapping_rows
+"""
+
+PREVIEW_ROWS = f"""
+SELECT id, scrape_id, price FROM listing_rows
+ORDER BY TRY_CAST({_trim('id')} AS BIGINT) NULLS FIRST, scrape_id NULLS FIRST, price NULLS FIRST
+LIMIT 100
+"""
+
+AVAILABILITY_BY_ROOM_TYPE = _PRELUDE + f"""
+SELECT {_market()} AS market, room_type, count(*) AS listings,
+  avg(availability_30_formatted) AS avg_availability_30, avg(availability_90_formatted) AS avg_availability_90,
+  avg(availability_365_formatted) AS avg_availability_365
+FROM latest GROUP BY 1, 2
+"""
+
+REVIEW_SCORES_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, count(*) AS reviewed, sum(number_of_reviews_formatted)::BIGINT AS reviews,
+  avg(CASE WHEN review_scores_rating_formatted > 0 THEN review_scores_rating_formatted END) AS avg_rating,
+  avg(CASE WHEN review_scores_cleanliness_formatted > 0 THEN review_scores_cleanliness_formatted END) AS avg_cleanliness,
+  avg(CASE WHEN review_scores_location_formatted > 0 THEN review_scores_location_formatted END) AS avg_location
+FROM latest WHERE number_of_reviews_formatted > 0 GROUP BY 1
+"""
+
+MONTHLY_MARKET_SUPPLY = _PRELUDE + f"""
+SELECT {_market()} AS market, substr(scrape_id, 1, 4) || '-' || substr(scrape_id, 5, 2) AS month,
+  count(DISTINCT id_formatted) AS listings, count(DISTINCT host_id_formatted) AS hosts,
+  avg(CASE WHEN price_formatted > 0 THEN price_formatted END) AS avg_price
+FROM per_scrape GROUP BY 1, 2
+"""
+
+PRICE_CHANGE_HISTORY = _PRELUDE + """
+, marked AS (
+  SELECT id_formatted, scrape_id, price_formatted,
+    CASE WHEN lag(price_formatted) OVER w IS NOT DISTINCT FROM price_formatted THEN 0 ELSE 1 END AS new_run
+  FROM per_scrape WINDOW w AS (PARTITION BY id_formatted ORDER BY scrape_id)),
+runs AS (
+  SELECT id_formatted, scrape_id, price_formatted,
+    sum(new_run) OVER (PARTITION BY id_formatted ORDER BY scrape_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked),
+periods AS (
+  SELECT id_formatted, any_value(price_formatted) AS price, min(scrape_id) AS valid_from, count(*) AS scrapes
+  FROM runs GROUP BY id_formatted, run)
+SELECT id_formatted, price, valid_from,
+  lead(valid_from) OVER (PARTITION BY id_formatted ORDER BY valid_from) AS valid_to, scrapes
+FROM periods
+"""
+
+LISTING_SCRAPE_DIFF = _PRELUDE + f"""
+, rows_m AS (SELECT {_market()} AS market, scrape_id, id_formatted, price_formatted FROM per_scrape),
+scrapes AS (SELECT DISTINCT market, scrape_id FROM rows_m),
+pairs AS (
+  SELECT * FROM (SELECT market, scrape_id,
+    lag(scrape_id) OVER (PARTITION BY market ORDER BY scrape_id) AS previous FROM scrapes)
+  WHERE previous IS NOT NULL)
+SELECT p.market, p.scrape_id, p.previous,
+  (SELECT count(*) FROM rows_m c WHERE c.market IS NOT DISTINCT FROM p.market AND c.scrape_id = p.scrape_id
+     AND NOT EXISTS (SELECT 1 FROM rows_m o WHERE o.market IS NOT DISTINCT FROM p.market
+       AND o.scrape_id = p.previous AND o.id_formatted = c.id_formatted)) AS added,
+  (SELECT count(*) FROM rows_m o WHERE o.market IS NOT DISTINCT FROM p.market AND o.scrape_id = p.previous
+     AND NOT EXISTS (SELECT 1 FROM rows_m c WHERE c.market IS NOT DISTINCT FROM p.market
+       AND c.scrape_id = p.scrape_id AND c.id_formatted = o.id_formatted)) AS removed,
+  (SELECT count(*) FROM rows_m c JOIN rows_m o ON c.id_formatted = o.id_formatted
+     WHERE c.market IS NOT DISTINCT FROM p.market AND c.scrape_id = p.scrape_id
+       AND o.market IS NOT DISTINCT FROM p.market AND o.scrape_id = p.previous
+       AND c.price_formatted <> o.price_formatted) AS repriced
+FROM pairs p
+"""
+
+LISTING_LIFETIME = _PRELUDE + """
+SELECT id_formatted, min(scrape_id) AS first_scrape, max(scrape_id) AS last_scrape,
+  count(DISTINCT scrape_id) AS scrapes, count(*) AS rows
+FROM typed GROUP BY 1
+"""
+
+COLUMN_NULL_PROFILE = f"""
+WITH pairs AS (SELECT * FROM listing_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+SELECT p.column_name, r.position::INTEGER AS position, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+  count(*) FILTER (WHERE {_trim('value')} = '') AS blanks, count(DISTINCT value) AS distinct_values,
+  max(length(value))::INTEGER AS max_length
+FROM pairs p LEFT JOIN column_rules r ON r.raw_name = p.column_name
+GROUP BY p.column_name, r.position
+"""
+
+DATE_PARSE_FAILURES = f"""
+WITH pairs AS (
+  UNPIVOT (SELECT last_scraped, host_since, calendar_last_scraped, first_review, last_review FROM listing_rows)
+  ON COLUMNS(*) INTO NAME column_name VALUE raw_value)
+SELECT column_name, raw_value, count(*) AS rows FROM pairs
+WHERE raw_value IS NOT NULL AND {_trim('raw_value')} <> '' AND {_date('raw_value')} IS NULL
+GROUP BY 1, 2
+"""
+
+COORDINATE_RANGE_CHECK = f"""
+SELECT * FROM (
+  SELECT {_int('id')} AS id_formatted, scrape_id, latitude, longitude,
+    CASE WHEN {_coord('latitude')} IS NULL OR {_coord('longitude')} IS NULL THEN 'missing'
+         WHEN abs({_coord('latitude')}) > 90 OR abs({_coord('longitude')}) > 180 THEN 'out_of_range' END AS reason
+  FROM listing_rows)
+WHERE reason IS NOT NULL
+"""
+
+REVIEW_ACTIVITY_BY_MONTH = _PRELUDE + f"""
+SELECT {_market()} AS market, strftime(first_review_date, '%Y-%m') AS month, count(*) AS listings
+FROM latest WHERE first_review_date IS NOT NULL GROUP BY 1, 2
+"""
+
+_TOKENS = "list_filter(list_transform(string_split(amenities_formatted, ','), lambda x: trim(x)), lambda x: x <> '')"
+
+HOST_VERIFICATION_MAPPING = _PRELUDE + """
+SELECT DISTINCT id_formatted, verification FROM (
+  SELECT id_formatted, unnest(list_filter(list_transform(string_split(host_verifications_formatted, ','),
+    lambda x: trim(x)), lambda x: x <> '')) AS verification
+  FROM latest WHERE host_verifications_formatted IS NOT NULL)
+"""
+
+AMENITY_COUNT_PER_LISTING = _PRELUDE + f"""
+SELECT id_formatted, name, coalesce(len({_TOKENS}), 0)::BIGINT AS amenity_count FROM latest
+"""
+
+AMENITY_FREQUENCY = _PRELUDE + f"""
+, listed AS (SELECT id_formatted, list_distinct({_TOKENS}) AS toks FROM latest WHERE amenities_formatted IS NOT NULL),
+n AS (SELECT count(*) AS n FROM listed)
+SELECT token, count(*) AS listings, count(*) / any_value(n.n) AS share
+FROM (SELECT id_formatted, unnest(toks) AS token FROM listed) CROSS JOIN n GROUP BY token
+"""
+
+AMENITY_TOP_BY_MARKET = _PRELUDE + f"""
+, offered AS (SELECT {_market()} AS market, unnest(list_distinct({_TOKENS})) AS token FROM latest),
+counts AS (SELECT market, token, count(*) AS listings FROM offered GROUP BY 1, 2)
+SELECT market, rank::INTEGER AS rank, token, listings FROM (
+  SELECT *, row_number() OVER (PARTITION BY market ORDER BY listings DESC, token ASC) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
+HOST_PORTFOLIO = _PRELUDE + f"""
+SELECT host_id_formatted, count(*) AS listings, count(DISTINCT {_market()}) AS markets,
+  sum(accommodates_formatted)::BIGINT AS capacity,
+  avg(CASE WHEN price_formatted > 0 THEN price_formatted END) AS avg_price,
+  count(*) FILTER (WHERE price_formatted = 0) AS zero_price_listings
+FROM latest GROUP BY 1
+"""
+
+HOST_LISTING_COUNT_CHECK = _PRELUDE + """
+SELECT scrape_id, host_id_formatted, max(calculated_host_listings_count_formatted) AS reported,
+  count(DISTINCT id_formatted) AS actual
+FROM typed GROUP BY 1, 2 HAVING max(calculated_host_listings_count_formatted) <> count(DISTINCT id_formatted)
+"""
+
+SUPERHOST_SHARE_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, count(DISTINCT host_id_formatted) AS hosts,
+  count(DISTINCT CASE WHEN lower({_trim('host_is_superhost')}) = 't' THEN host_id_formatted END) AS superhosts,
+  count(DISTINCT CASE WHEN lower({_trim('host_is_superhost')}) = 't' THEN host_id_formatted END)
+    / count(DISTINCT host_id_formatted) AS share
+FROM latest GROUP BY 1
+"""
+
+LICENSE_GAPS_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, count(*) AS listings, count(*) FILTER (WHERE requires_license_b) AS requiring,
+  count(*) FILTER (WHERE requires_license_b AND (license IS NULL OR {_trim('license')} = '')) AS missing,
+  coalesce(list_sort(list(id_formatted) FILTER (WHERE requires_license_b AND (license IS NULL OR {_trim('license')} = ''))),
+    []::INTEGER[]) AS missing_ids
+FROM latest GROUP BY 1
+"""
+
+TOP_RATED_LISTINGS_PER_MARKET = _PRELUDE + f"""
+SELECT market, rank::INTEGER AS rank, id_formatted, name, rating, reviews FROM (
+  SELECT {_market()} AS market, id_formatted, name, review_scores_rating_formatted AS rating,
+    number_of_reviews_formatted AS reviews,
+    row_number() OVER (PARTITION BY {_market()} ORDER BY review_scores_rating_formatted DESC,
+      number_of_reviews_formatted DESC, id_formatted ASC) AS rank
+  FROM latest WHERE number_of_reviews_formatted > 0)
+WHERE rank <= 10
+"""
+
+PRICE_BY_NEIGHBOURHOOD = _PRELUDE + f"""
+SELECT {_market()} AS market, neighbourhood_cleansed, room_type, count(*) AS listings,
+  count(*) FILTER (WHERE price_formatted > 0) AS priced,
+  avg(price_formatted) FILTER (WHERE price_formatted > 0) AS avg_price,
+  min(price_formatted) FILTER (WHERE price_formatted > 0) AS min_price,
+  max(price_formatted) FILTER (WHERE price_formatted > 0) AS max_price
+FROM latest GROUP BY 1, 2, 3
+"""
+
+PRICE_OUTLIERS = _PRELUDE + f"""
+, priced AS (SELECT id_formatted, {_market()} AS market, room_type, price_formatted AS price
+             FROM latest WHERE price_formatted > 0),
+med AS (SELECT market, room_type, median(price) AS median_price FROM priced GROUP BY 1, 2)
+SELECT p.id_formatted, p.market, p.room_type, p.price, m.median_price
+FROM priced p JOIN med m ON p.market IS NOT DISTINCT FROM m.market AND p.room_type IS NOT DISTINCT FROM m.room_type
+WHERE p.price > 3 * m.median_price OR p.price < m.median_price / 3
+"""
+
+DUPLICATE_ROWS_REPORT = """
+SELECT id, scrape_id, copies FROM (SELECT COLUMNS(*), count(*) AS copies FROM listing_rows GROUP BY ALL)
+WHERE copies > 1
+"""
+
+LISTINGS_DEDUP = """
+SELECT id, scrape_id, host_id, last_scraped, price, availability_30, amenities, description
+FROM (SELECT DISTINCT * FROM listing_rows)
+"""
+
+# Query name -> statement, for every job with a plain-SQL statement of its result.
+BY_QUERY = {
+    "normalize_decimal": NORMALIZE_DECIMAL,
+    "normalize_int": NORMALIZE_INT,
+    "normalize_coord": NORMALIZE_COORD,
+    "normalize_date": NORMALIZE_DATE,
+    "normalize_brace_list": NORMALIZE_BRACE_LIST,
+    "normalize_bracket_list": NORMALIZE_BRACKET_LIST,
+    "normalize_flag": NORMALIZE_FLAG,
+    "fill_null_defaults": FILL_NULL_DEFAULTS,
+    "derive_typed_columns": DERIVE_TYPED_COLUMNS,
+    "project_ordered": TYPED_LISTING_COLUMNS,
+    "project_renamed": PROJECT_RENAMED,
+    "explode_list": EXPLODE_LIST,
+    "preview_rows": PREVIEW_ROWS,
+    "listings_load": TYPED_LISTING_COLUMNS,
+    "amenity_mapping_load": AMENITY_MAPPING,
+    "load_audit": LOAD_AUDIT,
+    "table_full_refresh": TYPED_LISTING_COLUMNS,
+    "table_sql_scan": TYPED_LISTING_COLUMNS,
+    "listing_snapshot_archive": TYPED_LISTING_COLUMNS,
+    "latest_listing_state": LATEST_LISTING_STATE,
+    "availability_by_room_type": AVAILABILITY_BY_ROOM_TYPE,
+    "review_scores_by_market": REVIEW_SCORES_BY_MARKET,
+    "monthly_market_supply": MONTHLY_MARKET_SUPPLY,
+    "price_change_history": PRICE_CHANGE_HISTORY,
+    "listing_scrape_diff": LISTING_SCRAPE_DIFF,
+    "listing_lifetime": LISTING_LIFETIME,
+    "column_null_profile": COLUMN_NULL_PROFILE,
+    "date_parse_failures": DATE_PARSE_FAILURES,
+    "coordinate_range_check": COORDINATE_RANGE_CHECK,
+    "review_activity_by_month": REVIEW_ACTIVITY_BY_MONTH,
+    "host_verification_mapping": HOST_VERIFICATION_MAPPING,
+    "amenity_count_per_listing": AMENITY_COUNT_PER_LISTING,
+    "amenity_frequency": AMENITY_FREQUENCY,
+    "amenity_top_by_market": AMENITY_TOP_BY_MARKET,
+    "host_portfolio": HOST_PORTFOLIO,
+    "host_listing_count_check": HOST_LISTING_COUNT_CHECK,
+    "superhost_share_by_market": SUPERHOST_SHARE_BY_MARKET,
+    "license_gaps_by_market": LICENSE_GAPS_BY_MARKET,
+    "top_rated_listings_per_market": TOP_RATED_LISTINGS_PER_MARKET,
+    "price_by_neighbourhood": PRICE_BY_NEIGHBOURHOOD,
+    "price_outliers": PRICE_OUTLIERS,
+    "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
+    "listings_dedup": LISTINGS_DEDUP,
+}
