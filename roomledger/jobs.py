@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators import amenities, current, estimates, history, lists, markets, quality, typed
+from roomledger import workspace
+from roomledger.plans import feed_load as feed_plan
 from roomledger.plans import listings_load as load_plan
-from roomledger.sources import tables
+from roomledger.sources import csv_exports, tables
 from roomledger.spec import ColumnSpec, load_spec
 
 DATABASE = "rentals"
@@ -382,3 +384,38 @@ def sample_listings_by_market(spark: SparkSession, tables_dir: str, seed: int =
     return estimates.sample_listings_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "market"]), 0.1, seed
     )
+
+
+# ---- received CSV exports --------------------------------------------------------------------
+
+# Raw columns the export scan shows, in this order.
+SCAN_COLUMNS = [
+    "id", "scrape_id", "market", "description", "host_id", "bedrooms", "host_response_rate",
+    "price", "square_feet", "latitude", "amenities", "host_verifications",
+]
+
+
+def _landed_exports(spark: SparkSession, tables_dir: str):
+    feed = tables.read_feed_table(spark, tables_dir, "feed_files")
+    landing = csv_exports.land_feed_files(feed, workspace.new_run_dir(spark, "feed-landing"))
+    width = csv_exports.header_width(feed)
+    return feed, feed_plan.scan_landed(spark, landing, width)
+
+
+def csv_multiline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every received export as raw strings, columns found by header name."""
+    _, scanned = _landed_exports(spark, tables_dir)
+    return csv_exports.select_by_name(scanned.records, SCAN_COLUMNS, keep=["file_id"])
+
+
+def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One check row per received export: counts, header gaps, ragged records, bad numbers, resends."""
+    feed, scanned = _landed_exports(spark, tables_dir)
+    return feed_plan.validate_exports(feed, scanned, column_spec(spark, tables_dir))
+
+
+def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the accepted exports into the feed listings and mapping tables; returns the listings."""
+    feed, scanned = _landed_exports(spark, tables_dir)
+    loaded = feed_plan.load_exports(feed, scanned, column_spec(spark, tables_dir), DATABASE)
+    return loaded.listings.select("file_id", *LISTING_COLUMNS)
