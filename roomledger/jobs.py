@@ -20,6 +20,7 @@ from roomledger import workspace
 from roomledger.plans import feed_load as feed_plan
 from roomledger.plans import listings_load as load_plan
 from roomledger.sources import csv_exports, tables
+from roomledger.streaming import feed_arrivals, listing_streams
 from roomledger.spec import ColumnSpec, load_spec
 
 DATABASE = "rentals"
@@ -419,3 +420,57 @@ def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, scanned = _landed_exports(spark, tables_dir)
     loaded = feed_plan.load_exports(feed, scanned, column_spec(spark, tables_dir), DATABASE)
     return loaded.listings.select("file_id", *LISTING_COLUMNS)
+
+
+# ---- streams --------------------------------------------------------------------------------
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    """The table's files as a stream source: a glob, so a single-file table works too."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
+def listings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed rows into a fresh listing state table, upserting each batch; returns the table."""
+    run = workspace.new_run_dir(spark, "listing-state-stream")
+    table = f"listing_state_stream_{uuid.uuid4().hex[:8]}"
+    rows = listing_streams.read_rows_stream(
+        spark, _stream_source(tables_dir, "listing_rows"), raw_rows(spark, tables_dir).schema
+    )
+    listing_streams.listings_stream_upsert(
+        rows, column_spec(spark, tables_dir), DATABASE, table, f"{run}/checkpoint", f"{run}/scratch"
+    )
+    return spark.table(tables.qualified(DATABASE, table)).select(*LISTING_COLUMNS)
+
+
+def market_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed rows into running per-market, per-scrape row and listing counts."""
+    run = workspace.new_run_dir(spark, "market-counts-stream")
+    table = f"market_counts_{uuid.uuid4().hex[:8]}"
+    rows = listing_streams.read_rows_stream(
+        spark, _stream_source(tables_dir, "listing_rows"), raw_rows(spark, tables_dir).schema
+    )
+    listing_streams.market_counts_stream(
+        rows, column_spec(spark, tables_dir), DATABASE, table, f"{run}/checkpoint", f"{run}/scratch"
+    )
+    return spark.table(tables.qualified(DATABASE, table)).select(
+        "market", "scrape_id", F.col("rows").cast("long").alias("rows"),
+        F.col("listings").cast("long").alias("listings"),
+    )
+
+
+def feed_arrival_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the received exports into fresh arrival tables, once per file name; returns the listings."""
+    run = workspace.new_run_dir(spark, "feed-arrivals")
+    suffix = uuid.uuid4().hex[:8]
+    listings = f"arrived_listings_{suffix}"
+    arrivals = feed_arrivals.read_arrivals_stream(
+        spark, _stream_source(tables_dir, "feed_files"),
+        tables.read_feed_table(spark, tables_dir, "feed_files").schema,
+    )
+    feed_arrivals.feed_arrival_load(
+        arrivals, column_spec(spark, tables_dir), DATABASE, f"{run}/checkpoint", f"{run}/scratch",
+        listings_table=listings, mapping_table=f"arrived_amenity_mapping_{suffix}",
+        registry_table=f"arrived_files_{suffix}",
+    )
+    return spark.table(tables.qualified(DATABASE, listings)).select("file_id", *LISTING_COLUMNS)

@@ -416,6 +416,11 @@ SELECT id, scrape_id, host_id, last_scraped, price, availability_30, amenities,
 FROM (SELECT DISTINCT * FROM listing_rows)
 """
 
+MARKET_COUNTS = _PRELUDE + f"""
+SELECT {_market()} AS market, scrape_id, count(*) AS rows, count(DISTINCT id_formatted) AS listings
+FROM typed GROUP BY 1, 2
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "normalize_decimal": NORMALIZE_DECIMAL,
@@ -438,6 +443,8 @@ BY_QUERY = {
     "table_sql_scan": TYPED_LISTING_COLUMNS,
     "listing_snapshot_archive": TYPED_LISTING_COLUMNS,
     "latest_listing_state": LATEST_LISTING_STATE,
+    "listings_stream_upsert": LATEST_LISTING_STATE,
+    "market_counts_stream": MARKET_COUNTS,
     "availability_by_room_type": AVAILABILITY_BY_ROOM_TYPE,
     "review_scores_by_market": REVIEW_SCORES_BY_MARKET,
     "monthly_market_supply": MONTHLY_MARKET_SUPPLY,

@@ -27,7 +27,7 @@ BOM = "\ufeff"
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
-def land_feed_files(feed_files: DataFrame, landing_dir: str) -> str:
+def land_feed_files(feed_files: DataFrame, landing_dir: str, mode: str = "errorifexists") -> str:
     """Write each export's ``content`` as its own file under ``landing_dir/file_id=<id>/``.
 
     Rows are hash-partitioned by file id, so one task writes each file whole; the
@@ -36,7 +36,7 @@ def land_feed_files(feed_files: DataFrame, landing_dir: str) -> str:
     (
         feed_files.select("file_id", "content")
         .repartition("file_id")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("file_id")
         .option("lineSep", "\n")
         .text(landing_dir)
