@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import amenities, current, estimates, history, lists, markets, quality, typed
+from roomledger.operators import amenities, current, estimates, history, lists, markets, models, quality, typed
 from roomledger import workspace
 from roomledger.plans import feed_load as feed_plan
 from roomledger.plans import listings_load as load_plan
@@ -474,3 +474,21 @@ def feed_arrival_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         registry_table=f"arrived_files_{suffix}",
     )
     return spark.table(tables.qualified(DATABASE, listings)).select("file_id", *LISTING_COLUMNS)
+
+
+# ---- models ---------------------------------------------------------------------------------
+
+
+def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geographic k-means clusters of the current listings, with centre and distance."""
+    return models.listing_location_clusters(
+        current_rows(spark, tables_dir, ["id_formatted", "market", "latitude_formatted", "longitude_formatted"])
+    )
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted nightly price model; a prediction for every current listing."""
+    return models.price_model(current_rows(spark, tables_dir, [
+        "id_formatted", "market", "room_type", "property_type", "price_formatted", "latitude_formatted",
+        "longitude_formatted", "amenities_formatted", *models.PRICE_NUMERIC_FEATURES,
+    ]))
