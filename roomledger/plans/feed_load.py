@@ -33,7 +33,7 @@ class ScannedExports:
 
 def scan_landed(spark: SparkSession, landing_dir: str, width: int) -> ScannedExports:
     """Scan exports landed by ``land_feed_files``; ``file_id`` comes from the folder layout."""
-    raw = csv_exports.read_csv_records(spark, landing_dir, width)
+    raw = csv_exports.read_csv_records(spark, csv_exports.landed_parts(landing_dir), width)
     headers = csv_exports.file_headers(raw, width)
     with_header = csv_exports.records_with_header(raw, headers)
     file_ids = raw.select("_file", F.col("file_id").cast("long").alias("file_id")).distinct()

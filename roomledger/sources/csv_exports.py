@@ -27,23 +27,39 @@ BOM = "\ufeff"
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
-def land_feed_files(feed_files: DataFrame, landing_dir: str, mode: str = "errorifexists") -> str:
-    """Write each export's ``content`` as its own file under ``landing_dir/file_id=<id>/``.
+# Record separators of the exports: each landed file sits under the folder of its own separator.
+LINE_ENDINGS = (("crlf", "\r\n"), ("lf", "\n"))
+
 
-    Rows are hash-partitioned by file id, so one task writes each file whole; the
-    text writer adds one line break at the end, which the CSV reader skips.
+def land_feed_files(feed_files: DataFrame, landing_dir: str, mode: str = "errorifexists") -> str:
+    """Write each export's ``content`` as its own file under ``landing_dir/<ending>/file_id=<id>/``.
+
+    Files are split by the line ending of their first line (``crlf`` or ``lf``),
+    so that each folder is read with its exact record separator; a reader that
+    guesses the separator would rewrite line breaks inside quoted fields. Rows
+    are hash-partitioned by file id, so one task writes each file whole; the
+    text writer ends the file with one more separator, which the CSV reader
+    skips as an empty line.
     """
-    (
-        feed_files.select("file_id", "content")
-        .repartition("file_id")
-        .write.mode(mode)
-        .partitionBy("file_id")
-        .option("lineSep", "\n")
-        .text(landing_dir)
-    )
+    crlf = F.substring_index(F.col("content"), "\n", 1).endswith("\r")
+    for name, sep in LINE_ENDINGS:
+        part = feed_files.where(crlf if name == "crlf" else ~crlf)
+        (
+            part.select("file_id", "content")
+            .repartition("file_id")
+            .write.mode(mode)
+            .partitionBy("file_id")
+            .option("lineSep", sep)
+            .text(f"{landing_dir}/{name}")
+        )
     return landing_dir
 
 
+def landed_parts(landing_dir: str) -> list[tuple[str, str]]:
+    """(folder, record separator) pairs of a landing folder written by ``land_feed_files``."""
+    return [(f"{landing_dir}/{name}", sep) for name, sep in LINE_ENDINGS]
+
+
 def header_width(feed_files: DataFrame) -> int:
     """An upper bound on the header fields of any export: commas in its first line, plus one."""
     first_line = F.substring_index(F.col("content"), "\n", 1)
@@ -57,30 +73,39 @@ def _reader_schema(width: int) -> T.StructType:
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-def read_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Every CSV record under ``path``, positionally: one row per record, header records included.
-
-    Columns: ``_file`` (source file), any partition columns of the folder layout,
-    ``_seq`` (increasing within a file, in record order), ``values`` (the first
-    ``width`` fields, NULL for empty fields) and ``n_fields`` (the record's exact
-    field count).
-    """
-    raw = (
+def _read_part(spark: SparkSession, path: str, line_sep: str, width: int) -> DataFrame:
+    return (
         spark.read.schema(_reader_schema(width))
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("lineSep", line_sep)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
     )
-    partition_cols = [c for c in raw.columns if c != CORRUPT and not c.startswith("_c")]
+
+
+def read_csv_records(spark: SparkSession, parts: list[tuple[str, str]], width: int) -> DataFrame:
+    """Every CSV record of the given folders, positionally, header records included.
+
+    ``parts`` pairs each folder with its record separator. Columns: ``_file``
+    (source file), any partition columns of the folder layout, ``_seq``
+    (increasing within a file, in record order), ``values`` (the first ``width``
+    fields, NULL for empty fields) and ``n_fields`` (the record's exact field count).
+    """
+    raw = None
+    for path, sep in parts:
+        part = _read_part(spark, path, sep, width)
+        part = part.select("*", F.col("_metadata.file_path").alias("_file"))
+        raw = part if raw is None else raw.unionByName(part, allowMissingColumns=True)
+    partition_cols = [c for c in raw.columns if c not in (CORRUPT, "_file") and not c.startswith("_c")]
     text = F.col(CORRUPT)
     outside_quotes = F.regexp_replace(text, QUOTED_FIELD, "")
     commas = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","), F.lit("")))
     # A multi-line file is never split, so ids grow in record order within each file.
     return raw.select(
-        F.col("_metadata.file_path").alias("_file"),
+        "_file",
         *partition_cols,
         F.monotonically_increasing_id().alias("_seq"),
         F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("values"),
@@ -120,9 +145,9 @@ def select_by_name(rows: DataFrame, names: list[str], keep: list[str] = ()) -> D
     return rows.select(*[F.col(k) for k in keep], *[field(n) for n in names])
 
 
-def scan_csv_exports(spark: SparkSession, path: str, width: int, names: list[str]) -> DataFrame:
-    """Records of all exports under ``path`` as string columns ``names`` (matched by header name)."""
-    records = read_csv_records(spark, path, width)
+def scan_csv_exports(spark: SparkSession, parts: list[tuple[str, str]], width: int, names: list[str]) -> DataFrame:
+    """Records of all exports in ``parts`` as string columns ``names`` (matched by header name)."""
+    records = read_csv_records(spark, parts, width)
     headers = file_headers(records, width)
     keep = [c for c in records.columns if c not in ("_seq", "values", "n_fields", "_file")]
     return select_by_name(records_with_header(records, headers), names, keep=keep)
