@@ -53,6 +53,8 @@ def swap_in(spark: SparkSession, database: str, staging: str, table: str) -> Non
     """Replace ``table`` (rows and schema) by the staging table written by ``stage_table``."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
     spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
+    # Plans cached under the old table's name must list the new files.
+    spark.catalog.refreshTable(f"{database}.{table}")
 
 
 def publish_table(df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from roomledger.plans import feed_load
 from roomledger.sources import csv_exports
 from roomledger.sources.tables import qualified
 from roomledger.spec import ColumnSpec
+from roomledger.streaming.listing_streams import refresh_tables
 from roomledger.streaming.state_tables import materialize
 from roomledger.workspace import ensure_database
 
@@ -121,4 +122,5 @@ def feed_arrival_load(
     handle = writer.start()
     if available_now:
         handle.awaitTermination()
+        refresh_tables(spark, database, [listings_table, mapping_table, registry_table])
     return handle

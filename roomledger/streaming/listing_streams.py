@@ -30,6 +30,17 @@ def read_rows_stream(spark: SparkSession, source: str, schema, max_files_per_tri
     return reader.parquet(source)
 
 
+def refresh_tables(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Drop this session's cached file listings of tables that a stream rewrote.
+
+    Micro-batches run in the stream's own session; a table they replaced may
+    still be listed with its old files in the session that started the stream.
+    """
+    for name in names:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.refreshTable(f"{database}.{name}")
+
+
 def _run(query, trigger_once: bool):
     writer = query.trigger(availableNow=True) if trigger_once else query
     handle = writer.start()
@@ -74,7 +85,9 @@ def listings_stream_upsert(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
-    return _run(query, available_now)
+    handle = _run(query, available_now)
+    refresh_tables(rows.sparkSession, database, [table])
+    return handle
 
 
 def market_counts_stream(
@@ -125,6 +138,7 @@ def market_counts_stream(
     spark = rows.sparkSession
     if not all(spark.catalog.tableExists(f"{database}.{t}") for t in (rows_table, listings_table)):
         return handles
+    refresh_tables(spark, database, [rows_table, listings_table])
     spark.sql(
         f"""CREATE OR REPLACE VIEW {qualified(database, table)} AS
         SELECT coalesce(r.market, l.market) AS market, coalesce(r.scrape_id, l.scrape_id) AS scrape_id,
