@@ -399,14 +399,14 @@ SCAN_COLUMNS = [
 def _landed_exports(spark: SparkSession, tables_dir: str):
     feed = tables.read_feed_table(spark, tables_dir, "feed_files")
     landing = csv_exports.land_feed_files(feed, workspace.new_run_dir(spark, "feed-landing"))
-    width = csv_exports.header_width(feed)
-    return feed, feed_plan.scan_landed(spark, landing, width)
+    names = column_spec(spark, tables_dir).raw_names
+    return feed, feed_plan.scan_landed(spark, landing, names)
 
 
 def csv_multiline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every received export as raw strings, columns found by header name."""
     _, scanned = _landed_exports(spark, tables_dir)
-    return csv_exports.select_by_name(scanned.records, SCAN_COLUMNS, keep=["file_id"])
+    return csv_exports.select_by_name(scanned.records, scanned.names, SCAN_COLUMNS, keep=["file_id"])
 
 
 def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,20 +25,49 @@ from roomledger.workspace import ensure_database
 
 @dataclass
 class ScannedExports:
-    """Records of landed exports (header records removed) and each file's header."""
+    """Records of landed exports (header records removed), each file's header, and the picked names.
+
+    Every record carries ``fields``: its values for ``names`` in that order.
+    """
 
     records: DataFrame
     headers: DataFrame
+    names: list[str]
+
+    def field(self, name: str):
+        return csv_exports.field(self.names, name)
+
+
+def scan_landed(
+    spark: SparkSession, landing_dir: str, names: list[str], width: int | None = None
+) -> ScannedExports:
+    """Scan exports landed by ``land_feed_files``; ``file_id`` comes from the folder layout.
+
+    The CSV text is parsed once: the positional records are written as Parquet
+    next to the landed files and every later step (headers, checks, typing)
+    reads that. The reader's width starts a little above the number of wanted
+    names; a file whose header is wider is detected and the scan repeated with
+    the exact width, so no header name is ever cut off.
+    """
+    width = width or len(names) + 16
+    parsed = csv_exports.read_csv_records(spark, csv_exports.landed_parts(landing_dir), width)
+    records = materialize_records(parsed, f"{landing_dir}/_records_w{width}")
+    headers = csv_exports.file_headers(records, width, names)
+    widest = headers.agg(F.max(F.when(F.col("_header_truncated"), F.size("header")))).first()[0]
+    if widest is not None:
+        needed = records.join(headers.where("_header_truncated").select("_file"), on="_file", how="left_semi")
+        exact = needed.agg(F.max("n_fields")).first()[0]
+        return scan_landed(spark, landing_dir, names, int(exact))
+    with_header = csv_exports.records_with_header(records, headers)
+    file_ids = records.select("_file", F.col("file_id").cast("long").alias("file_id")).distinct()
+    headers = headers.join(file_ids, on="_file", how="inner")
+    return ScannedExports(with_header.withColumn("file_id", F.col("file_id").cast("long")), headers, list(names))
 
 
-def scan_landed(spark: SparkSession, landing_dir: str, width: int) -> ScannedExports:
-    """Scan exports landed by ``land_feed_files``; ``file_id`` comes from the folder layout."""
-    raw = csv_exports.read_csv_records(spark, csv_exports.landed_parts(landing_dir), width)
-    headers = csv_exports.file_headers(raw, width)
-    with_header = csv_exports.records_with_header(raw, headers)
-    file_ids = raw.select("_file", F.col("file_id").cast("long").alias("file_id")).distinct()
-    headers = headers.join(file_ids, on="_file", how="inner")
-    return ScannedExports(with_header.withColumn("file_id", F.col("file_id").cast("long")), headers)
+def materialize_records(parsed: DataFrame, folder: str) -> DataFrame:
+    """Write parsed records as Parquet (replacing ``folder``) and read them back."""
+    parsed.write.mode("overwrite").parquet(folder)
+    return parsed.sparkSession.read.parquet(folder)
 
 
 def first_arrivals(feed_files: DataFrame) -> DataFrame:
@@ -55,8 +84,8 @@ def validate_exports(feed_files: DataFrame, scanned: ScannedExports, spec: Colum
     number_cols = spec.by_rule("int", "decimal")
     unreadable = [
         F.when(
-            ~(convert.int_readable(csv_exports.field(r.raw_name)) if r.rule == "int"
-              else convert.decimal_readable(csv_exports.field(r.raw_name))),
+            ~(convert.int_readable(scanned.field(r.raw_name)) if r.rule == "int"
+              else convert.decimal_readable(scanned.field(r.raw_name))),
             F.lit(1),
         ).otherwise(F.lit(0))
         for r in number_cols
@@ -115,8 +144,7 @@ def typed_export_rows(scanned: ScannedExports, validation: DataFrame, spec: Colu
     """Typed rows of the accepted files, with their file id first."""
     accepted = validation.where("accepted").select("file_id")
     rows = scanned.records.join(accepted, on="file_id", how="left_semi")
-    raw = csv_exports.select_by_name(rows, spec.raw_names, keep=["file_id"])
-    return raw.select("file_id", *[spec.typed_expr(r) for r in spec])
+    return rows.select("file_id", *[spec.typed_expr(r, source=scanned.field(r.raw_name)) for r in spec])
 
 
 @dataclass

@@ -60,14 +60,6 @@ def landed_parts(landing_dir: str) -> list[tuple[str, str]]:
     return [(f"{landing_dir}/{name}", sep) for name, sep in LINE_ENDINGS]
 
 
-def header_width(feed_files: DataFrame) -> int:
-    """An upper bound on the header fields of any export: commas in its first line, plus one."""
-    first_line = F.substring_index(F.col("content"), "\n", 1)
-    commas = F.length(first_line) - F.length(F.replace(first_line, F.lit(","), F.lit("")))
-    width = feed_files.agg(F.max(commas + 1)).first()[0]
-    return int(width or 1)
-
-
 def _reader_schema(width: int) -> T.StructType:
     fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
@@ -113,41 +105,54 @@ def read_csv_records(spark: SparkSession, parts: list[tuple[str, str]], width: i
     )
 
 
-def file_headers(records: DataFrame, width: int) -> DataFrame:
-    """Each file's header: its first record's fields, a leading byte-order mark removed."""
+def file_headers(records: DataFrame, width: int, names: list[str]) -> DataFrame:
+    """Each file's header (first record, leading byte-order mark removed) and where ``names`` sit in it.
+
+    ``_pos`` holds, per wanted name, its 1-based position in the header or 0 when
+    the header lacks it. It is computed once per file, so records are later
+    picked apart by integer index instead of searching the header per row.
+    """
     first = records.groupBy("_file").agg(F.min_by(F.struct("values", "n_fields", "_seq"), F.col("_seq")).alias("h"))
-    names = F.slice(F.col("h.values"), 1, F.least(F.col("h.n_fields"), F.lit(width)))
+    header = F.slice(F.col("h.values"), 1, F.least(F.col("h.n_fields"), F.lit(width)))
     cleaned = F.transform(
-        names, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^" + BOM, "")).otherwise(x)
+        header, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^" + BOM, "")).otherwise(x)
     )
-    return first.select(
+    located = first.select(
         "_file",
         cleaned.alias("header"),
         F.col("h._seq").alias("_header_seq"),
         (F.col("h.n_fields") > width).alias("_header_truncated"),
     )
+    positions = F.array(*[F.array_position(F.col("header"), F.lit(n)).cast("int") for n in names])
+    return located.withColumn("_pos", positions)
 
 
 def records_with_header(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data records (header records removed), each carrying its file's header."""
-    joined = records.join(headers, on="_file", how="inner")
-    return joined.where(F.col("_seq") != F.col("_header_seq")).drop("_header_seq", "_header_truncated")
+    """Data records (header records removed) with their file's header and ``fields``.
+
+    ``fields`` lists the record's values in the order of the names given to
+    ``file_headers``, NULL where the file's header lacks a name.
+    """
+    joined = records.join(headers, on="_file", how="inner").where(F.col("_seq") != F.col("_header_seq"))
+    fields = F.transform(
+        F.col("_pos"), lambda p: F.when(p > 0, F.try_element_at(F.col("values"), p))
+    )
+    return joined.withColumn("fields", fields).drop("_header_seq", "_header_truncated", "_pos")
 
 
-def field(name: str):
-    """The value of column ``name`` in a record, by its file's header; NULL if the header lacks it."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("values"), pos.cast("int"))).alias(name)
+def field(names: list[str], name: str):
+    """The value of column ``name`` in a record carrying ``fields`` for ``names``."""
+    return F.col("fields")[names.index(name)].alias(name)
 
 
-def select_by_name(rows: DataFrame, names: list[str], keep: list[str] = ()) -> DataFrame:
-    """Project records onto named string columns, matching each file's header by exact name."""
-    return rows.select(*[F.col(k) for k in keep], *[field(n) for n in names])
+def select_by_name(rows: DataFrame, names: list[str], wanted: list[str], keep: list[str] = ()) -> DataFrame:
+    """Project records onto the string columns ``wanted`` (a subset of ``names``)."""
+    return rows.select(*[F.col(k) for k in keep], *[field(names, n) for n in wanted])
 
 
 def scan_csv_exports(spark: SparkSession, parts: list[tuple[str, str]], width: int, names: list[str]) -> DataFrame:
     """Records of all exports in ``parts`` as string columns ``names`` (matched by header name)."""
     records = read_csv_records(spark, parts, width)
-    headers = file_headers(records, width)
+    headers = file_headers(records, width, names)
     keep = [c for c in records.columns if c not in ("_seq", "values", "n_fields", "_file")]
-    return select_by_name(records_with_header(records, headers), names, keep=keep)
+    return select_by_name(records_with_header(records, headers), names, names, keep=keep)

@@ -96,7 +96,7 @@ def feed_arrival_load(
             return
 
         landing = csv_exports.land_feed_files(counted, f"{scratch}/landing/batch={batch_id}", mode="overwrite")
-        scanned = feed_load.scan_landed(spark, landing, csv_exports.header_width(counted))
+        scanned = feed_load.scan_landed(spark, landing, spec.raw_names)
         validation = materialize(
             feed_load.validate_exports(counted, scanned, spec), f"{scratch}/validation/batch={batch_id}"
         )

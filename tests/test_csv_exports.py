@@ -31,10 +31,9 @@ def _feed(spark, contents):
 def test_dialect_and_per_file_headers(spark):
     feed = _feed(spark, [DIALECT, REORDERED])
     landing = csv_exports.land_feed_files(feed, os.path.join(tempfile.mkdtemp(), "landing"))
-    scanned = feed_load.scan_landed(spark, landing, csv_exports.header_width(feed))
-    got = sorted(
-        csv_exports.select_by_name(scanned.records, ["id", "name", "price"], keep=["file_id"]).collect()
-    )
+    names = ["id", "name", "price"]
+    scanned = feed_load.scan_landed(spark, landing, names)
+    got = sorted(csv_exports.select_by_name(scanned.records, names, names, keep=["file_id"]).collect())
     assert [tuple(r) for r in got] == [
         (1, "1", "two\r\nlines, \"quoted\"", "$1,250.00"),
         (1, "2", None, None),
@@ -44,12 +43,22 @@ def test_dialect_and_per_file_headers(spark):
         (2, "7", None, "$9.00"),
     ]
     counts = {r["_id"]: r["n_fields"] for r in scanned.records.select(
-        csv_exports.field("id").alias("_id"), "n_fields").collect()}
+        scanned.field("id").alias("_id"), "n_fields").collect()}
     assert counts == {"1": 3, "2": 3, "3": 2, "4": 4, "5": 3, "7": 2}
     headers = {r["file_id"]: r["header"] for r in scanned.headers.collect()}
     assert headers == {1: ["id", "name", "price"], 2: ["price", "id"]}
 
 
+def test_header_wider_than_first_guess_is_read_whole(spark):
+    # A made-up export whose header has far more columns than the names asked for.
+    wide = [f"c{i}" for i in range(40)] + ["id"]
+    content = ",".join(wide) + "\n" + ",".join(str(i) for i in range(41)) + "\n"
+    feed = _feed(spark, [content])
+    landing = csv_exports.land_feed_files(feed, os.path.join(tempfile.mkdtemp(), "landing"))
+    scanned = feed_load.scan_landed(spark, landing, ["id"])
+    assert [r["id"] for r in csv_exports.select_by_name(scanned.records, ["id"], ["id"]).collect()] == ["40"]
+
+
 def _python_parse(content):
     rows = [r for r in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")) if r != []]
     return (rows[0], rows[1:]) if rows else ([], [])
