@@ -183,3 +183,81 @@ def trimmed_market(c: Column) -> Column:
 def list_tokens(c: Column) -> Column:
     """Split a comma-joined list into trimmed, non-empty tokens (NULL list -> NULL)."""
     return F.filter(F.transform(F.split(c, ","), lambda t: F.trim(t)), lambda t: t != "")
+
+
+# ---- the same rules as Spark SQL text -------------------------------------------------------
+#
+# Building a column from SQL text costs one call into the JVM, against dozens for the same
+# expression assembled function by function; for a 96-column projection that is the difference
+# between milliseconds and about a second of planning per query. The text below states exactly
+# the rules of the column functions above.
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    out = []
+    for ch in value:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ord(ch) < 0x20 or ord(ch) == 0x7F:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def _strip_sql(src: str) -> str:
+    return f"btrim({src}, {sql_string(CONTROL_CHARS)})"
+
+
+def _unreadable_sql(src: str, kind: str, name: str, on_error: str) -> str:
+    if on_error == "null":
+        return "NULL"
+    prefix = sql_string(f"unreadable {kind} value in column {name}: '")
+    return f"raise_error(concat({prefix}, {src}, {sql_string(chr(39))}))"
+
+
+def _number_sql(src: str, kind: str, name: str, on_error: str) -> str:
+    pattern, spark_type, zero = (
+        (INT_PATTERN, "INT", "0") if kind == "int" else (DOUBLE_PATTERN, "DOUBLE", "CAST(0.0 AS DOUBLE)")
+    )
+    trimmed = _strip_sql(src)
+    digits = f"translate({trimmed}, {sql_string(NUMBER_FORMAT_CHARS)}, '')"
+    parsed = f"CASE WHEN {digits} RLIKE {sql_string(pattern)} THEN try_cast({digits} AS {spark_type}) END"
+    fallback = _unreadable_sql(src, "decimal" if kind == "double" else kind, name, on_error)
+    return (
+        f"CAST(CASE WHEN {src} IS NULL OR {trimmed} = '' THEN {zero} "
+        f"ELSE coalesce({parsed}, CAST({fallback} AS {spark_type})) END AS {spark_type})"
+    )
+
+
+def convert_sql(rule: str, src: str, name: str = "?", on_error: str = "fail") -> str:
+    """Spark SQL text applying ``rule`` to the SQL expression ``src``; same results as ``convert``."""
+    _check_mode(on_error)
+    if rule == "int":
+        return _number_sql(src, "int", name, on_error)
+    if rule == "decimal":
+        return _number_sql(src, "double", name, on_error)
+    if rule == "coord":
+        trimmed = _strip_sql(src)
+        return f"CAST(CASE WHEN {trimmed} RLIKE {sql_string(DOUBLE_PATTERN)} THEN try_cast({trimmed} AS DOUBLE) END AS DOUBLE)"
+    if rule == "date":
+        found = f"regexp_extract({src}, {sql_string(DATE_PREFIX_PATTERN)}, 1)"
+        return f"try_to_date(nullif({found}, ''), {sql_string(DATE_FORMAT)})"
+    if rule == "flag":
+        return f"coalesce(lower({_strip_sql(src)}) = 't', false)"
+    if rule == "brace":
+        out = f"translate({src}, {sql_string(chr(123) + chr(125) + chr(34))}, '')"
+        for phrase in BRACE_LIST_PLACEHOLDERS:
+            out = f"replace({out}, {sql_string(phrase)}, '')"
+        return f"CASE WHEN {src} IS NULL OR {src} = '' THEN CAST(NULL AS STRING) ELSE {out} END"
+    if rule == "bracket":
+        return (
+            f"CASE WHEN {src} IS NULL OR {src} = '' THEN CAST(NULL AS STRING) "
+            f"ELSE translate({src}, {sql_string(chr(91) + chr(93) + chr(39))}, '') END"
+        )
+    if rule == "text":
+        return src
+    raise ValueError(f"unknown column rule {rule!r}")

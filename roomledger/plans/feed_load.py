@@ -37,6 +37,9 @@ class ScannedExports:
     def field(self, name: str):
         return csv_exports.field(self.names, name)
 
+    def field_sql(self, name: str) -> str:
+        return f"fields[{self.names.index(name)}]"
+
 
 def scan_landed(
     spark: SparkSession, landing_dir: str, names: list[str], width: int | None = None
@@ -144,7 +147,7 @@ def typed_export_rows(scanned: ScannedExports, validation: DataFrame, spec: Colu
     """Typed rows of the accepted files, with their file id first."""
     accepted = validation.where("accepted").select("file_id")
     rows = scanned.records.join(accepted, on="file_id", how="left_semi")
-    return rows.select("file_id", *[spec.typed_expr(r, source=scanned.field(r.raw_name)) for r in spec])
+    return rows.select("file_id", *[spec.typed_expr(r, source=scanned.field_sql(r.raw_name)) for r in spec])
 
 
 @dataclass

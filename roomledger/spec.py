@@ -76,13 +76,19 @@ class ColumnSpec:
                 return r
         raise KeyError(output_name)
 
-    def typed_expr(self, rule: ColumnRule, source: Column | None = None, on_error: str = "fail") -> Column:
-        """Typed column for ``rule``, named by its output name."""
-        src = F.col(f"`{rule.raw_name}`") if source is None else source
-        out = convert.convert(rule.rule, src, rule.raw_name, on_error)
-        if rule.rule == "text":
-            out = out.cast("string")
-        return out.cast(SPARK_TYPES[rule.output_type]).alias(rule.output_name)
+    def typed_expr(self, rule: ColumnRule, source: Column | str | None = None, on_error: str = "fail") -> Column:
+        """Typed column for ``rule``, named by its output name.
+
+        ``source`` is the raw value: by default the raw column of that name; a
+        string is taken as Spark SQL text, a ``Column`` as an expression.
+        """
+        out_type = SPARK_TYPES[rule.output_type]
+        if isinstance(source, Column):
+            out = convert.convert(rule.rule, source, rule.raw_name, on_error)
+            return out.cast(out_type).alias(rule.output_name)
+        src = "`" + rule.raw_name.replace("`", "``") + "`" if source is None else source
+        text = convert.convert_sql(rule.rule, src, rule.raw_name, on_error)
+        return F.expr(f"CAST({text} AS {out_type})").alias(rule.output_name)
 
     def ddl(self) -> str:
         """Schema of the typed table as a DDL string."""

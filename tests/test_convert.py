@@ -85,3 +85,20 @@ def test_list_tokens_trim_and_drop_empty(spark):
     df = spark.createDataFrame([("TV, Wifi,,  ,Oven",), (None,), ("",)], "v string")
     got = [r[0] for r in df.select(convert.list_tokens(F.col("v"))).collect()]
     assert got == [["TV", "Wifi", "Oven"], None, []]
+
+
+@pytest.mark.parametrize("rule", sorted(CASES))
+@pytest.mark.parametrize("on_error", ["null", "fail"])
+def test_sql_text_equals_column_functions(spark, rule, on_error):
+    values = [v for v, e in CASES[rule] if on_error == "null" or e is not ERROR]
+    values += ["'quote", "back\\slash", "\u0001x\u0001", "é 12 ", "１２"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    col_path = convert.convert(rule, F.col("v"), "v", "null" if on_error == "fail" else on_error)
+    sql_path = F.expr(convert.convert_sql(rule, "v", "v", "null" if on_error == "fail" else on_error))
+    rows = df.select(col_path.alias("a"), sql_path.alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
+    if on_error == "fail":
+        ok = [v for v, e in CASES[rule] if e is not ERROR]
+        good = spark.createDataFrame([(v,) for v in ok], "v string")
+        got = good.select(F.expr(convert.convert_sql(rule, "v", "v", "fail")).alias("b")).collect()
+        assert [r["b"] for r in got] == [e for v, e in CASES[rule] if e is not ERROR]
