@@ -11,22 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import convert
-from roomledger.functions.convert import strip_control
+from roomledger.functions.convert import sql_string, strip_control
 from roomledger.spec import ColumnSpec
 
 
 def _q(name: str) -> str:
-    return f"`{name}`"
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unpivot_text(df: DataFrame, columns: list[str], name_col: str, value_col: str) -> DataFrame:
+    """One row per input row and column: the column's name and its value.
+
+    Written as one ``explode`` of SQL text, so a wide table costs a single
+    expression to build; the rows are produced in the same task, without a shuffle.
+    """
+    items = ", ".join(
+        f"named_struct('{name_col}', {sql_string(c)}, '{value_col}', {_q(c)})" for c in columns
+    )
+    return df.select(F.expr(f"explode(array({items}))").alias("_p")).select(f"_p.{name_col}", f"_p.{value_col}")
 
 
 def column_null_profile(raw: DataFrame, column_rules: DataFrame) -> DataFrame:
     """Rows, NULLs, blanks, distinct values and longest value (in code points) per raw column."""
-    cols = raw.columns
-    pairs = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).alias("value")) for c in cols])
-        ).alias("p")
-    ).select("p.column_name", "p.value")
+    pairs = unpivot_text(raw, raw.columns, "column_name", "value")
     profile = pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("nulls"),
@@ -46,11 +53,7 @@ def column_null_profile(raw: DataFrame, column_rules: DataFrame) -> DataFrame:
 def date_parse_failures(raw: DataFrame, spec: ColumnSpec) -> DataFrame:
     """Distinct non-blank raw date texts that convert to NULL, with their occurrences."""
     date_cols = [r.raw_name for r in spec.by_rule("date")]
-    pairs = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).alias("raw_value")) for c in date_cols])
-        ).alias("p")
-    ).select("p.column_name", "p.raw_value")
+    pairs = unpivot_text(raw, date_cols, "column_name", "raw_value")
     failed = pairs.where(
         F.col("raw_value").isNotNull()
         & (strip_control(F.col("raw_value")) != "")
@@ -106,20 +109,16 @@ def conflicting_scrape_rows(raw: DataFrame, spec: ColumnSpec) -> DataFrame:
     )
     aggs = [F.count(F.lit(1)).alias("distinct_rows")]
     for i, c in enumerate(ordered):
-        col = F.col(_q(c))
-        aggs.append(
-            (
-                (F.min(col) != F.max(col))
-                | ((F.count(col) > 0) & (F.count(col) < F.count(F.lit(1))))
-            ).alias(f"_d{i}")
-        )
+        col = _q(c)
+        differs = f"(min({col}) <> max({col})) OR (count({col}) > 0 AND count({col}) < count(1))"
+        aggs.append(F.expr(differs).alias(f"_d{i}"))
     grouped = distinct_rows.groupBy(F.col("_id_formatted").alias("id_formatted"), "scrape_id").agg(*aggs)
-    names = F.array(*[F.when(F.col(f"_d{i}"), F.lit(c)) for i, c in enumerate(ordered)])
+    names = ", ".join(f"CASE WHEN _d{i} THEN {sql_string(c)} END" for i, c in enumerate(ordered))
     return grouped.where(F.col("distinct_rows") > 1).select(
         "id_formatted",
         "scrape_id",
         "distinct_rows",
-        F.filter(names, lambda x: x.isNotNull()).alias("differing_columns"),
+        F.expr(f"filter(array({names}), x -> x IS NOT NULL)").alias("differing_columns"),
     )
 
 
