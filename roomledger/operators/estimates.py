@@ -69,36 +69,55 @@ def _uniform_key(seed: int):
     return (F.abs(h % F.lit(1 << 52)) / F.lit(float(1 << 52))).cast("double")
 
 
-def sample_listings_by_market(current: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+# Random keys are cut into this many equal buckets per market when drawing samples.
+SAMPLE_BUCKETS = 1 << 16
+
+
+def sample_listings_by_market(
+    current: DataFrame, fraction: float = 0.1, seed: int = 42, buckets: int = SAMPLE_BUCKETS
+) -> DataFrame:
     """Exactly ceil(fraction * n) listings of every market with n listings, uniformly at random.
 
-    Each listing gets a seeded random key; a market's sample is its listings with
-    the smallest keys. To keep the ranking window small even for a market with a
-    third of all rows, only keys under a generous per-market bound enter it (about
-    ``fraction`` of the rows plus a six-sigma margin). A market where that bound
-    yields too few candidates, which is vanishingly rare, is ranked in full.
+    Each listing gets a seeded random key in [0, 1); a market's sample is its
+    listings with the smallest keys (ties by id), so every subset of that size is
+    equally likely. No step ranks a whole market:
+
+    1. count listings per market and key bucket (a map-side combined aggregation
+       into at most ``buckets`` rows per market);
+    2. on that small table, find per market the bucket where the running count
+       reaches the sample size;
+    3. keep every listing below that bucket and rank only the listings inside it,
+       about n / ``buckets`` of them.
     """
     keyed = current.select(
         "id_formatted", trimmed_market(F.col("market")).alias("market"), _uniform_key(seed).alias("_u")
+    ).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("int"))
+    counts = keyed.groupBy("market", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    by_bucket = Window.partitionBy("market").orderBy("_b")
+    running = counts.select(
+        "market",
+        "_b",
+        F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy("market")).alias("_n"),
+    ).withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
+    # The cut bucket of each market and how many listings below it are taken whole.
+    cut = (
+        running.where(F.col("_upto") >= F.col("_k"))
+        .groupBy("market")
+        .agg(F.min_by(F.struct("_b", "_upto", "_k"), F.col("_b")).alias("_cut"))
+        .select("market", F.col("_cut._b").alias("_cut_b"), F.col("_cut._k").alias("_k"), F.col("_cut._upto").alias("_upto"))
+    )
+    cut_counts = join_null_safe(cut, counts, ["market"]).where(F.col("_b") == F.col("_cut_b")).select(
+        "market", "_cut_b", "_k", (F.col("_upto") - F.col("_c")).alias("_below")
+    )
+    placed = join_null_safe(keyed, cut_counts, ["market"])
+    whole = placed.where(F.col("_b") < F.col("_cut_b")).select("id_formatted", "market")
+    edge = placed.where(F.col("_b") == F.col("_cut_b"))
+    ranked = edge.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("market").orderBy("_u", "id_formatted"))
     )
-    sizes = keyed.groupBy("market").agg(F.count(F.lit(1)).alias("_n"))
-    k = F.ceil(F.col("_n") * F.lit(fraction))
-    bound = F.least(F.lit(1.0), (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col("_n"))
-    sizes = sizes.select("market", k.cast("long").alias("_k"), bound.alias("_bound"))
-    with_bound = join_null_safe(keyed, sizes, ["market"])
-    candidates = with_bound.where(F.col("_u") <= F.col("_bound"))
-    got = candidates.groupBy("market").agg(F.count(F.lit(1)).alias("_c"))
-    short = join_null_safe(sizes, got, ["market"], how="left").where(
-        F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")
-    ).select("market")
-    # Markets whose bound kept too few candidates: rank all their listings instead.
-    in_short = F.col("_a.market").eqNullSafe(F.col("_s.market"))
-    fallback = with_bound.alias("_a").join(short.alias("_s"), on=in_short, how="left_semi")
-    kept = candidates.alias("_a").join(short.alias("_s"), on=in_short, how="left_anti")
-    ranked_from = kept.unionByName(fallback)
-    w = Window.partitionBy("market").orderBy("_u", "id_formatted")
-    ranked = ranked_from.withColumn("_r", F.row_number().over(w))
-    return ranked.where(F.col("_r") <= F.col("_k")).select("id_formatted", "market")
+    partial = ranked.where(F.col("_r") <= F.col("_k") - F.col("_below")).select("id_formatted", "market")
+    return whole.unionByName(partial)
 
 
 def sample_size(n: int, fraction: float = 0.1) -> int:

@@ -150,3 +150,23 @@ def test_location_clusters_cover_located_listings(spark, mid_dir):
                if r[1] is not None and r[2] is not None and abs(r[1]) <= 90 and abs(r[2]) <= 180]
     assert sorted(r["id_formatted"] for r in got) == sorted(r[0] for r in located)
     assert all(0 <= r["cluster"] < 16 and r["distance_km"] >= 0 for r in got)
+
+
+def test_bucketed_sample_equals_full_ranking(spark):
+    from pyspark.sql import Window
+
+    from roomledger.operators import estimates
+
+    # Made-up listings: one market holding most rows, a small one and a NULL market.
+    rows = [(i, "Big") for i in range(2000)] + [(5000 + i, "Small") for i in range(7)] + [(9000, None), (9001, None)]
+    current = spark.createDataFrame(rows, "id_formatted int, market string")
+    for buckets in (1, 4, 64):
+        got = {(r[0], r[1]) for r in estimates.sample_listings_by_market(current, 0.1, 9, buckets).collect()}
+        keyed = current.select("id_formatted", "market", estimates._uniform_key(9).alias("u"))
+        w = Window.partitionBy("market").orderBy("u", "id_formatted")
+        full = keyed.withColumn("r", F.row_number().over(w)).withColumn(
+            "n", F.count(F.lit(1)).over(Window.partitionBy("market")))
+        expected = {(r[0], r[1]) for r in full.where(F.col("r") <= F.ceil(F.col("n") * 0.1)).select(
+            "id_formatted", "market").collect()}
+        assert got == expected
+        assert len(got) == 200 + 1 + 1
