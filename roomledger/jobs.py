@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roomledger.operators import amenities, current, estimates, history, lists, markets, models, quality, typed
 from roomledger import workspace
 from roomledger.plans import feed_load as feed_plan
+from roomledger.plans import listing_state
 from roomledger.plans import listings_load as load_plan
 from roomledger.sources import csv_exports, tables
 from roomledger.streaming import feed_arrivals, listing_streams
@@ -200,10 +201,12 @@ def listing_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listing's most recent typed row, published as the listing state table."""
-    state = current.latest_listing_state(typed_rows(spark, tables_dir))
-    published = tables.publish_table(state, DATABASE, "listing_state")
-    return published.select(*LISTING_COLUMNS)
+    """Upsert every listing's most recent typed row into a fresh listing state table; returns it."""
+    table = f"listing_state_{uuid.uuid4().hex[:8]}"
+    state = listing_state.merge_listing_state(
+        typed_rows(spark, tables_dir), DATABASE, table, workspace.new_run_dir(spark, "listing-state")
+    )
+    return state.select(*LISTING_COLUMNS)
 
 
 # ---- quality reports ------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.workspace import ensure_database
 
@@ -93,3 +94,59 @@ def overwrite_partitions(df: DataFrame, database: str, table: str, partition_col
             .saveAsTable(name)
         )
     ordered.sortWithinPartitions(partition_col).write.insertInto(name, overwrite=True)
+
+
+def upsert_small_table(updates: DataFrame, database: str, table: str, keys: list[str]) -> None:
+    """Replace rows of ``table`` whose ``keys`` appear in ``updates`` (NULL keys match NULL).
+
+    Meant for tables of one row per group (markets x scrapes); the table is
+    rewritten through a staging table, so readers never see a partial state.
+    """
+    spark = updates.sparkSession
+    ensure_database(spark, database)
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        old = spark.table(qualified(database, table))
+        cond = None
+        for k in keys:
+            c = old[k].eqNullSafe(updates[k])
+            cond = c if cond is None else cond & c
+        kept = old.join(updates.select(*keys), on=cond, how="left_anti")
+        merged = kept.unionByName(updates)
+    else:
+        merged = updates
+    publish_table(merged, database, table)
+
+
+def bucket_of(key_col: str, buckets: int):
+    """Stable bucket of a key, used to rewrite only the parts of a large state table a batch touches."""
+    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+
+
+def upsert_bucketed_table(
+    updates: DataFrame, database: str, table: str, key: str, buckets: int, scratch: str
+) -> None:
+    """Replace rows of a large table partitioned into ``_bucket`` by ``key``.
+
+    Only the buckets holding updated keys are rewritten: their surviving rows
+    plus the updates are first written to ``scratch`` (a table may not be
+    overwritten while it is read), then swapped in with dynamic partition
+    overwrite.
+    """
+    spark = updates.sparkSession
+    ensure_database(spark, database)
+    name = qualified(database, table)
+    upd = updates.withColumn("_bucket", bucket_of(key, buckets))
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        (
+            upd.limit(0)
+            .write.format("parquet")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .saveAsTable(name)
+        )
+    old = spark.table(name)
+    touched = upd.select("_bucket").distinct()
+    kept = old.join(touched, on="_bucket", how="left_semi").join(upd.select(key), on=key, how="left_anti")
+    kept.unionByName(upd.select(*old.columns)).write.mode("overwrite").parquet(scratch)
+    merged = spark.read.parquet(scratch)
+    merged.select(*old.columns).sortWithinPartitions("_bucket").write.insertInto(name, overwrite=True)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from roomledger.functions.convert import trimmed_market
 from roomledger.operators.current import SAME_SCRAPE_ORDER
 from roomledger.operators.typed import type_listings
-from roomledger.sources.tables import publish_table, qualified
+from roomledger.sources.tables import publish_table, qualified, upsert_bucketed_table, upsert_small_table
 from roomledger.spec import ColumnSpec
-from roomledger.streaming.state_tables import materialize, upsert_bucketed_table, upsert_small_table
+from roomledger.streaming.state_tables import materialize
 
 STATE_BUCKETS = 64
 

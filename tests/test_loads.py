@@ -67,3 +67,23 @@ def test_snapshot_archive_replaces_only_its_scrape(spark, small_dir):
     got = spark.table("archivetest.history")
     assert got.count() == rows.count()
     assert got.where(F.col("scrape_id") == first).count() == again.count()
+
+
+def test_state_upsert_updates_inserts_and_reruns_unchanged(spark, mid_dir):
+    from roomledger.plans import listing_state
+    from roomledger.workspace import new_run_dir
+
+    typed = jobs.typed_rows(spark, mid_dir)
+    older = typed.where(F.col("scrape_id") < "20180101")
+    state = listing_state.merge_listing_state(older, "statetest", "state", new_run_dir(spark, "t1"))
+    first = {r["id_formatted"]: r["scrape_id"] for r in state.collect()}
+    state = listing_state.merge_listing_state(typed, "statetest", "state", new_run_dir(spark, "t2"))
+    rows = state.select(*jobs.LISTING_COLUMNS).collect()
+    again = listing_state.merge_listing_state(typed, "statetest", "state", new_run_dir(spark, "t3"))
+    assert sorted(map(tuple, again.select(*jobs.LISTING_COLUMNS).collect()), key=str) == sorted(map(tuple, rows), key=str)
+    latest = {r["id_formatted"]: r["scrape_id"] for r in rows}
+    assert set(first) <= set(latest) and len(latest) > len(first)
+    assert all(latest[i] >= s for i, s in first.items())
+    # Late (older) rows merged afterwards never displace newer scrapes.
+    late = listing_state.merge_listing_state(older, "statetest", "state", new_run_dir(spark, "t4"))
+    assert {r["id_formatted"]: r["scrape_id"] for r in late.collect()} == latest
