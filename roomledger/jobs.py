@@ -495,3 +495,28 @@ def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id_formatted", "market", "room_type", "property_type", "price_formatted", "latitude_formatted",
         "longitude_formatted", "amenities_formatted", *models.PRICE_NUMERIC_FEATURES,
     ]))
+
+
+# ---- further market reports -------------------------------------------------------------------
+
+
+def availability_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean availability of the listings scraped per market and month (one row per listing and scrape)."""
+    return markets.availability_trend_by_month(per_scrape_rows(spark, tables_dir, [
+        "id_formatted", "scrape_id", "market", "price_formatted", "availability_30_formatted",
+        "availability_60_formatted", "availability_90_formatted", "availability_365_formatted",
+    ]))
+
+
+def host_response_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host responsiveness of the current listings per market."""
+    return markets.host_response_by_market(current_rows(spark, tables_dir, [
+        "id_formatted", "market", "host_response_rate_formatted", "host_response_time",
+    ]))
+
+
+def long_stay_share_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current listings per market and room type that require a stay of 30 nights or more."""
+    return markets.long_stay_share_by_market(current_rows(spark, tables_dir, [
+        "id_formatted", "market", "room_type", "minimum_nights_formatted",
+    ]))

@@ -190,3 +190,52 @@ def price_by_neighbourhood(current: DataFrame) -> DataFrame:
             F.max(p).alias("max_price"),
         )
     )
+
+
+def availability_trend_by_month(per_scrape: DataFrame) -> DataFrame:
+    """Mean 30/60/90/365-day availability of the listings scraped in each market and month."""
+    return (
+        _market(per_scrape)
+        .withColumn("month", scrape_month(F.col("scrape_id")))
+        .groupBy("market", "month")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.avg("availability_30_formatted").alias("avg_availability_30"),
+            F.avg("availability_60_formatted").alias("avg_availability_60"),
+            F.avg("availability_90_formatted").alias("avg_availability_90"),
+            F.avg("availability_365_formatted").alias("avg_availability_365"),
+        )
+    )
+
+
+def host_response_by_market(current: DataFrame) -> DataFrame:
+    """Per market: current listings, mean positive host response rate, and the share answering within an hour."""
+    within_hour = F.lower(strip_control(F.col("host_response_time"))) == F.lit("within an hour")
+    rate = F.col("host_response_rate_formatted")
+    return (
+        _market(current)
+        .groupBy("market")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.avg(F.when(rate > 0, rate)).alias("avg_response_rate"),
+            (F.count(F.when(within_hour, F.lit(1))) / F.count(F.lit(1))).alias("within_hour_share"),
+        )
+    )
+
+
+# Minimum stay, in nights, from which a listing counts as a long-stay rental.
+LONG_STAY_NIGHTS = 30
+
+
+def long_stay_share_by_market(current: DataFrame, nights: int = LONG_STAY_NIGHTS) -> DataFrame:
+    """Per market and room type: listings and the share whose minimum stay is at least ``nights``."""
+    long_stay = F.col("minimum_nights_formatted") >= nights
+    return (
+        _market(current)
+        .groupBy("market", "room_type")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(F.when(long_stay, F.lit(1))).alias("long_stay"),
+        )
+        .withColumn("long_stay_share", F.col("long_stay") / F.col("listings"))
+    )

@@ -86,6 +86,7 @@ _TYPED = [
     ("bedrooms", _int, "bedrooms_formatted"),
     ("accommodates", _int, "accommodates_formatted"),
     ("availability_30", _int, "availability_30_formatted"),
+    ("availability_60", _int, "availability_60_formatted"),
     ("availability_90", _int, "availability_90_formatted"),
     ("availability_365", _int, "availability_365_formatted"),
     ("number_of_reviews", _int, "number_of_reviews_formatted"),
@@ -93,6 +94,9 @@ _TYPED = [
     ("review_scores_cleanliness", _int, "review_scores_cleanliness_formatted"),
     ("review_scores_location", _int, "review_scores_location_formatted"),
     ("calculated_host_listings_count", _int, "calculated_host_listings_count_formatted"),
+    ("host_response_rate", _int, "host_response_rate_formatted"),
+    ("host_response_time", None, "host_response_time"),
+    ("minimum_nights", _int, "minimum_nights_formatted"),
     ("price", _dec, "price_formatted"),
     ("latitude", _coord, "latitude_formatted"),
     ("longitude", _coord, "longitude_formatted"),
@@ -421,6 +425,27 @@ SELECT {_market()} AS market, scrape_id, count(*) AS rows, count(DISTINCT id_for
 FROM typed GROUP BY 1, 2
 """
 
+AVAILABILITY_TREND_BY_MONTH = _PRELUDE + f"""
+SELECT {_market()} AS market, substr(scrape_id, 1, 4) || '-' || substr(scrape_id, 5, 2) AS month, count(*) AS listings,
+  avg(availability_30_formatted) AS avg_availability_30, avg(availability_60_formatted) AS avg_availability_60,
+  avg(availability_90_formatted) AS avg_availability_90, avg(availability_365_formatted) AS avg_availability_365
+FROM per_scrape GROUP BY 1, 2
+"""
+
+HOST_RESPONSE_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, count(*) AS listings,
+  avg(CASE WHEN host_response_rate_formatted > 0 THEN host_response_rate_formatted END) AS avg_response_rate,
+  count(*) FILTER (WHERE lower({_trim('host_response_time')}) = 'within an hour') / count(*) AS within_hour_share
+FROM latest GROUP BY 1
+"""
+
+LONG_STAY_SHARE_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, room_type, count(*) AS listings,
+  count(*) FILTER (WHERE minimum_nights_formatted >= 30) AS long_stay,
+  count(*) FILTER (WHERE minimum_nights_formatted >= 30) / count(*) AS long_stay_share
+FROM latest GROUP BY 1, 2
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "normalize_decimal": NORMALIZE_DECIMAL,
@@ -468,4 +493,7 @@ BY_QUERY = {
     "price_outliers": PRICE_OUTLIERS,
     "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
     "listings_dedup": LISTINGS_DEDUP,
+    "availability_trend_by_month": AVAILABILITY_TREND_BY_MONTH,
+    "host_response_by_market": HOST_RESPONSE_BY_MARKET,
+    "long_stay_share_by_market": LONG_STAY_SHARE_BY_MARKET,
 }
