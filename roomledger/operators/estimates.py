@@ -8,8 +8,6 @@ per distinct price of a group, not one entry per row.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,8 +116,3 @@ def sample_listings_by_market(
     )
     partial = ranked.where(F.col("_r") <= F.col("_k") - F.col("_below")).select("id_formatted", "market")
     return whole.unionByName(partial)
-
-
-def sample_size(n: int, fraction: float = 0.1) -> int:
-    """Listings drawn from a market of ``n`` listings."""
-    return math.ceil(n * fraction)

@@ -17,13 +17,21 @@ from roomledger.operators.current import latest_listing_state
 from roomledger.sources.tables import qualified, upsert_bucketed_table
 from roomledger.workspace import ensure_database
 
-STATE_BUCKETS = 64
+# Largest number of buckets a new state table is split into.
+MAX_STATE_BUCKETS = 1024
 
 
 def merge_listing_state(
-    typed: DataFrame, database: str, table: str, scratch: str, buckets: int = STATE_BUCKETS
+    typed: DataFrame, database: str, table: str, scratch: str, buckets: int | None = None
 ) -> DataFrame:
-    """Upsert the typed rows into ``database.table``: update changed listings, insert new ones."""
+    """Upsert the typed rows into ``database.table``: update changed listings, insert new ones.
+
+    A new table gets ``buckets`` buckets, by default one per input partition of
+    the first load (at most ``MAX_STATE_BUCKETS``), so a bucket stays about the
+    size of an input split; later merges keep the table's own count.
+    """
+    if buckets is None:
+        buckets = min(MAX_STATE_BUCKETS, max(1, typed.rdd.getNumPartitions()))
     spark = typed.sparkSession
     ensure_database(spark, database)
     incoming = latest_listing_state(typed)

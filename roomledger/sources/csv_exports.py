@@ -148,11 +148,3 @@ def field(names: list[str], name: str):
 def select_by_name(rows: DataFrame, names: list[str], wanted: list[str], keep: list[str] = ()) -> DataFrame:
     """Project records onto the string columns ``wanted`` (a subset of ``names``)."""
     return rows.select(*[F.col(k) for k in keep], *[field(names, n) for n in wanted])
-
-
-def scan_csv_exports(spark: SparkSession, parts: list[tuple[str, str]], width: int, names: list[str]) -> DataFrame:
-    """Records of all exports in ``parts`` as string columns ``names`` (matched by header name)."""
-    records = read_csv_records(spark, parts, width)
-    headers = file_headers(records, width, names)
-    keep = [c for c in records.columns if c not in ("_seq", "values", "n_fields", "_file")]
-    return select_by_name(records_with_header(records, headers), names, names, keep=keep)

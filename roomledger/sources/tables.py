@@ -122,21 +122,35 @@ def bucket_of(key_col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 
 
+BUCKETS_PROPERTY = "roomledger.buckets"
+
+
+def table_buckets(spark: SparkSession, database: str, table: str) -> int | None:
+    """The bucket count a bucketed table was created with (NULL for other tables)."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+    found = [r["value"] for r in rows if r["key"] == BUCKETS_PROPERTY]
+    return int(found[0]) if found else None
+
+
 def upsert_bucketed_table(
     updates: DataFrame, database: str, table: str, key: str, buckets: int, scratch: str
 ) -> None:
     """Replace rows of a large table partitioned into ``_bucket`` by ``key``.
 
-    Only the buckets holding updated keys are rewritten: their surviving rows
-    plus the updates are first written to ``scratch`` (a table may not be
-    overwritten while it is read), then swapped in with dynamic partition
-    overwrite.
+    ``buckets`` applies when the table is created and is stored with it; later
+    upserts use the stored count. Only the buckets holding updated keys are
+    rewritten: their surviving rows plus the updates are first written to
+    ``scratch`` (a table may not be overwritten while it is read), then swapped
+    in with dynamic partition overwrite.
     """
     spark = updates.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
-    upd = updates.withColumn("_bucket", bucket_of(key, buckets))
-    if not spark.catalog.tableExists(f"{database}.{table}"):
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        buckets = table_buckets(spark, database, table) or buckets
+        upd = updates.withColumn("_bucket", bucket_of(key, buckets))
+    else:
+        upd = updates.withColumn("_bucket", bucket_of(key, buckets))
         (
             upd.limit(0)
             .write.format("parquet")
@@ -144,6 +158,7 @@ def upsert_bucketed_table(
             .partitionBy("_bucket")
             .saveAsTable(name)
         )
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     old = spark.table(name)
     touched = upd.select("_bucket").distinct()
     kept = old.join(touched, on="_bucket", how="left_semi").join(upd.select(key), on=key, how="left_anti")

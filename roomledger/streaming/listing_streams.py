@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.convert import trimmed_market
 from roomledger.operators.current import SAME_SCRAPE_ORDER
 from roomledger.operators.typed import type_listings
-from roomledger.sources.tables import publish_table, qualified, upsert_bucketed_table, upsert_small_table
+from roomledger.sources.tables import qualified, upsert_bucketed_table, upsert_small_table
 from roomledger.spec import ColumnSpec
 from roomledger.streaming.state_tables import materialize
 
@@ -148,9 +148,3 @@ def market_counts_stream(
           ON r.market <=> l.market AND r.scrape_id = l.scrape_id"""
     )
     return handles
-
-
-def publish_counts_snapshot(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Copy the current counts view into a plain table ``<table>_snapshot`` and return it."""
-    return publish_table(spark.table(qualified(database, table)), database, f"{table}_snapshot")
-
