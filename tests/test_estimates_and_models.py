@@ -9,14 +9,14 @@ from collections import Counter, defaultdict
 import duckdb
 from pyspark.sql import functions as F
 
-from roomledger import jobs, reference_sql
+from roomledger import jobs, plain_sql
 from roomledger.operators import models
 
 
 def _current(mid_dir, columns):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW listing_rows AS SELECT * FROM '{mid_dir}/listing_rows.parquet'")
-    sql = reference_sql._PRELUDE + f"SELECT {', '.join(columns)} FROM latest"
+    sql = plain_sql._PRELUDE + f"SELECT {', '.join(columns)} FROM latest"
     return con.sql(sql).fetchall()
 
 
@@ -40,7 +40,7 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW listing_rows AS SELECT * FROM '{mid_dir}/listing_rows.parquet'")
     exact = dict(((m, mo), n) for m, mo, n in con.sql(
-        reference_sql._PRELUDE + "SELECT trim(market), substr(scrape_id,1,4)||'-'||substr(scrape_id,5,2), "
+        plain_sql._PRELUDE + "SELECT trim(market), substr(scrape_id,1,4)||'-'||substr(scrape_id,5,2), "
         "count(DISTINCT id_formatted) FROM typed GROUP BY 1, 2").fetchall())
     got = {(r["market"], r["month"]): r["approx_listings"] for r in
            jobs.approx_distinct_listings_by_market(spark, mid_dir).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from roomledger import jobs, reference_sql
+from roomledger import jobs, plain_sql
 from tests.conftest import normalize_rows
 
 TABLES = ("listing_rows", "feed_files", "column_rules")
@@ -22,11 +22,11 @@ def duck(tables_dir: str, sql: str):
     return rel.columns, rel.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+@pytest.mark.parametrize("name", sorted(plain_sql.BY_QUERY))
 def test_job_matches_sql(spark, mid_dir, name):
     df = getattr(jobs, name)(spark, mid_dir)
     got = df.collect()
-    cols, expected = duck(mid_dir, reference_sql.BY_QUERY[name])
+    cols, expected = duck(mid_dir, plain_sql.BY_QUERY[name])
     assert df.columns == list(cols)
     if name in ORDERED:
         keys = [tuple(r[:2]) for r in got]

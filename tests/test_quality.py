@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import duckdb
 
-from roomledger import jobs, reference_sql
+from roomledger import jobs, plain_sql
 
 
 def test_conflicting_scrape_rows_brute_force(spark, mid_dir):
@@ -14,7 +14,7 @@ def test_conflicting_scrape_rows_brute_force(spark, mid_dir):
     rel = con.sql(f"SELECT * FROM '{mid_dir}/listing_rows.parquet'")
     columns = rel.columns
     ids = dict(con.sql(
-        f"SELECT DISTINCT id, {reference_sql._int('id')} FROM '{mid_dir}/listing_rows.parquet'"
+        f"SELECT DISTINCT id, {plain_sql._int('id')} FROM '{mid_dir}/listing_rows.parquet'"
     ).fetchall())
     groups = defaultdict(set)
     for row in rel.fetchall():

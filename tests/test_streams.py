@@ -7,11 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from roomledger import jobs, reference_sql
+from roomledger import jobs, plain_sql
 from roomledger.streaming import feed_arrivals, listing_streams
 from roomledger.workspace import new_run_dir
 from tests.conftest import normalize_rows
-from tests.test_reference_sql import duck
+from tests.test_plain_sql import duck
 
 
 def _split(df, folder, parts, order_col):
@@ -33,7 +33,7 @@ def test_state_upsert_is_batching_invariant(spark, mid_dir):
     stream = listing_streams.read_rows_stream(spark, src, raw.schema, max_files_per_trigger=1)
     listing_streams.listings_stream_upsert(stream, spec, "streamtest", "state", f"{run}/cp", f"{run}/s")
     got = spark.table("streamtest.state").select(*jobs.LISTING_COLUMNS).collect()
-    _, expected = duck(mid_dir, reference_sql.LATEST_LISTING_STATE)
+    _, expected = duck(mid_dir, plain_sql.LATEST_LISTING_STATE)
     assert normalize_rows(got) == normalize_rows(expected)
 
 
@@ -53,7 +53,7 @@ def test_market_counts_resume_without_double_counting(spark, mid_dir):
     stream = listing_streams.read_rows_stream(spark, glob, raw.schema)
     listing_streams.market_counts_stream(stream, spec, "streamtest", "counts", f"{run}/cp", f"{run}/s")
     got = spark.table("streamtest.counts").collect()
-    _, expected = duck(mid_dir, reference_sql.MARKET_COUNTS)
+    _, expected = duck(mid_dir, plain_sql.MARKET_COUNTS)
     assert normalize_rows(got) == normalize_rows(expected)
 
 
