@@ -520,3 +520,17 @@ def long_stay_share_by_market(spark: SparkSession, tables_dir: str) -> DataFrame
     return markets.long_stay_share_by_market(current_rows(spark, tables_dir, [
         "id_formatted", "market", "room_type", "minimum_nights_formatted",
     ]))
+
+
+def host_churn_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts present, new and gone per market and scrape, against the market's previous scrape."""
+    return history.host_churn_by_market(
+        per_scrape_rows(spark, tables_dir, ["id_formatted", "scrape_id", "market", "host_id_formatted"])
+    )
+
+
+def review_recency_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings per market whose latest review is more than a year older than their scrape."""
+    return markets.review_recency_by_market(current_rows(spark, tables_dir, [
+        "id_formatted", "market", "last_review_date", "last_scraped_date",
+    ]))

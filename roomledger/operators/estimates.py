@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import trimmed_market
-from roomledger.operators.history import join_null_safe
+from roomledger.operators.joins import join_null_safe
 from roomledger.operators.markets import scrape_month
 
 # HyperLogLog++ relative standard deviation: 1% keeps every estimate well inside 5%.

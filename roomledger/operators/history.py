@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import trimmed_market
+from roomledger.operators.joins import join_null_safe
 
 
 def price_change_history(per_scrape: DataFrame) -> DataFrame:
@@ -44,17 +45,46 @@ def price_change_history(per_scrape: DataFrame) -> DataFrame:
     )
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL; key columns are taken from the left side."""
-    cond = None
-    for k in keys:
-        c = F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`"))
-        cond = c if cond is None else cond & c
-    kept = [F.col(f"_r.`{c}`") for c in right.columns if c not in keys]
-    return (
-        left.alias("_l")
-        .join(right.alias("_r"), on=cond, how=how)
-        .select(*[F.col(f"_l.`{c}`") for c in left.columns], *kept)
+def consecutive_scrapes(rows: DataFrame) -> DataFrame:
+    """Each market's scrapes paired with the market's previous scrape (first scrapes have none).
+
+    The input's distinct (market, scrape) pairs form a small table, so the window
+    over a market's scrapes never holds rows of the feed itself.
+    """
+    scrapes = rows.select("market", "scrape_id").distinct()
+    return scrapes.withColumn(
+        "previous", F.lag("scrape_id").over(Window.partitionBy("market").orderBy("scrape_id"))
+    ).where(F.col("previous").isNotNull())
+
+
+def host_churn_by_market(per_scrape: DataFrame) -> DataFrame:
+    """Per market and scrape: hosts present, hosts new since the previous scrape and hosts gone."""
+    hosts = per_scrape.select(
+        trimmed_market(F.col("market")).alias("market"), "scrape_id", "host_id_formatted"
+    ).distinct()
+    pairs = consecutive_scrapes(hosts)
+    now = join_null_safe(hosts, pairs, ["market", "scrape_id"])
+    before = join_null_safe(hosts.withColumnRenamed("scrape_id", "previous"), pairs, ["market", "previous"])
+    both = now.alias("c").join(
+        before.alias("p"),
+        on=F.col("c.market").eqNullSafe(F.col("p.market"))
+        & (F.col("c.scrape_id") == F.col("p.scrape_id"))
+        & (F.col("c.host_id_formatted") == F.col("p.host_id_formatted")),
+        how="full_outer",
+    )
+    counted = both.select(
+        F.coalesce(F.col("c.market"), F.col("p.market")).alias("market"),
+        F.coalesce(F.col("c.scrape_id"), F.col("p.scrape_id")).alias("scrape_id"),
+        F.col("c.host_id_formatted").isNotNull().alias("_now"),
+        F.col("p.host_id_formatted").isNotNull().alias("_before"),
+    ).groupBy("market", "scrape_id").agg(
+        F.count(F.when(F.col("_now"), F.lit(1))).alias("hosts"),
+        F.count(F.when(F.col("_now") & ~F.col("_before"), F.lit(1))).alias("new_hosts"),
+        F.count(F.when(F.col("_before") & ~F.col("_now"), F.lit(1))).alias("gone_hosts"),
+    )
+    return join_null_safe(pairs, counted, ["market", "scrape_id"], how="left").select(
+        "market", "scrape_id", "previous",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hosts", "new_hosts", "gone_hosts")],
     )
 
 
@@ -63,10 +93,7 @@ def listing_scrape_diff(per_scrape: DataFrame) -> DataFrame:
     rows = per_scrape.select(
         trimmed_market(F.col("market")).alias("market"), "scrape_id", "id_formatted", "price_formatted"
     )
-    scrapes = rows.select("market", "scrape_id").distinct()
-    pairs = scrapes.withColumn(
-        "previous", F.lag("scrape_id").over(Window.partitionBy("market").orderBy("scrape_id"))
-    ).where(F.col("previous").isNotNull())
+    pairs = consecutive_scrapes(rows)
 
     cur = join_null_safe(rows, pairs, ["market", "scrape_id"]).select(
         "market", "scrape_id", "previous", "id_formatted", F.col("price_formatted").alias("price_now")

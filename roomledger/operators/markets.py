@@ -239,3 +239,26 @@ def long_stay_share_by_market(current: DataFrame, nights: int = LONG_STAY_NIGHTS
         )
         .withColumn("long_stay_share", F.col("long_stay") / F.col("listings"))
     )
+
+
+# Days after which a listing's latest review counts as stale, relative to its scrape date.
+STALE_REVIEW_DAYS = 365
+
+
+def review_recency_by_market(current: DataFrame, days: int = STALE_REVIEW_DAYS) -> DataFrame:
+    """Per market: current listings, those with a last review, and how many of those are stale.
+
+    A review is stale when it is more than ``days`` days older than the listing's scrape date.
+    """
+    reviewed = F.col("last_review_date").isNotNull()
+    stale = reviewed & (F.datediff(F.col("last_scraped_date"), F.col("last_review_date")) > days)
+    return (
+        _market(current)
+        .groupBy("market")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(F.when(reviewed, F.lit(1))).alias("reviewed"),
+            F.count(F.when(stale, F.lit(1))).alias("stale_reviews"),
+        )
+        .withColumn("stale_share", F.col("stale_reviews") / F.col("reviewed"))
+    )

@@ -102,6 +102,7 @@ _TYPED = [
     ("longitude", _coord, "longitude_formatted"),
     ("last_scraped", _date, "last_scraped_date"),
     ("first_review", _date, "first_review_date"),
+    ("last_review", _date, "last_review_date"),
     ("instant_bookable", _flag, "instant_bookable_b"),
     ("requires_license", _flag, "requires_license_b"),
     ("amenities", _brace, "amenities_formatted"),
@@ -446,6 +447,31 @@ SELECT {_market()} AS market, room_type, count(*) AS listings,
 FROM latest GROUP BY 1, 2
 """
 
+HOST_CHURN_BY_MARKET = _PRELUDE + f"""
+, hosts AS (SELECT DISTINCT {_market()} AS market, scrape_id, host_id_formatted FROM per_scrape),
+pairs AS (
+  SELECT * FROM (SELECT market, scrape_id, lag(scrape_id) OVER (PARTITION BY market ORDER BY scrape_id) AS previous
+                 FROM (SELECT DISTINCT market, scrape_id FROM hosts))
+  WHERE previous IS NOT NULL)
+SELECT p.market, p.scrape_id, p.previous,
+  (SELECT count(*) FROM hosts h WHERE h.market IS NOT DISTINCT FROM p.market AND h.scrape_id = p.scrape_id) AS hosts,
+  (SELECT count(*) FROM hosts h WHERE h.market IS NOT DISTINCT FROM p.market AND h.scrape_id = p.scrape_id
+     AND NOT EXISTS (SELECT 1 FROM hosts o WHERE o.market IS NOT DISTINCT FROM p.market AND o.scrape_id = p.previous
+       AND o.host_id_formatted = h.host_id_formatted)) AS new_hosts,
+  (SELECT count(*) FROM hosts o WHERE o.market IS NOT DISTINCT FROM p.market AND o.scrape_id = p.previous
+     AND NOT EXISTS (SELECT 1 FROM hosts h WHERE h.market IS NOT DISTINCT FROM p.market AND h.scrape_id = p.scrape_id
+       AND h.host_id_formatted = o.host_id_formatted)) AS gone_hosts
+FROM pairs p
+"""
+
+REVIEW_RECENCY_BY_MARKET = _PRELUDE + f"""
+SELECT {_market()} AS market, count(*) AS listings, count(last_review_date) AS reviewed,
+  count(*) FILTER (WHERE last_review_date IS NOT NULL AND last_scraped_date - last_review_date > 365) AS stale_reviews,
+  count(*) FILTER (WHERE last_review_date IS NOT NULL AND last_scraped_date - last_review_date > 365)
+    / count(last_review_date) AS stale_share
+FROM latest GROUP BY 1
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "normalize_decimal": NORMALIZE_DECIMAL,
@@ -496,4 +522,6 @@ BY_QUERY = {
     "availability_trend_by_month": AVAILABILITY_TREND_BY_MONTH,
     "host_response_by_market": HOST_RESPONSE_BY_MARKET,
     "long_stay_share_by_market": LONG_STAY_SHARE_BY_MARKET,
+    "host_churn_by_market": HOST_CHURN_BY_MARKET,
+    "review_recency_by_market": REVIEW_RECENCY_BY_MARKET,
 }
