@@ -36,17 +36,16 @@ def land_feed_files(feed_files: DataFrame, landing_dir: str, mode: str = "errori
 
     Files are split by the line ending of their first line (``crlf`` or ``lf``),
     so that each folder is read with its exact record separator; a reader that
-    guesses the separator would rewrite line breaks inside quoted fields. Rows
-    are hash-partitioned by file id, so one task writes each file whole; the
-    text writer ends the file with one more separator, which the CSV reader
-    skips as an empty line.
+    guesses the separator would rewrite line breaks inside quoted fields. Each
+    export is one row, so the task holding it writes the whole file and no
+    content is shuffled; the text writer ends the file with one more separator,
+    which the CSV reader skips as an empty line.
     """
     crlf = F.substring_index(F.col("content"), "\n", 1).endswith("\r")
     for name, sep in LINE_ENDINGS:
         part = feed_files.where(crlf if name == "crlf" else ~crlf)
         (
             part.select("file_id", "content")
-            .repartition("file_id")
             .write.mode(mode)
             .partitionBy("file_id")
             .option("lineSep", sep)

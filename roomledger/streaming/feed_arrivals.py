@@ -17,7 +17,7 @@ own checkpoint of consumed input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators.lists import amenity_mapping
@@ -81,11 +81,13 @@ def feed_arrival_load(
             seen = earlier.select("file_name").distinct()
         else:
             seen = None
-        rank = Window.partitionBy("file_name").orderBy("exported_at", "file_id")
-        firsts = files.withColumn("_n", F.row_number().over(rank))
-        counted = firsts.where(F.col("_n") == 1).drop("_n")
+        # The first arrival of each name, chosen on the small key columns only.
+        firsts = files.groupBy("file_name").agg(
+            F.min_by(F.col("file_id"), F.struct("exported_at", "file_id")).alias("file_id")
+        )
         if seen is not None:
-            counted = counted.join(seen, on="file_name", how="left_anti")
+            firsts = firsts.join(seen, on="file_name", how="left_anti")
+        counted = files.join(firsts.select("file_id"), on="file_id", how="left_semi")
         counted = materialize(counted, f"{scratch}/counted/batch={batch_id}")
 
         skipped = files.join(counted.select("file_id"), on="file_id", how="left_anti").select(
