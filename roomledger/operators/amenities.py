@@ -35,10 +35,10 @@ def amenity_frequency(current: DataFrame) -> DataFrame:
         "id_formatted", F.explode(distinct_tokens(F.col("amenities_formatted"))).alias("token")
     )
     per_token = offered.groupBy("token").agg(F.count(F.lit(1)).alias("listings"))
-    # A single-row aggregate: the denominator of every share.
-    total = listed.agg(F.count(F.lit(1)).alias("_listed"))
-    return per_token.join(F.broadcast(total), how="cross").select(
-        "token", "listings", (F.col("listings") / F.col("_listed")).alias("share")
+    # The denominator of every share: one number, counted map-side and returned to the driver.
+    total = listed.count()
+    return per_token.select(
+        "token", "listings", (F.col("listings") / F.lit(float(total))).alias("share")
     )
 
 

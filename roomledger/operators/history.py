@@ -57,34 +57,71 @@ def consecutive_scrapes(rows: DataFrame) -> DataFrame:
     ).where(F.col("previous").isNotNull())
 
 
+def scrape_changes(rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """Per market and scrape with a previous scrape: keys added, removed and (optionally) changed.
+
+    ``rows`` holds at most one row per market, scrape and ``key``. Instead of
+    joining every scrape with its predecessor, each key's own scrapes are
+    ordered in a window partitioned by (market, key): the key was added at a
+    scrape when its previous sighting is not the market's previous scrape, and
+    removed at the market's next scrape when its next sighting is not that
+    scrape. A window group holds one row per scrape of one key, so its size is
+    bounded by the scrape calendar, not by the size of a market.
+    """
+    pairs = consecutive_scrapes(rows)
+    nexts = pairs.select("market", F.col("previous").alias("scrape_id"), F.col("scrape_id").alias("_next"))
+    own = Window.partitionBy("market", key).orderBy("scrape_id")
+    cols = [F.lag("scrape_id").over(own).alias("_seen_before"), F.lead("scrape_id").over(own).alias("_seen_after")]
+    if value is not None:
+        cols.append(F.lag(value).over(own).alias("_value_before"))
+    sighted = rows.select("market", "scrape_id", key, *([value] if value else []), *cols)
+    with_prev = join_null_safe(sighted, pairs, ["market", "scrape_id"], how="left")
+    placed = join_null_safe(with_prev, nexts, ["market", "scrape_id"], how="left")
+
+    present = F.col("previous").isNotNull()
+    added = present & (F.col("_seen_before").isNull() | (F.col("_seen_before") != F.col("previous")))
+    marks = [
+        F.col("scrape_id"),
+        F.when(present, F.lit(1)).otherwise(F.lit(0)).alias("_present"),
+        F.when(added, F.lit(1)).otherwise(F.lit(0)).alias("_added"),
+        F.lit(0).alias("_removed"),
+    ]
+    if value is not None:
+        changed = present & (F.col("_seen_before") == F.col("previous")) & (
+            F.col("_value_before") != F.col(value)
+        )
+        marks.append(F.when(changed, F.lit(1)).otherwise(F.lit(0)).alias("_changed"))
+    at_scrape = placed.select("market", *marks)
+    gone = F.col("_next").isNotNull() & (F.col("_seen_after").isNull() | (F.col("_seen_after") != F.col("_next")))
+    at_next = placed.where(gone).select(
+        "market",
+        F.col("_next").alias("scrape_id"),
+        F.lit(0).alias("_present"),
+        F.lit(0).alias("_added"),
+        F.lit(1).alias("_removed"),
+        *([F.lit(0).alias("_changed")] if value is not None else []),
+    )
+    sums = [F.sum("_present").alias("present"), F.sum("_added").alias("added"), F.sum("_removed").alias("removed")]
+    if value is not None:
+        sums.append(F.sum("_changed").alias("changed"))
+    counted = at_scrape.unionByName(at_next).groupBy("market", "scrape_id").agg(*sums)
+    # Every consecutive pair gets a row, also when nothing changed between the scrapes.
+    names = ["present", "added", "removed"] + (["changed"] if value is not None else [])
+    return join_null_safe(pairs, counted, ["market", "scrape_id"], how="left").select(
+        "market", "scrape_id", "previous",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names],
+    )
+
+
 def host_churn_by_market(per_scrape: DataFrame) -> DataFrame:
     """Per market and scrape: hosts present, hosts new since the previous scrape and hosts gone."""
     hosts = per_scrape.select(
         trimmed_market(F.col("market")).alias("market"), "scrape_id", "host_id_formatted"
     ).distinct()
-    pairs = consecutive_scrapes(hosts)
-    now = join_null_safe(hosts, pairs, ["market", "scrape_id"])
-    before = join_null_safe(hosts.withColumnRenamed("scrape_id", "previous"), pairs, ["market", "previous"])
-    both = now.alias("c").join(
-        before.alias("p"),
-        on=F.col("c.market").eqNullSafe(F.col("p.market"))
-        & (F.col("c.scrape_id") == F.col("p.scrape_id"))
-        & (F.col("c.host_id_formatted") == F.col("p.host_id_formatted")),
-        how="full_outer",
-    )
-    counted = both.select(
-        F.coalesce(F.col("c.market"), F.col("p.market")).alias("market"),
-        F.coalesce(F.col("c.scrape_id"), F.col("p.scrape_id")).alias("scrape_id"),
-        F.col("c.host_id_formatted").isNotNull().alias("_now"),
-        F.col("p.host_id_formatted").isNotNull().alias("_before"),
-    ).groupBy("market", "scrape_id").agg(
-        F.count(F.when(F.col("_now"), F.lit(1))).alias("hosts"),
-        F.count(F.when(F.col("_now") & ~F.col("_before"), F.lit(1))).alias("new_hosts"),
-        F.count(F.when(F.col("_before") & ~F.col("_now"), F.lit(1))).alias("gone_hosts"),
-    )
-    return join_null_safe(pairs, counted, ["market", "scrape_id"], how="left").select(
+    changes = scrape_changes(hosts, "host_id_formatted")
+    return changes.select(
         "market", "scrape_id", "previous",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hosts", "new_hosts", "gone_hosts")],
+        F.col("present").alias("hosts"), F.col("added").alias("new_hosts"), F.col("removed").alias("gone_hosts"),
     )
 
 
@@ -93,52 +130,9 @@ def listing_scrape_diff(per_scrape: DataFrame) -> DataFrame:
     rows = per_scrape.select(
         trimmed_market(F.col("market")).alias("market"), "scrape_id", "id_formatted", "price_formatted"
     )
-    pairs = consecutive_scrapes(rows)
-
-    cur = join_null_safe(rows, pairs, ["market", "scrape_id"]).select(
-        "market", "scrape_id", "previous", "id_formatted", F.col("price_formatted").alias("price_now")
-    )
-    # Rows of the previous scrape, keyed by the scrape that follows it.
-    prev = join_null_safe(rows.withColumnRenamed("scrape_id", "previous"), pairs, ["market", "previous"]).select(
-        "market", "scrape_id", "previous", "id_formatted", F.col("price_formatted").alias("price_before")
-    )
-    # NULL markets are a group of their own: join null-safely on market.
-    both = cur.alias("c").join(
-        prev.alias("p"),
-        on=(F.col("c.market").eqNullSafe(F.col("p.market")))
-        & (F.col("c.scrape_id") == F.col("p.scrape_id"))
-        & (F.col("c.id_formatted") == F.col("p.id_formatted")),
-        how="full_outer",
-    )
-    flat = both.select(
-        F.coalesce(F.col("c.market"), F.col("p.market")).alias("market"),
-        F.coalesce(F.col("c.scrape_id"), F.col("p.scrape_id")).alias("scrape_id"),
-        F.coalesce(F.col("c.previous"), F.col("p.previous")).alias("previous"),
-        F.col("c.id_formatted").isNotNull().alias("_now"),
-        F.col("p.id_formatted").isNotNull().alias("_before"),
-        (F.col("c.price_now") != F.col("p.price_before")).alias("_price_changed"),
-    )
-    counted = flat.groupBy("market", "scrape_id", "previous").agg(
-        F.count(F.when(F.col("_now") & ~F.col("_before"), F.lit(1))).alias("added"),
-        F.count(F.when(F.col("_before") & ~F.col("_now"), F.lit(1))).alias("removed"),
-        F.count(F.when(F.col("_now") & F.col("_before") & F.col("_price_changed"), F.lit(1))).alias("repriced"),
-    )
-    # Every consecutive pair gets a row, also when nothing changed between the scrapes.
-    return (
-        pairs.alias("s")
-        .join(
-            counted.alias("n"),
-            on=F.col("s.market").eqNullSafe(F.col("n.market")) & (F.col("s.scrape_id") == F.col("n.scrape_id")),
-            how="left",
-        )
-        .select(
-            F.col("s.market").alias("market"),
-            F.col("s.scrape_id").alias("scrape_id"),
-            F.col("s.previous").alias("previous"),
-            F.coalesce(F.col("n.added"), F.lit(0)).cast("long").alias("added"),
-            F.coalesce(F.col("n.removed"), F.lit(0)).cast("long").alias("removed"),
-            F.coalesce(F.col("n.repriced"), F.lit(0)).cast("long").alias("repriced"),
-        )
+    changes = scrape_changes(rows, "id_formatted", "price_formatted")
+    return changes.select(
+        "market", "scrape_id", "previous", "added", "removed", F.col("changed").alias("repriced")
     )
 
 
