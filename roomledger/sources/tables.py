@@ -150,15 +150,16 @@ def upsert_bucketed_table(
         buckets = table_buckets(spark, database, table) or buckets
         upd = updates.withColumn("_bucket", bucket_of(key, buckets))
     else:
+        # A new table: the updates are its whole content, nothing to merge with.
         upd = updates.withColumn("_bucket", bucket_of(key, buckets))
         (
-            upd.limit(0)
-            .write.format("parquet")
+            upd.write.format("parquet")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket")
             .saveAsTable(name)
         )
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+        return
     old = spark.table(name)
     touched = upd.select("_bucket").distinct()
     kept = old.join(touched, on="_bucket", how="left_semi").join(upd.select(key), on=key, how="left_anti")
