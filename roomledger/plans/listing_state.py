@@ -21,6 +21,14 @@ from roomledger.workspace import ensure_database
 MAX_STATE_BUCKETS = 1024
 
 
+def input_partitions(df: DataFrame, default: int = 64) -> int:
+    """Number of partitions ``df`` is computed in (``default`` where RDDs are not available)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return default
+
+
 def merge_listing_state(
     typed: DataFrame, database: str, table: str, scratch: str, buckets: int | None = None
 ) -> DataFrame:
@@ -31,7 +39,7 @@ def merge_listing_state(
     size of an input split; later merges keep the table's own count.
     """
     if buckets is None:
-        buckets = min(MAX_STATE_BUCKETS, max(1, typed.rdd.getNumPartitions()))
+        buckets = min(MAX_STATE_BUCKETS, max(1, input_partitions(typed)))
     spark = typed.sparkSession
     ensure_database(spark, database)
     incoming = latest_listing_state(typed)

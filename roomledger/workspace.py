@@ -16,28 +16,39 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session, from ``spark.checkpoint.dir``."""
+    sc = _context(spark)
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not (master or "").startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors; "
                 "jobs write intermediate tables and stream state there"
             )
         root = tempfile.mkdtemp(prefix="roomledger-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def app_dir(spark: SparkSession) -> str:
     """Folder of this application below the shared root."""
-    return f"{shared_root(spark)}/roomledger/{spark.sparkContext.applicationId}"
+    sc = _context(spark)
+    app_id = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "app")
+    return f"{shared_root(spark)}/roomledger/{app_id}"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
