@@ -434,9 +434,14 @@ def _stream_source(tables_dir: str, name: str) -> str:
 
 
 def listings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed rows into a fresh listing state table, upserting each batch; returns the table."""
-    run = workspace.new_run_dir(spark, "listing-state-stream")
-    table = f"listing_state_stream_{uuid.uuid4().hex[:8]}"
+    """Stream the feed rows into the listing state table of this source, upserting each batch.
+
+    The checkpoint and table are named after the source folder, so calling the
+    job again resumes from the checkpoint: only files not yet consumed are read.
+    """
+    key = workspace.stable_name(tables_dir)
+    run = workspace.stable_dir(spark, "listing-state-stream", tables_dir)
+    table = f"listing_state_stream_{key}"
     rows = listing_streams.read_rows_stream(
         spark, _stream_source(tables_dir, "listing_rows"), raw_rows(spark, tables_dir).schema
     )
@@ -447,9 +452,10 @@ def listings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed rows into running per-market, per-scrape row and listing counts."""
-    run = workspace.new_run_dir(spark, "market-counts-stream")
-    table = f"market_counts_{uuid.uuid4().hex[:8]}"
+    """Stream the feed rows into running per-market, per-scrape row and listing counts; resumable."""
+    key = workspace.stable_name(tables_dir)
+    run = workspace.stable_dir(spark, "market-counts-stream", tables_dir)
+    table = f"market_counts_{key}"
     rows = listing_streams.read_rows_stream(
         spark, _stream_source(tables_dir, "listing_rows"), raw_rows(spark, tables_dir).schema
     )
@@ -463,18 +469,18 @@ def market_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_arrival_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the received exports into fresh arrival tables, once per file name; returns the listings."""
-    run = workspace.new_run_dir(spark, "feed-arrivals")
-    suffix = uuid.uuid4().hex[:8]
-    listings = f"arrived_listings_{suffix}"
+    """Stream the received exports into this source's arrival tables, once per file name; resumable."""
+    key = workspace.stable_name(tables_dir)
+    run = workspace.stable_dir(spark, "feed-arrivals", tables_dir)
+    listings = f"arrived_listings_{key}"
     arrivals = feed_arrivals.read_arrivals_stream(
         spark, _stream_source(tables_dir, "feed_files"),
         tables.read_feed_table(spark, tables_dir, "feed_files").schema,
     )
     feed_arrivals.feed_arrival_load(
         arrivals, column_spec(spark, tables_dir), DATABASE, f"{run}/checkpoint", f"{run}/scratch",
-        listings_table=listings, mapping_table=f"arrived_amenity_mapping_{suffix}",
-        registry_table=f"arrived_files_{suffix}",
+        listings_table=listings, mapping_table=f"arrived_amenity_mapping_{key}",
+        registry_table=f"arrived_files_{key}",
     )
     return spark.table(tables.qualified(DATABASE, listings)).select("file_id", *LISTING_COLUMNS)
 

@@ -8,6 +8,7 @@ gets a private temporary folder, registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,6 +57,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{app_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_name(key: str) -> str:
+    """A short name derived from ``key`` (such as a source folder), the same on every call."""
+    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:10]
+
+
+def stable_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A folder of this application for ``name`` and ``key`` that a later call finds again."""
+    return f"{app_dir(spark)}/{name}-{stable_name(key)}"
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder under which databases created by the jobs keep their tables."""
     return f"{app_dir(spark)}/warehouse"
