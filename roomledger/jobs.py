@@ -35,22 +35,27 @@ LISTING_COLUMNS = [
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed rows: 96 text columns as received."""
     return tables.read_feed_table(spark, tables_dir, "listing_rows")
 
 
 def column_spec(spark: SparkSession, tables_dir: str) -> ColumnSpec:
+    """The column spec of the load, read from the column rules table."""
     return load_spec(tables.read_feed_table(spark, tables_dir, "column_rules"))
 
 
 def typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw feed row typed by the column spec (96 columns, repeats kept)."""
     return typed.type_listings(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
 
 
 def current_rows(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The current typed row of every listing, carrying ``columns``."""
     return current.latest_listing_state(typed_rows(spark, tables_dir), columns)
 
 
 def per_scrape_rows(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """One typed row per listing and scrape, carrying ``columns``."""
     return current.scrape_rows(typed_rows(spark, tables_dir), columns)
 
 
@@ -213,16 +218,19 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, blanks, distinct values and longest value of every raw feed column."""
     return quality.column_null_profile(
         raw_rows(spark, tables_dir), tables.read_feed_table(spark, tables_dir, "column_rules")
     )
 
 
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-blank raw date texts that convert to NULL, per date column, with occurrences."""
     return quality.date_parse_failures(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
 
 
 def coordinate_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows whose coordinates are missing, unreadable or outside the valid range."""
     raw = raw_rows(spark, tables_dir)
     spec = column_spec(spark, tables_dir)
     rows = raw.select(
@@ -235,20 +243,24 @@ def coordinate_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that arrive more than once with every column identical, with their copies."""
     return quality.duplicate_rows_report(raw_rows(spark, tables_dir))
 
 
 def listings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed without exact repeated rows (all 96 columns kept; a subset shown)."""
     return quality.listings_dedup(raw_rows(spark, tables_dir)).select(
         "id", "scrape_id", "host_id", "last_scraped", "price", "availability_30", "amenities", "description"
     )
 
 
 def conflicting_scrape_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing and scrape groups holding several different raw rows, with the differing columns."""
     return quality.conflicting_scrape_rows(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
 
 
 def host_listing_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrape and host groups whose reported listing count differs from the listings present."""
     return markets.host_listing_count_check(typed_rows(spark, tables_dir))
 
 
@@ -256,6 +268,7 @@ def host_listing_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last scrape, distinct scrapes and rows of every listing."""
     return history.listing_lifetime(typed_rows(spark, tables_dir))
 
 
@@ -268,12 +281,14 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_scrape_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings added, removed and repriced per market and scrape against the previous scrape."""
     return history.listing_scrape_diff(
         per_scrape_rows(spark, tables_dir, ["id_formatted", "scrape_id", "market", "price_formatted"])
     )
 
 
 def monthly_market_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listings and hosts and mean positive price per market and scrape month."""
     return markets.monthly_market_supply(
         per_scrape_rows(
             spark, tables_dir, ["id_formatted", "scrape_id", "market", "host_id_formatted", "price_formatted"]
@@ -285,6 +300,7 @@ def monthly_market_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def availability_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings and mean availability per market and room type."""
     return markets.availability_by_room_type(current_rows(spark, tables_dir, [
         "id_formatted", "market", "room_type", "availability_30_formatted",
         "availability_90_formatted", "availability_365_formatted",
@@ -292,6 +308,7 @@ def availability_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def review_scores_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed current listings, review volume and mean positive scores per market."""
     return markets.review_scores_by_market(current_rows(spark, tables_dir, [
         "id_formatted", "market", "number_of_reviews_formatted", "review_scores_rating_formatted",
         "review_scores_cleanliness_formatted", "review_scores_location_formatted",
@@ -299,92 +316,108 @@ def review_scores_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings per market and month of their first review."""
     return markets.review_activity_by_month(
         current_rows(spark, tables_dir, ["id_formatted", "market", "first_review_date"])
     )
 
 
 def host_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's current listings, markets, capacity, mean positive price and unpriced listings."""
     return markets.host_portfolio(current_rows(spark, tables_dir, [
         "id_formatted", "host_id_formatted", "market", "accommodates_formatted", "price_formatted",
     ]))
 
 
 def superhost_share_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct current hosts per market and the share of superhosts among them."""
     return markets.superhost_share_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "host_id_formatted", "market", "host_is_superhost"])
     )
 
 
 def license_gaps_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings per market that require a licence but show none, with their ids."""
     return markets.license_gaps_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "market", "requires_license_b", "license"])
     )
 
 
 def top_rated_listings_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated reviewed current listings of each market."""
     return markets.top_rated_listings_per_market(current_rows(spark, tables_dir, [
         "id_formatted", "market", "name", "review_scores_rating_formatted", "number_of_reviews_formatted",
     ]))
 
 
 def price_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings and positive-price figures per market, neighbourhood and room type."""
     return markets.price_by_neighbourhood(current_rows(spark, tables_dir, [
         "id_formatted", "market", "neighbourhood_cleansed", "room_type", "price_formatted",
     ]))
 
 
 def host_verification_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per current listing and distinct host verification method."""
     return lists.host_verification_mapping(
         current_rows(spark, tables_dir, ["id_formatted", "host_verifications_formatted"])
     )
 
 
 def amenity_count_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty amenity tokens of every current listing (0 for none)."""
     return amenities.amenity_count_per_listing(
         current_rows(spark, tables_dir, ["id_formatted", "name", "amenities_formatted"])
     )
 
 
 def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings offering each amenity and their share of listings with an amenity list."""
     return amenities.amenity_frequency(current_rows(spark, tables_dir, ["id_formatted", "amenities_formatted"]))
 
 
 def amenity_top_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten amenities offered by most current listings in each market."""
     return amenities.amenity_top_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "market", "amenities_formatted"])
     )
 
 
 def amenity_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenity sets offered together by at least 5% of current listings with an amenity list."""
     return amenities.amenity_frequent_itemsets(
         current_rows(spark, tables_dir, ["id_formatted", "amenities_formatted"])
     )
 
 
 def amenity_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules between amenities from the frequent sets, with support, confidence and lift."""
     return amenities.amenity_association_rules(
         current_rows(spark, tables_dir, ["id_formatted", "amenities_formatted"])
     )
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings priced above three times or below a third of their group's median."""
     return estimates.price_outliers(
         current_rows(spark, tables_dir, ["id_formatted", "market", "room_type", "price_formatted"])
     )
 
 
 def approx_distinct_listings_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct listings per market and scrape month."""
     return estimates.approx_distinct_listings_by_market(typed_rows(spark, tables_dir))
 
 
 def approx_price_quantiles_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile current price per market."""
     return estimates.approx_price_quantiles_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "market", "price_formatted"])
     )
 
 
 def sample_listings_by_market(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of exactly one in ten current listings (rounded up) per market."""
     return estimates.sample_listings_by_market(
         current_rows(spark, tables_dir, ["id_formatted", "market"]), 0.1, seed
     )
@@ -400,6 +433,7 @@ SCAN_COLUMNS = [
 
 
 def _landed_exports(spark: SparkSession, tables_dir: str):
+    """The received exports landed as files and scanned once."""
     feed = tables.read_feed_table(spark, tables_dir, "feed_files")
     landing = csv_exports.land_feed_files(feed, workspace.new_run_dir(spark, "feed-landing"))
     names = column_spec(spark, tables_dir).raw_names
