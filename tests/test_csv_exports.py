@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import re
 import os
 import tempfile
 
@@ -112,3 +113,37 @@ def test_feed_load_keeps_only_accepted_first_arrivals(spark, mid_dir):
     got = {r["file_id"]: r["count"] for r in listings.groupBy("file_id").count().collect()}
     assert got == {k: v for k, v in accepted.items() if v > 0}
     assert listings.where(F.col("id_formatted").isNull()).count() == 0
+
+
+_INT = re.compile(r"[+-]?[0-9]+")
+_DOUBLE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _readable(value, rule):
+    if value is None or value == "":
+        return True
+    trimmed = value.strip("".join(chr(i) for i in range(0x21)))
+    if trimmed == "":
+        return True
+    digits = "".join(ch for ch in trimmed if ch not in " $,{%")
+    if rule == "int":
+        return bool(_INT.fullmatch(digits)) and -2**31 <= int(digits) < 2**31
+    return bool(_DOUBLE.fullmatch(digits))
+
+
+def test_malformed_values_match_python(spark, mid_dir):
+    got = {r["file_id"]: r["malformed_values"] for r in jobs.feed_file_validation(spark, mid_dir).collect()}
+    con = duckdb.connect()
+    rules = dict(con.sql(f"SELECT raw_name, rule FROM '{mid_dir}/column_rules.parquet'").fetchall())
+    numbers = {n: r for n, r in rules.items() if r in ("int", "decimal")}
+    for fid, content in con.sql(f"SELECT file_id, content FROM '{mid_dir}/feed_files.parquet'").fetchall():
+        header, records = _python_parse(content)
+        position = {h: i for i, h in reversed(list(enumerate(header)))}
+        bad = 0
+        for rec in records:
+            for name, rule in numbers.items():
+                i = position.get(name)
+                value = rec[i] if i is not None and i < len(rec) else None
+                bad += not _readable(value, rule)
+        assert got[fid] == bad, fid
+    assert any(v > 0 for v in got.values())
