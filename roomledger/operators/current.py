@@ -1,9 +1,11 @@
 """Pick one row per listing (current state) or per listing and scrape.
 
-Both are hash aggregations of ``max(struct(...))``: the struct's leading fields
-are the tie-break rule, so the maximum is the winning row. Unlike a window,
-the aggregation combines map-side, so a listing (or host or market) holding a
-large share of the rows never lands whole in one task.
+Both are aggregations of ``max(struct(...))``: the struct's leading fields are
+the tie-break rule, so the maximum is the winning row. Spark plans them as a
+partial aggregation before the shuffle and a final one after it (sort-based,
+as struct buffers are not fixed-width). Unlike a window, the aggregation
+combines map-side, so a listing holding a large share of the rows never lands
+whole in one task.
 """
 
 from __future__ import annotations
