@@ -86,13 +86,15 @@ def overwrite_partitions(df: DataFrame, database: str, table: str, partition_col
     data_cols = [c for c in df.columns if c != partition_col]
     ordered = df.select(*[f"`{c}`" for c in data_cols], f"`{partition_col}`")
     if not spark.catalog.tableExists(f"{database}.{table}"):
+        # A new table is created with its first rows in one write.
         (
-            ordered.limit(0)
+            ordered.sortWithinPartitions(partition_col)
             .write.format("parquet")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .saveAsTable(name)
         )
+        return
     ordered.sortWithinPartitions(partition_col).write.insertInto(name, overwrite=True)
 
 

@@ -87,3 +87,15 @@ def test_state_upsert_updates_inserts_and_reruns_unchanged(spark, mid_dir):
     # Late (older) rows merged afterwards never displace newer scrapes.
     late = listing_state.merge_listing_state(older, "statetest", "state", new_run_dir(spark, "t4"))
     assert {r["id_formatted"]: r["scrape_id"] for r in late.collect()} == latest
+
+
+def test_failed_publish_keeps_the_old_table(spark):
+    tables.publish_table(spark.createDataFrame([(1,)], "v int"), "publishtest", "t")
+    # A made-up bad row that fails the job while it writes.
+    bad = spark.createDataFrame([("x",)], "v string").select(
+        F.expr("raise_error('made-up failure')").cast("int").alias("v")
+    )
+    with pytest.raises(PySparkException):
+        tables.publish_table(bad, "publishtest", "t")
+    assert [r.v for r in spark.table("publishtest.t").collect()] == [1]
+    assert [t.name for t in spark.catalog.listTables("publishtest")] == ["t"]
