@@ -86,24 +86,6 @@ def to_int(c: Column, name: str = "?", on_error: str = "fail") -> Column:
     )
 
 
-def decimal_readable(c: Column) -> Column:
-    """True when ``to_decimal`` can read the value (NULL and blank are readable)."""
-    trimmed = strip_control(c)
-    digits = F.translate(trimmed, NUMBER_FORMAT_CHARS, "")
-    return c.isNull() | (trimmed == "") | digits.rlike(DOUBLE_PATTERN)
-
-
-def int_readable(c: Column) -> Column:
-    """True when ``to_int`` can read the value (NULL and blank are readable)."""
-    trimmed = strip_control(c)
-    digits = F.translate(trimmed, NUMBER_FORMAT_CHARS, "")
-    return (
-        c.isNull()
-        | (trimmed == "")
-        | (digits.rlike(INT_PATTERN) & digits.try_cast("int").isNotNull())
-    )
-
-
 def to_coord(c: Column) -> Column:
     """Coordinate text to double; unreadable text (``unknown``, ``52,37``) -> NULL."""
     trimmed = strip_control(c)
@@ -261,3 +243,16 @@ def convert_sql(rule: str, src: str, name: str = "?", on_error: str = "fail") ->
     if rule == "text":
         return src
     raise ValueError(f"unknown column rule {rule!r}")
+
+
+def readable_sql(rule: str, src: str) -> str:
+    """Spark SQL text that is true when the number ``rule`` can read ``src`` (NULL and blank can)."""
+    trimmed = _strip_sql(src)
+    digits = f"translate({trimmed}, {sql_string(NUMBER_FORMAT_CHARS)}, '')"
+    if rule == "int":
+        parsed = f"({digits} RLIKE {sql_string(INT_PATTERN)} AND try_cast({digits} AS INT) IS NOT NULL)"
+    elif rule == "decimal":
+        parsed = f"({digits} RLIKE {sql_string(DOUBLE_PATTERN)})"
+    else:
+        raise ValueError(f"rule {rule!r} has no readability check")
+    return f"({src} IS NULL OR {trimmed} = '' OR {parsed})"

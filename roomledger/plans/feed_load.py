@@ -84,18 +84,12 @@ def first_arrivals(feed_files: DataFrame) -> DataFrame:
 def validate_exports(feed_files: DataFrame, scanned: ScannedExports, spec: ColumnSpec) -> DataFrame:
     """One row per received file: record counts, header gaps, ragged records, malformed numbers, duplicates."""
     raw_names = F.array(*[F.lit(n) for n in spec.raw_names])
-    number_cols = spec.by_rule("int", "decimal")
-    unreadable = [
-        F.when(
-            ~(convert.int_readable(scanned.field(r.raw_name)) if r.rule == "int"
-              else convert.decimal_readable(scanned.field(r.raw_name))),
-            F.lit(1),
-        ).otherwise(F.lit(0))
-        for r in number_cols
+    # Unreadable number cells of a record, summed as one SQL expression.
+    checks = [
+        f"CASE WHEN {convert.readable_sql(r.rule, scanned.field_sql(r.raw_name))} THEN 0 ELSE 1 END"
+        for r in spec.by_rule("int", "decimal")
     ]
-    malformed_cells = F.lit(0)
-    for flag in unreadable:
-        malformed_cells = malformed_cells + flag
+    malformed_cells = F.expr(" + ".join(checks) or "0")
     per_file = scanned.records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("n_fields") < F.size("header"), F.lit(1))).alias("short_records"),

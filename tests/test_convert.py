@@ -102,3 +102,16 @@ def test_sql_text_equals_column_functions(spark, rule, on_error):
         good = spark.createDataFrame([(v,) for v in ok], "v string")
         got = good.select(F.expr(convert.convert_sql(rule, "v", "v", "fail")).alias("b")).collect()
         assert [r["b"] for r in got] == [e for v, e in CASES[rule] if e is not ERROR]
+
+
+@pytest.mark.parametrize("rule", ["int", "decimal"])
+def test_readable_sql_agrees_with_conversion(spark, rule):
+    values = [v for v, _ in CASES[rule]] + ["'x", "９"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(
+        F.expr(convert.readable_sql(rule, "v")).alias("ok"),
+        convert.convert(rule, F.col("v"), "v", "null").alias("value"),
+        F.col("v"),
+    ).collect()
+    for r in rows:
+        assert r["ok"] == (r["value"] is not None), r["v"]
