@@ -51,8 +51,17 @@ def derive_typed_columns(raw: DataFrame, spec: ColumnSpec, on_error: str = "fail
 
 
 def project_ordered(widened: DataFrame, spec: ColumnSpec) -> DataFrame:
-    """Keep exactly the spec's output columns in position order (text columns keep their raw name)."""
-    return widened.select(*[F.col(_q(n)) for n in spec.output_names])
+    """Keep exactly the spec's output columns in position order.
+
+    Converted columns are taken by their output name; text columns are the raw
+    column, named by the spec's output name (usually the same name).
+    """
+    return widened.select(
+        *[
+            F.col(_q(r.output_name)) if r.converted else F.col(_q(r.raw_name)).alias(r.output_name)
+            for r in spec
+        ]
+    )
 
 
 def type_listings(raw: DataFrame, spec: ColumnSpec, on_error: str = "fail") -> DataFrame:

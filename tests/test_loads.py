@@ -99,3 +99,22 @@ def test_failed_publish_keeps_the_old_table(spark):
         tables.publish_table(bad, "publishtest", "t")
     assert [r.v for r in spark.table("publishtest.t").collect()] == [1]
     assert [t.name for t in spark.catalog.listTables("publishtest")] == ["t"]
+
+
+def test_spec_changes_drive_the_typed_columns(spark, small_dir):
+    from roomledger.operators import typed as typed_ops
+    from roomledger.spec import spec_from_rows
+
+    rows = [r.asDict() for r in spark.read.parquet(f"{small_dir}/column_rules.parquet").collect()]
+    for r in rows:
+        if r["raw_name"] == "price":
+            r.update(rule="text", output_name="price_text", output_type="string")
+        if r["raw_name"] == "bedrooms":
+            r.update(output_name="rooms")
+    spec = spec_from_rows(rows)
+    raw = jobs.raw_rows(spark, small_dir)
+    widened = typed_ops.derive_typed_columns(raw, spec)
+    assert "price_formatted" not in widened.columns and "price_text" not in widened.columns
+    assert "rooms" in widened.columns and len(widened.columns) == 96 + 52
+    out = typed_ops.project_ordered(widened, spec)
+    assert out.columns == spec.output_names and dict(out.dtypes)["price_text"] == "string"
