@@ -574,3 +574,10 @@ def review_recency_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.review_recency_by_market(current_rows(spark, tables_dir, [
         "id_formatted", "market", "last_review_date", "last_scraped_date",
     ]))
+
+
+def neighbourhood_supply_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per market and neighbourhood in the market's latest scrape month against a year before."""
+    return markets.neighbourhood_supply_change(per_scrape_rows(spark, tables_dir, [
+        "id_formatted", "scrape_id", "market", "neighbourhood_cleansed", "price_formatted",
+    ]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import strip_control, trimmed_market
+from roomledger.operators.joins import join_null_safe
 
 
 def _market(df: DataFrame) -> DataFrame:
@@ -262,3 +263,29 @@ def review_recency_by_market(current: DataFrame, days: int = STALE_REVIEW_DAYS)
         )
         .withColumn("stale_share", F.col("stale_reviews") / F.col("reviewed"))
     )
+
+
+def neighbourhood_supply_change(per_scrape: DataFrame) -> DataFrame:
+    """Per market and neighbourhood: listings in the market's latest scrape month and a year before.
+
+    ``month`` is the market's latest scrape month, ``listings`` the distinct
+    listings scraped in it, ``year_before`` those scraped twelve months earlier
+    and ``change`` the difference. Neighbourhoods seen in only one of the two
+    months count 0 in the other.
+    """
+    rows = _market(per_scrape).select(
+        "market", "neighbourhood_cleansed", "id_formatted", scrape_month(F.col("scrape_id")).alias("month")
+    )
+    # One row per market: its latest month and the month a year before it.
+    latest = rows.groupBy("market").agg(F.max("month").alias("_latest")).withColumn(
+        "_year_before",
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("_latest"), F.lit("-01"))), -12), "yyyy-MM"),
+    )
+    placed = join_null_safe(rows, latest, ["market"]).where(
+        (F.col("month") == F.col("_latest")) | (F.col("month") == F.col("_year_before"))
+    )
+    return placed.groupBy("market", "neighbourhood_cleansed").agg(
+        F.first("_latest").alias("month"),
+        F.count_distinct(F.when(F.col("month") == F.col("_latest"), F.col("id_formatted"))).alias("listings"),
+        F.count_distinct(F.when(F.col("month") == F.col("_year_before"), F.col("id_formatted"))).alias("year_before"),
+    ).withColumn("change", F.col("listings") - F.col("year_before"))

@@ -472,6 +472,22 @@ SELECT {_market()} AS market, count(*) AS listings, count(last_review_date) AS r
 FROM latest GROUP BY 1
 """
 
+NEIGHBOURHOOD_SUPPLY_CHANGE = _PRELUDE + f"""
+, rows_m AS (SELECT {_market()} AS market, neighbourhood_cleansed, id_formatted,
+                    substr(scrape_id, 1, 4) || '-' || substr(scrape_id, 5, 2) AS month FROM per_scrape),
+market_months AS (SELECT market, max(month) AS latest,
+                  strftime(CAST(max(month) || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS year_before
+           FROM rows_m GROUP BY 1)
+SELECT r.market, r.neighbourhood_cleansed, any_value(l.latest) AS month,
+  count(DISTINCT CASE WHEN r.month = l.latest THEN r.id_formatted END) AS listings,
+  count(DISTINCT CASE WHEN r.month = l.year_before THEN r.id_formatted END) AS year_before,
+  count(DISTINCT CASE WHEN r.month = l.latest THEN r.id_formatted END)
+    - count(DISTINCT CASE WHEN r.month = l.year_before THEN r.id_formatted END) AS change
+FROM rows_m r JOIN market_months l ON r.market IS NOT DISTINCT FROM l.market
+WHERE r.month = l.latest OR r.month = l.year_before
+GROUP BY r.market, r.neighbourhood_cleansed
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "normalize_decimal": NORMALIZE_DECIMAL,
@@ -524,4 +540,5 @@ BY_QUERY = {
     "long_stay_share_by_market": LONG_STAY_SHARE_BY_MARKET,
     "host_churn_by_market": HOST_CHURN_BY_MARKET,
     "review_recency_by_market": REVIEW_RECENCY_BY_MARKET,
+    "neighbourhood_supply_change": NEIGHBOURHOOD_SUPPLY_CHANGE,
 }
