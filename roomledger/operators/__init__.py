@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: typing, lists, current state, reports, histories, sketches, models."""
