@@ -42,3 +42,9 @@ def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     df.write.parquet(path)
     atexit.register(_remove_at_exit, spark, path)
     return spark.read.schema(df.schema).parquet(path), path
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists in whatever store its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
