@@ -150,7 +150,7 @@ def _connect_block(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable over links), kept.
 
     Two documents are linked if 100 * |intersection| >= percent * |union| of their
@@ -222,5 +222,5 @@ def _estimate(percent: int):
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate groups of the whole ``documents`` table, one row per document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    """Groups of the whole ``documents`` table at a similarity of 0.85, one row per document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)

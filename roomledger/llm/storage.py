@@ -41,6 +41,7 @@ def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     atexit.register(_remove_at_exit, spark, path)
+    spark.sparkContext._jvm.System.gc()  # lets Spark drop the shuffle files that only this table needed
     return spark.read.schema(df.schema).parquet(path), path
 
 

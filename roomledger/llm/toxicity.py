@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.storage import read_table
@@ -148,17 +148,17 @@ def learn_grammar(labelled: DataFrame, text_col: str = "text", label_col: str =
     return Grammar(weights, bias=math.log(share / (1 - share)) - 2.5)
 
 
-def score_toxicity(docs: DataFrame, grammar: Grammar, text_col: str = "text", to: str = "score") -> DataFrame:
-    """Add the toxicity score of each text; null texts count as empty."""
+def toxicity(grammar: Grammar, text: str = "text") -> Column:
+    """The toxicity score of a text column; null texts count as empty."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(grammar.score, na_action=None).astype("float64")
+        return pd.Series([grammar.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn(to, score(F.col(text_col)))
+    return score(F.col(text))
 
 
-def is_held_out(id_col: str = "doc_id") -> F.Column:
+def is_held_out(id_col: str = "doc_id") -> Column:
     """True for the quarter of the documents that is kept out of learning, to measure the scores on."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
@@ -173,5 +173,5 @@ def trained_grammar(spark: SparkSession, tables_dir: str) -> Grammar:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the whole ``documents`` table, with a prediction at the usual threshold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, trained_grammar(spark, tables_dir))
+    scored = docs.select("doc_id", toxicity(trained_grammar(spark, tables_dir)).alias("score"))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
