@@ -24,13 +24,15 @@ class PieceCache(dict):
     """Ids of texts as little-endian unsigned 32-bit integers, by way of cached chunks.
 
     ``encode_one`` maps a string to such bytes. With ``keeps_space`` a chunk inside a
-    text is encoded with the space before it.
+    text is encoded with the space before it; without it, white space only separates.
     """
 
     def __init__(self, encode_one: Callable[[str], bytes], keeps_space: bool):
         super().__init__()
         self._encode_one, self._space = encode_one, " " if keeps_space else ""
+        self._keeps_space = keeps_space
         self._marks = {mark: encode_one(mark) for mark in ".,"}
+        self._ignores_case = encode_one("A") == encode_one("a")
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1:] in self._marks and chunk[-2:-1].isalpha():  # tokenizers part letters from marks
@@ -41,19 +43,22 @@ class PieceCache(dict):
             self[chunk] = ids
         return ids
 
-    @staticmethod
-    def _chunks(text: str) -> list[str]:
+    def _chunks(self, text: str) -> list[str]:
         """The text cut at its single spaces, and before its single line feeds, between visible characters."""
         if "  " in text or "\n " in text or " \n" in text or "\n\n" in text or text[:1] in " \n" or text[-1:] in " \n" or _OTHER_SPACE.search(text):
             return _LONE_SPACE.split(text)
-        return text.replace("\n", " \n").split(" ")
+        return text.replace("\n", " \n" if self._keeps_space else " ").split(" ")
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         if len(self) > CACHED_CHUNKS:
             self.clear()
+        if self._ignores_case:
+            text = text.encode("utf-8").lower().decode("utf-8")  # A-Z only
         chunks = self._chunks(text)
+        if not self._keeps_space:
+            return b"".join(map(self.__getitem__, chunks))
         first = self._encode_one(chunks[0])
         del chunks[0]
         return first + b"".join(map(self.__getitem__, chunks))

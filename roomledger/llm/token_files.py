@@ -34,6 +34,7 @@ from roomledger.workspace import new_run_dir
 SAMPLED_DOCUMENTS, SAMPLED_CHARS = 1000, 4000
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_DOCUMENTS = 512
+LEVEL = 1
 BLOCK_SCHEMA = "part int, first_id long, last_id long, start long, dictionary_sha256 string, ids array<long>, sizes array<long>, ends array<long>, frames binary"
 
 
@@ -46,7 +47,11 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
-    return zstandard.ZstdCompressionDict(data) if data else None
+    if not data:
+        return None
+    dictionary = zstandard.ZstdCompressionDict(data)
+    dictionary.precompute_compress(level=LEVEL)  # else each document would pay for it
+    return dictionary
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, keeps_space: bool, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -57,7 +62,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     ``end_id``. Ids of documents must be unique integers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sample = texts.orderBy(F.xxhash64("doc"), "doc").select(F.substring("text", 1, SAMPLED_CHARS)).limit(SAMPLED_DOCUMENTS)
+    chosen = [doc for (doc,) in texts.select("doc").orderBy(F.xxhash64("doc"), "doc").limit(SAMPLED_DOCUMENTS).collect()]
+    sample = texts.where(F.col("doc").isin(chosen)).select(F.substring("text", 1, SAMPLED_CHARS))
     cache = piece_cache(definition, keeps_space)
     trained = train_dictionary([cache.encode(text) for (text,) in sample.collect()])
     digest = hashlib.sha256(trained).hexdigest()
@@ -65,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache, end = piece_cache(definition, keeps_space), np.array([end_id], dtype="<u4").tobytes()
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained))
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(trained))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in portions(zip(batch["doc"], batch["text"], strict=True)):
