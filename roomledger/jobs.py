@@ -178,6 +178,13 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_plan.load_audit(raw, loaded.listings, loaded.mapping)
 
 
+def calendar_occupancy_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked nights per market and month, estimated from falling availability between scrapes."""
+    return history.calendar_occupancy_estimate(per_scrape_rows(spark, tables_dir, [
+        "id_formatted", "scrape_id", "market", "price_formatted", "availability_30_formatted",
+    ]))
+
+
 def table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the typed listings under a catalog name, replacing any table of that name."""
     published = tables.publish_table(typed_rows(spark, tables_dir), DATABASE, "listings_published")
@@ -206,10 +213,10 @@ def listing_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every listing's most recent typed row into a fresh listing state table; returns it."""
-    table = f"listing_state_{uuid.uuid4().hex[:8]}"
+    """Upsert every listing's most recent typed row into this source's listing state table; returns it."""
     state = listing_state.merge_listing_state(
-        typed_rows(spark, tables_dir), DATABASE, table, workspace.new_run_dir(spark, "listing-state")
+        typed_rows(spark, tables_dir), DATABASE, f"listing_state_{workspace.stable_name(tables_dir)}",
+        workspace.new_run_dir(spark, "listing-state"), location=workspace.stable_dir(spark, "listing-state", tables_dir),
     )
     return state.select(*LISTING_COLUMNS)
 
@@ -463,8 +470,8 @@ def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_source(tables_dir: str, name: str) -> str:
-    """The table's files as a stream source: a glob, so a single-file table works too."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+    """The table's files as a stream source: a pattern that matches this name only, so a single file works too."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def listings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -572,7 +579,7 @@ def host_churn_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_recency_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listings per market whose latest review is more than a year older than their scrape."""
     return markets.review_recency_by_market(current_rows(spark, tables_dir, [
-        "id_formatted", "market", "last_review_date", "last_scraped_date",
+        "id_formatted", "scrape_id", "market", "last_review_date",
     ]))
 
 

@@ -24,7 +24,7 @@ def amenity_count_per_listing(current: DataFrame) -> DataFrame:
     return current.select(
         "id_formatted",
         "name",
-        F.coalesce(F.size(list_tokens(F.col("amenities_formatted"))), F.lit(0)).cast("long").alias("amenity_count"),
+        F.coalesce(F.array_size(list_tokens(F.col("amenities_formatted"))), F.lit(0)).cast("long").alias("amenity_count"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.convert import trimmed_market
 from roomledger.operators.joins import join_null_safe
+from roomledger.operators.markets import scrape_month
 
 
 def price_change_history(per_scrape: DataFrame) -> DataFrame:
@@ -144,3 +145,22 @@ def listing_lifetime(typed: DataFrame) -> DataFrame:
         F.count_distinct("scrape_id").alias("scrapes"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def calendar_occupancy_estimate(per_scrape: DataFrame) -> DataFrame:
+    """Per market and month: pairs of consecutive scrapes of a listing, and the nights booked between them.
+
+    Booked nights are the fall of the 30-day availability, or 0 where it rose. A pair
+    belongs to the market and month of its later scrape.
+    """
+    earlier = F.lag("availability_30_formatted").over(Window.partitionBy("id_formatted").orderBy("scrape_id"))
+    return (
+        per_scrape.select(
+            trimmed_market(F.col("market")).alias("market"),
+            scrape_month(F.col("scrape_id")).alias("month"),
+            (earlier - F.col("availability_30_formatted")).alias("fall"),
+        )
+        .where("fall is not null")
+        .groupBy("market", "month")
+        .agg(F.count("*").alias("pairs"), F.sum(F.greatest("fall", F.lit(0))).alias("booked_nights"))
+    )

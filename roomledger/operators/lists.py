@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import list_tokens
-from roomledger.operators.typed import project_renamed
+from roomledger.operators.typed import MAPPING_RENAMES, project_renamed
 
 
 def explode_list(df: DataFrame, list_col: str, keys: list[str], token_name: str = "token") -> DataFrame:
@@ -22,10 +22,13 @@ def explode_list(df: DataFrame, list_col: str, keys: list[str], token_name: str
     return df.select(*[F.col(k) for k in keys], F.explode(F.split(F.col(list_col), ",")).alias(token_name))
 
 
-def amenity_mapping(typed: DataFrame) -> DataFrame:
-    """The amenity mapping table: listing id (as ``host_id``), title (as ``host_name``), one token per row."""
-    renamed = project_renamed(typed)
-    return explode_list(renamed, "amenities", ["host_id", "host_name"], "individual_amenities")
+def amenity_mapping(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The amenity mapping table: listing id (as ``host_id``), title (as ``host_name``), one token per row.
+
+    ``keep`` names further columns to carry in front.
+    """
+    renamed = project_renamed(typed, (*((k, k) for k in keep), *MAPPING_RENAMES))
+    return explode_list(renamed, "amenities", [*keep, "host_id", "host_name"], "individual_amenities")
 
 
 def host_verification_mapping(current: DataFrame) -> DataFrame:

@@ -252,7 +252,7 @@ def review_recency_by_market(current: DataFrame, days: int = STALE_REVIEW_DAYS)
     A review is stale when it is more than ``days`` days older than the listing's scrape date.
     """
     reviewed = F.col("last_review_date").isNotNull()
-    stale = reviewed & (F.datediff(F.col("last_scraped_date"), F.col("last_review_date")) > days)
+    stale = reviewed & (F.datediff(F.to_date(F.substring("scrape_id", 1, 8), "yyyyMMdd"), F.col("last_review_date")) > days)
     return (
         _market(current)
         .groupBy("market")
@@ -271,7 +271,7 @@ def neighbourhood_supply_change(per_scrape: DataFrame) -> DataFrame:
     ``month`` is the market's latest scrape month, ``listings`` the distinct
     listings scraped in it, ``year_before`` those scraped twelve months earlier
     and ``change`` the difference. Neighbourhoods seen in only one of the two
-    months count 0 in the other.
+    months count 0 in the other. Both are NULL where the market was not scraped a year before.
     """
     rows = _market(per_scrape).select(
         "market", "neighbourhood_cleansed", "id_formatted", scrape_month(F.col("scrape_id")).alias("month")
@@ -281,11 +281,17 @@ def neighbourhood_supply_change(per_scrape: DataFrame) -> DataFrame:
         "_year_before",
         F.date_format(F.add_months(F.to_date(F.concat(F.col("_latest"), F.lit("-01"))), -12), "yyyy-MM"),
     )
+    scraped = rows.select("market", F.col("month").alias("_year_before"), F.lit(True).alias("_compared")).distinct()
+    latest = latest.join(scraped, latest["market"].eqNullSafe(scraped["market"]) & (latest["_year_before"] == scraped["_year_before"]), "left").select(
+        latest["market"], "_latest", latest["_year_before"], "_compared"
+    )
     placed = join_null_safe(rows, latest, ["market"]).where(
         (F.col("month") == F.col("_latest")) | (F.col("month") == F.col("_year_before"))
     )
     return placed.groupBy("market", "neighbourhood_cleansed").agg(
         F.first("_latest").alias("month"),
         F.count_distinct(F.when(F.col("month") == F.col("_latest"), F.col("id_formatted"))).alias("listings"),
-        F.count_distinct(F.when(F.col("month") == F.col("_year_before"), F.col("id_formatted"))).alias("year_before"),
+        F.when(
+            F.first("_compared"), F.count_distinct(F.when(F.col("month") == F.col("_year_before"), F.col("id_formatted")))
+        ).alias("year_before"),
     ).withColumn("change", F.col("listings") - F.col("year_before"))

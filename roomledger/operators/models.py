@@ -90,7 +90,7 @@ def price_features(current: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(F.col("room_type"), F.lit("")), F.lit("(none)")).alias("room_type"),
         F.coalesce(F.nullif(F.col("property_type"), F.lit("")), F.lit("(none)")).alias("property_type"),
         *[F.col(c).cast("double").alias(c) for c in PRICE_NUMERIC_FEATURES],
-        F.coalesce(F.size(list_tokens(F.col("amenities_formatted"))), F.lit(0)).cast("double").alias("amenity_count"),
+        F.coalesce(F.array_size(list_tokens(F.col("amenities_formatted"))), F.lit(0)).cast("double").alias("amenity_count"),
         *[F.when(located, c).otherwise(F.lit(0.0)).alias(f"geo{i}") for i, c in enumerate(xyz)],
         F.when(located, F.lit(1.0)).otherwise(F.lit(0.0)).alias("located"),
         F.col("price_formatted").alias("price"),

@@ -466,8 +466,8 @@ FROM pairs p
 
 REVIEW_RECENCY_BY_MARKET = _PRELUDE + f"""
 SELECT {_market()} AS market, count(*) AS listings, count(last_review_date) AS reviewed,
-  count(*) FILTER (WHERE last_review_date IS NOT NULL AND last_scraped_date - last_review_date > 365) AS stale_reviews,
-  count(*) FILTER (WHERE last_review_date IS NOT NULL AND last_scraped_date - last_review_date > 365)
+  count(*) FILTER (WHERE last_review_date IS NOT NULL AND CAST(strptime(substr(scrape_id, 1, 8), '%Y%m%d') AS DATE) - last_review_date > 365) AS stale_reviews,
+  count(*) FILTER (WHERE last_review_date IS NOT NULL AND CAST(strptime(substr(scrape_id, 1, 8), '%Y%m%d') AS DATE) - last_review_date > 365)
     / count(last_review_date) AS stale_share
 FROM latest GROUP BY 1
 """
@@ -478,18 +478,30 @@ NEIGHBOURHOOD_SUPPLY_CHANGE = _PRELUDE + f"""
 market_months AS (SELECT market, max(month) AS latest,
                   strftime(CAST(max(month) || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS year_before
            FROM rows_m GROUP BY 1)
-SELECT r.market, r.neighbourhood_cleansed, any_value(l.latest) AS month,
-  count(DISTINCT CASE WHEN r.month = l.latest THEN r.id_formatted END) AS listings,
-  count(DISTINCT CASE WHEN r.month = l.year_before THEN r.id_formatted END) AS year_before,
-  count(DISTINCT CASE WHEN r.month = l.latest THEN r.id_formatted END)
-    - count(DISTINCT CASE WHEN r.month = l.year_before THEN r.id_formatted END) AS change
-FROM rows_m r JOIN market_months l ON r.market IS NOT DISTINCT FROM l.market
-WHERE r.month = l.latest OR r.month = l.year_before
-GROUP BY r.market, r.neighbourhood_cleansed
+SELECT market, neighbourhood_cleansed, month, listings, if(compared, before, NULL) AS year_before,
+  if(compared, listings - before, NULL) AS change
+FROM (
+  SELECT r.market, r.neighbourhood_cleansed, any_value(l.latest) AS month,
+    count(DISTINCT CASE WHEN r.month = l.latest THEN r.id_formatted END) AS listings,
+    count(DISTINCT CASE WHEN r.month = l.year_before THEN r.id_formatted END) AS before,
+    any_value(EXISTS (SELECT 1 FROM rows_m o WHERE o.market IS NOT DISTINCT FROM l.market AND o.month = l.year_before)) AS compared
+  FROM rows_m r JOIN market_months l ON r.market IS NOT DISTINCT FROM l.market
+  WHERE r.month = l.latest OR r.month = l.year_before
+  GROUP BY r.market, r.neighbourhood_cleansed)
+"""
+
+CALENDAR_OCCUPANCY_ESTIMATE = _PRELUDE + f"""
+SELECT market, month, count(*) AS pairs, CAST(sum(greatest(0, earlier - later)) AS BIGINT) AS booked_nights
+FROM (SELECT {_market()} AS market, substr(scrape_id, 1, 4) || '-' || substr(scrape_id, 5, 2) AS month,
+        availability_30_formatted AS later,
+        lag(availability_30_formatted) OVER (PARTITION BY id_formatted ORDER BY scrape_id) AS earlier
+      FROM per_scrape)
+WHERE earlier IS NOT NULL GROUP BY ALL
 """
 
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
+    "calendar_occupancy_estimate": CALENDAR_OCCUPANCY_ESTIMATE,
     "normalize_decimal": NORMALIZE_DECIMAL,
     "normalize_int": NORMALIZE_INT,
     "normalize_coord": NORMALIZE_COORD,

@@ -14,41 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from roomledger.operators.current import latest_listing_state
-from roomledger.sources.tables import qualified, upsert_bucketed_table
+from roomledger.sources.tables import qualified, restore_bucketed_table, upsert_bucketed_table
 from roomledger.workspace import ensure_database
 
-# Largest number of buckets a new state table is split into.
-MAX_STATE_BUCKETS = 1024
-
-
-def input_partitions(df: DataFrame, default: int = 64) -> int:
-    """Number of partitions ``df`` is computed in (``default`` where RDDs are not available)."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return default
+# Buckets of a new state table. A merge rewrites whole buckets, so choose a number that
+# keeps one at about a gigabyte; it stays the same for the life of a table.
+STATE_BUCKETS = 64
 
 
 def merge_listing_state(
-    typed: DataFrame, database: str, table: str, scratch: str, buckets: int | None = None
+    typed: DataFrame, database: str, table: str, scratch: str, buckets: int = STATE_BUCKETS, location: str | None = None
 ) -> DataFrame:
     """Upsert the typed rows into ``database.table``: update changed listings, insert new ones.
 
-    A new table gets ``buckets`` buckets, by default one per input partition of
-    the first load (at most ``MAX_STATE_BUCKETS``), so a bucket stays about the
-    size of an input split; later merges keep the table's own count.
+    With ``location`` the table's files lie there, and an application whose catalog
+    does not know the table finds it again.
     """
-    if buckets is None:
-        buckets = min(MAX_STATE_BUCKETS, max(1, input_partitions(typed)))
     spark = typed.sparkSession
     ensure_database(spark, database)
-    incoming = latest_listing_state(typed)
+    if location:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in typed.schema)
+        restore_bucketed_table(spark, database, table, location, schema)
+    # Written once: the winners are read again to find and to replace the stored rows.
+    latest_listing_state(typed).write.mode("overwrite").parquet(f"{scratch}/incoming")
+    winners = incoming = spark.read.schema(typed.schema).parquet(f"{scratch}/incoming")
     if spark.catalog.tableExists(f"{database}.{table}"):
         stored = spark.table(qualified(database, table)).select(*incoming.columns)
         touched = stored.join(incoming.select("id_formatted"), on="id_formatted", how="left_semi")
-        winners = latest_listing_state(touched.unionByName(incoming))
-    else:
-        winners = incoming
-    upsert_bucketed_table(winners, database, table, "id_formatted", buckets, scratch)
+        latest_listing_state(touched.unionByName(incoming)).write.mode("overwrite").parquet(f"{scratch}/winners")
+        winners = spark.read.schema(typed.schema).parquet(f"{scratch}/winners")
+    upsert_bucketed_table(winners, database, table, "id_formatted", buckets, f"{scratch}/merged", location)
     spark.catalog.refreshTable(f"{database}.{table}")
     return spark.table(qualified(database, table)).drop("_bucket")

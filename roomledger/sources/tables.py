@@ -2,9 +2,8 @@
 
 Publishing is a full refresh that never leaves the target half-written: the
 new rows are first written to a staging table (any unreadable value fails the
-job there, while the old table is untouched), and only then is the old table
-dropped and the staging table renamed into its place. A rename is a metadata
-operation, so the swap does not copy data.
+job there, while the old table is untouched), and only then do the two swap names.
+Where the files lie in an object store, a rename copies them.
 """
 
 from __future__ import annotations
@@ -51,9 +50,23 @@ def stage_table(df: DataFrame, database: str, table: str, partition_by: list[str
 
 
 def swap_in(spark: SparkSession, database: str, staging: str, table: str) -> None:
-    """Replace ``table`` (rows and schema) by the staging table written by ``stage_table``."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
+    """Replace ``table`` (rows and schema) by the staging table written by ``stage_table``.
+
+    The old table is set aside first and dropped last. If the new one cannot take its
+    name, the old one gets it back.
+    """
+    aside = f"{table}__old_{uuid.uuid4().hex[:10]}"
+    replaces = spark.catalog.tableExists(f"{database}.{table}")
+    if replaces:
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, aside)}")
+    try:
+        spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
+    except Exception:
+        if replaces:
+            spark.sql(f"ALTER TABLE {qualified(database, aside)} RENAME TO {qualified(database, table)}")
+        raise
+    if replaces:
+        spark.sql(f"DROP TABLE {qualified(database, aside)}")
     # Plans cached under the old table's name must list the new files.
     spark.catalog.refreshTable(f"{database}.{table}")
 
@@ -98,27 +111,6 @@ def overwrite_partitions(df: DataFrame, database: str, table: str, partition_col
     ordered.sortWithinPartitions(partition_col).write.insertInto(name, overwrite=True)
 
 
-def upsert_small_table(updates: DataFrame, database: str, table: str, keys: list[str]) -> None:
-    """Replace rows of ``table`` whose ``keys`` appear in ``updates`` (NULL keys match NULL).
-
-    Meant for tables of one row per group (markets x scrapes); the table is
-    rewritten through a staging table, so readers never see a partial state.
-    """
-    spark = updates.sparkSession
-    ensure_database(spark, database)
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        old = spark.table(qualified(database, table))
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        kept = old.join(updates.select(*keys), on=cond, how="left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    publish_table(merged, database, table)
-
-
 def bucket_of(key_col: str, buckets: int):
     """Stable bucket of a key, used to rewrite only the parts of a large state table a batch touches."""
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
@@ -134,8 +126,22 @@ def table_buckets(spark: SparkSession, database: str, table: str) -> int | None:
     return int(found[0]) if found else None
 
 
+def restore_bucketed_table(spark: SparkSession, database: str, table: str, location: str, schema: str) -> None:
+    """Register a table whose files another application left at ``location``."""
+    ensure_database(spark, database)
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    there = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files)
+    if there and not spark.catalog.tableExists(f"{database}.{table}"):
+        name = qualified(database, table)
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}, _bucket INT) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY (_bucket) LOCATION '{location}'"
+        )
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
 def upsert_bucketed_table(
-    updates: DataFrame, database: str, table: str, key: str, buckets: int, scratch: str
+    updates: DataFrame, database: str, table: str, key: str, buckets: int, scratch: str, location: str | None = None
 ) -> None:
     """Replace rows of a large table partitioned into ``_bucket`` by ``key``.
 
@@ -143,28 +149,25 @@ def upsert_bucketed_table(
     upserts use the stored count. Only the buckets holding updated keys are
     rewritten: their surviving rows plus the updates are first written to
     ``scratch`` (a table may not be overwritten while it is read), then swapped
-    in with dynamic partition overwrite.
+    in with dynamic partition overwrite. Each bucket's rows are brought together
+    first, so the number of files follows the number of buckets. With ``location``
+    the files lie there and stay when the table is dropped.
     """
     spark = updates.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        buckets = table_buckets(spark, database, table) or buckets
-        upd = updates.withColumn("_bucket", bucket_of(key, buckets))
-    else:
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         # A new table: the updates are its whole content, nothing to merge with.
-        upd = updates.withColumn("_bucket", bucket_of(key, buckets))
-        (
-            upd.write.format("parquet")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .saveAsTable(name)
-        )
+        upd = updates.withColumn("_bucket", bucket_of(key, buckets)).repartition("_bucket")
+        writer = upd.write.format("parquet").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
+        (writer.option("path", location) if location else writer).saveAsTable(name)
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
         return
+    buckets = table_buckets(spark, database, table) or buckets
+    upd = updates.withColumn("_bucket", bucket_of(key, buckets))
     old = spark.table(name)
     touched = upd.select("_bucket").distinct()
     kept = old.join(touched, on="_bucket", how="left_semi").join(upd.select(key), on=key, how="left_anti")
     kept.unionByName(upd.select(*old.columns)).write.mode("overwrite").parquet(scratch)
     merged = spark.read.parquet(scratch)
-    merged.select(*old.columns).sortWithinPartitions("_bucket").write.insertInto(name, overwrite=True)
+    merged.select(*old.columns).repartition("_bucket").write.insertInto(name, overwrite=True)

@@ -4,15 +4,14 @@ Arrivals are rows of the received-files table (file id, name, market, time,
 content) read as a stream. Each micro-batch:
 
 1. keeps the first arrival of each file name (earliest ``exported_at``, then
-   lowest ``file_id``) whose name no earlier batch registered;
+   lowest ``file_id``), unless another batch registered one at least as early;
 2. lands those files, scans and validates them like the batch load;
-3. writes the accepted files' typed rows and amenity tokens, and one registry
+3. writes the accepted files' typed rows and amenity tokens, and then one registry
    row per arrival (loaded, rejected with its reason, or skipped as a resend).
 
-All three tables are partitioned by batch id with dynamic partition overwrite,
-so a replayed batch replaces exactly what it wrote before. The registry is
-what makes a restart skip files loaded before it, together with the stream's
-own checkpoint of consumed input.
+The listings and mapping tables are views that show, for each file name, the rows of its
+earliest registered copy. So it does not matter in which order copies arrive, where a run
+stopped, or whether a later run starts with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ from roomledger.plans import feed_load
 from roomledger.sources import csv_exports
 from roomledger.sources.tables import qualified
 from roomledger.spec import ColumnSpec
-from roomledger.streaming.listing_streams import refresh_tables
-from roomledger.streaming.state_tables import materialize
+from roomledger.streaming.listing_streams import start
+from roomledger.streaming.state_tables import open_table, run_id, write_batch
 from roomledger.workspace import ensure_database
 
-BATCH = "batch_id"
+REGISTRY_SCHEMA = "file_id long, file_name string, exported_at timestamp, status string, reason string"
 
 
 def read_arrivals_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,21 +38,14 @@ def read_arrivals_stream(spark: SparkSession, source: str, schema, max_files_per
     return reader.parquet(source)
 
 
-def _write_batch(df: DataFrame, database: str, table: str) -> None:
-    """Replace this batch's partition of a table partitioned by batch id (created on first use)."""
-    spark = df.sparkSession
-    name = qualified(database, table)
-    cols = [c for c in df.columns if c != BATCH] + [BATCH]
-    ordered = df.select(*cols)
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        (
-            ordered.limit(0)
-            .write.format("parquet")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .saveAsTable(name)
-        )
-    ordered.write.insertInto(name, overwrite=True)
+def _publish(spark: SparkSession, name: str, folder: str, registry: str) -> None:
+    """A view of the rows that belong to the earliest registered copy of each file name."""
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {name} AS
+        SELECT rows.* EXCEPT (batch) FROM parquet.`{folder}` rows LEFT SEMI JOIN (
+          SELECT inline(array(min_by(struct(file_id, batch), struct(exported_at, file_id, batch))))
+          FROM parquet.`{registry}` WHERE status <> 'skipped' GROUP BY file_name
+        ) counted ON rows.file_id = counted.file_id AND rows.batch = counted.batch""")
 
 
 def feed_arrival_load(
@@ -70,59 +62,45 @@ def feed_arrival_load(
     """Start (and with ``available_now`` run to the end) the arrival load; returns the query handle."""
     spark = arrivals.sparkSession
     ensure_database(spark, database)
+    run = run_id(spark, checkpoint)
+    listings, mapping, registry = (f"{scratch}/{t}" for t in (listings_table, mapping_table, registry_table))
+    rows_schema = f"file_id long, {spec.ddl()}"
+    mapped = amenity_mapping(spark.createDataFrame([], rows_schema), keep=("file_id",)).schema
+    open_table(spark, registry, REGISTRY_SCHEMA)
+    open_table(spark, listings, rows_schema)
+    open_table(spark, mapping, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in mapped))
+    _publish(spark, qualified(database, listings_table), listings, registry)
+    _publish(spark, qualified(database, mapping_table), mapping, registry)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, registry_table)} AS SELECT * FROM parquet.`{registry}`")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        files = materialize(
-            batch.select("file_id", "file_name", "market", "exported_at", "content"),
-            f"{scratch}/arrivals/batch={batch_id}",
+        files = write_batch(
+            batch.select("file_id", "file_name", "market", "exported_at", "content"), f"{scratch}/arrivals", run, batch_id
         )
-        if spark.catalog.tableExists(f"{database}.{registry_table}"):
-            earlier = spark.table(qualified(database, registry_table)).where(F.col(BATCH) < batch_id)
-            seen = earlier.select("file_name").distinct()
-        else:
-            seen = None
+        known = spark.read.schema(f"{REGISTRY_SCHEMA}, batch string").parquet(registry)
+        known = known.where(F.col("batch") != f"{run}-{batch_id}").where("status <> 'skipped'")
+        known = known.groupBy("file_name").agg(F.min(F.struct("exported_at", "file_id")).alias("known"))
         # The first arrival of each name, chosen on the small key columns only.
-        firsts = files.groupBy("file_name").agg(
-            F.min_by(F.col("file_id"), F.struct("exported_at", "file_id")).alias("file_id")
-        )
-        if seen is not None:
-            firsts = firsts.join(seen, on="file_name", how="left_anti")
-        counted = files.join(firsts.select("file_id"), on="file_id", how="left_semi")
-        counted = materialize(counted, f"{scratch}/counted/batch={batch_id}")
-
+        firsts = files.groupBy("file_name").agg(F.min(F.struct("exported_at", "file_id")).alias("first"))
+        firsts = firsts.join(known, "file_name", "left").where("known is null or first < known").select("first.file_id")
+        counted = write_batch(files.join(firsts, on="file_id", how="left_semi"), f"{scratch}/counted", run, batch_id)
         skipped = files.join(counted.select("file_id"), on="file_id", how="left_anti").select(
-            "file_id", "file_name", F.lit("skipped").alias("status"), F.lit("resent copy").alias("reason")
+            "file_id", "file_name", "exported_at", F.lit("skipped").alias("status"), F.lit("resent copy").alias("reason")
         )
         if not counted.take(1):
-            _write_batch(skipped.withColumn(BATCH, F.lit(batch_id).cast("long")), database, registry_table)
+            write_batch(skipped, registry, run, batch_id)
             return
 
-        landing = csv_exports.land_feed_files(counted, f"{scratch}/landing/batch={batch_id}", mode="overwrite")
+        landing = csv_exports.land_feed_files(counted, f"{scratch}/landing/batch={run}-{batch_id}", mode="overwrite")
         scanned = feed_load.scan_landed(spark, landing, spec.raw_names)
-        validation = materialize(
-            feed_load.validate_exports(counted, scanned, spec), f"{scratch}/validation/batch={batch_id}"
-        )
-        rows = materialize(
-            feed_load.typed_export_rows(scanned, validation, spec), f"{scratch}/rows/batch={batch_id}"
-        )
-        _write_batch(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), database, listings_table)
-        _write_batch(
-            amenity_mapping(rows).withColumn(BATCH, F.lit(batch_id).cast("long")), database, mapping_table
-        )
+        validation = write_batch(feed_load.validate_exports(counted, scanned, spec), f"{scratch}/validation", run, batch_id)
+        rows = feed_load.typed_export_rows(scanned, validation, spec)
+        rows = write_batch(rows.select("file_id", *spec.output_names), listings, run, batch_id)
+        write_batch(amenity_mapping(rows, keep=("file_id",)), mapping, run, batch_id)
         status = F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected"))
-        registered = validation.select(
-            "file_id", "file_name", status.alias("status"), feed_load.rejection_reason().alias("reason")
-        )
-        _write_batch(
-            registered.unionByName(skipped).withColumn(BATCH, F.lit(batch_id).cast("long")),
-            database,
-            registry_table,
+        registered = validation.join(counted.select("file_id", "exported_at"), "file_id").select(
+            "file_id", "file_name", "exported_at", status.alias("status"), feed_load.rejection_reason().alias("reason")
         )
+        write_batch(registered.unionByName(skipped), registry, run, batch_id)
 
-    query = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    writer = query.trigger(availableNow=True) if available_now else query
-    handle = writer.start()
-    if available_now:
-        handle.awaitTermination()
-        refresh_tables(spark, database, [listings_table, mapping_table, registry_table])
-    return handle
+    return start(arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), available_now)

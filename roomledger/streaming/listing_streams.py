@@ -1,10 +1,9 @@
 """Streaming jobs over feed rows: current-state upserts and running market counts.
 
-Both keep their state in Structured Streaming's checkpointed state store and
-apply each micro-batch's changed groups to catalog tables. Stopping and
-restarting a query resumes from the checkpoint; a replayed batch rewrites the
-same rows, so nothing is lost or counted twice. No watermark is used, so late
-rows are never dropped: the state of every group is kept.
+Neither keeps state in executor memory. The upsert merges each batch into the state
+table by the current-state rule, so late rows and repeated batches change nothing that is
+newer. The counts are kept as narrow partial counts per source file, which a view adds up;
+reading a file again gives the same partial counts, and the view counts them once.
 """
 
 from __future__ import annotations
@@ -13,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import trimmed_market
-from roomledger.operators.current import SAME_SCRAPE_ORDER
 from roomledger.operators.typed import type_listings
-from roomledger.sources.tables import qualified, upsert_bucketed_table, upsert_small_table
+from roomledger.plans.listing_state import STATE_BUCKETS, merge_listing_state
+from roomledger.sources.tables import qualified
 from roomledger.spec import ColumnSpec
-from roomledger.streaming.state_tables import materialize
+from roomledger.streaming.state_tables import open_table, run_id, write_batch
+from roomledger.workspace import ensure_database
 
-STATE_BUCKETS = 64
+COUNTS_SCHEMA = "market string, scrape_id string, id_formatted int, source_file string, n long"
 
 
 def read_rows_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,21 +30,10 @@ def read_rows_stream(spark: SparkSession, source: str, schema, max_files_per_tri
     return reader.parquet(source)
 
 
-def refresh_tables(spark: SparkSession, database: str, names: list[str]) -> None:
-    """Drop this session's cached file listings of tables that a stream rewrote.
-
-    Micro-batches run in the stream's own session; a table they replaced may
-    still be listed with its old files in the session that started the stream.
-    """
-    for name in names:
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.refreshTable(f"{database}.{name}")
-
-
-def _run(query, trigger_once: bool):
-    writer = query.trigger(availableNow=True) if trigger_once else query
-    handle = writer.start()
-    if trigger_once:
+def start(query, available_now: bool):
+    """Start a stream writer; with ``available_now`` run it to the end of its input."""
+    handle = (query.trigger(availableNow=True) if available_now else query).start()
+    if available_now:
         handle.awaitTermination()
     return handle
 
@@ -57,36 +46,24 @@ def listings_stream_upsert(
     checkpoint: str,
     scratch: str,
     available_now: bool = True,
+    buckets: int = STATE_BUCKETS,
 ):
     """Keep ``database.table`` equal to the latest typed row per listing of everything streamed so far.
 
-    The state store keeps, per listing, the greatest (scrape, price, 30-day
-    availability, rest of the row); a late row cannot displace a newer scrape.
-    Each batch's changed listings are upserted into the state table, rewriting
-    only the buckets they fall in.
+    The table's files lie beside ``scratch``, so a later application goes on with them.
     """
-    typed = type_listings(rows, spec)
-    order = ["scrape_id", *SAME_SCRAPE_ORDER]
-    rest = [c for c in typed.columns if c not in order and c != "id_formatted"]
-    winners = typed.groupBy("id_formatted").agg(
-        F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_row")
-    )
-    out_cols = [c for c in typed.columns]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(*[F.col(c) if c == "id_formatted" else F.col("_row")[c].alias(c) for c in out_cols])
-        updates = materialize(flat, f"{scratch}/updates/batch={batch_id}")
-        upsert_bucketed_table(
-            updates, database, table, "id_formatted", STATE_BUCKETS, f"{scratch}/merged/batch={batch_id}"
-        )
+        merge_listing_state(type_listings(batch, spec), database, table, f"{scratch}/batch", buckets, f"{scratch}/{table}")
 
-    query = (
-        winners.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-    )
-    handle = _run(query, available_now)
-    refresh_tables(rows.sparkSession, database, [table])
+    handle = start(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), available_now)
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        spark.catalog.refreshTable(f"{database}.{table}")  # batches ran in a session of their own
+    else:
+        merge_listing_state(
+            type_listings(spark.createDataFrame([], rows.schema), spec), database, table, f"{scratch}/batch", buckets, f"{scratch}/{table}"
+        )
     return handle
 
 
@@ -99,52 +76,28 @@ def market_counts_stream(
     scratch: str,
     available_now: bool = True,
 ):
-    """Running rows and distinct listings per market and scrape, published to ``database.table``.
+    """Running rows and distinct listings per market and scrape, published as the view ``database.table``.
 
-    Two streaming aggregations share the input: one counts rows per group, the
-    other first drops repeated (market, scrape, listing) keys in the state store
-    and counts what is left. Each applies its changed groups to its own small
-    table; ``table`` is a view joining the two, so it always shows current counts.
+    The view is there before the first batch and shows each batch once it is written.
+    ``rows`` must be read from files.
     """
-    keyed = type_listings(rows, spec).select(
-        trimmed_market(F.col("market")).alias("market"), "scrape_id", "id_formatted"
-    )
-    row_counts = keyed.groupBy("market", "scrape_id").agg(F.count(F.lit(1)).alias("rows"))
-    listing_counts = (
-        keyed.dropDuplicates(["market", "scrape_id", "id_formatted"])
-        .groupBy("market", "scrape_id")
-        .agg(F.count(F.lit(1)).alias("listings"))
-    )
-    rows_table, listings_table = f"{table}__rows", f"{table}__listings"
-
-    def applier(target: str, folder: str):
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            updates = materialize(batch, f"{scratch}/{folder}/batch={batch_id}")
-            upsert_small_table(updates, database, target, ["market", "scrape_id"])
-
-        return apply
-
-    handles = []
-    for agg, target, folder in (
-        (row_counts, rows_table, "rows"),
-        (listing_counts, listings_table, "listings"),
-    ):
-        query = (
-            agg.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint}/{folder}")
-            .foreachBatch(applier(target, folder))
-        )
-        handles.append(_run(query, available_now))
-    spark = rows.sparkSession
-    if not all(spark.catalog.tableExists(f"{database}.{t}") for t in (rows_table, listings_table)):
-        return handles
-    refresh_tables(spark, database, [rows_table, listings_table])
+    spark, folder = rows.sparkSession, f"{scratch}/{table}"
+    ensure_database(spark, database)
+    run = run_id(spark, checkpoint)
+    open_table(spark, folder, COUNTS_SCHEMA)
     spark.sql(
         f"""CREATE OR REPLACE VIEW {qualified(database, table)} AS
-        SELECT coalesce(r.market, l.market) AS market, coalesce(r.scrape_id, l.scrape_id) AS scrape_id,
-               coalesce(r.rows, 0) AS rows, coalesce(l.listings, 0) AS listings
-        FROM {qualified(database, rows_table)} r
-        FULL OUTER JOIN {qualified(database, listings_table)} l
-          ON r.market <=> l.market AND r.scrape_id = l.scrape_id"""
+        SELECT market, scrape_id, sum(n) AS rows, count(DISTINCT id_formatted) AS listings
+        FROM (SELECT market, scrape_id, id_formatted, source_file, max(n) AS n FROM parquet.`{folder}` GROUP BY ALL)
+        GROUP BY market, scrape_id"""
     )
-    return handles
+    keys = ["market", "scrape_id", "id_formatted", "source_file"]
+    sourced = rows.select("*", F.col("_metadata.file_path").alias("source_file"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.select(
+            trimmed_market(F.col("market")).alias("market"), "scrape_id", spec.typed_expr(spec.by_output("id_formatted")), "source_file"
+        )
+        write_batch(keyed.groupBy(*keys).agg(F.count("*").alias("n")), folder, run, batch_id)
+
+    return start(sourced.writeStream.option("checkpointLocation", f"{checkpoint}/rows").foreachBatch(apply), available_now)

@@ -63,8 +63,8 @@ def stable_name(key: str) -> str:
 
 
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A folder of this application for ``name`` and ``key`` that a later call finds again."""
-    return f"{app_dir(spark)}/{name}-{stable_name(key)}"
+    """A folder for ``name`` and ``key`` that later calls find again, also from another application."""
+    return f"{shared_root(spark)}/roomledger/lasting/{name}-{stable_name(key)}"
 
 
 def warehouse_dir(spark: SparkSession) -> str:

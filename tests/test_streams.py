@@ -73,3 +73,32 @@ def test_arrivals_equal_the_batch_load(spark, mid_dir):
     assert normalize_rows(got) == normalize_rows(expected)
     statuses = {r["file_id"]: r["status"] for r in spark.table("streamtest.arrived_files").collect()}
     assert len(statuses) == feed.count()
+
+
+def test_streams_go_on_with_existing_tables_after_losing_their_checkpoint(spark, small_dir):
+    """A new checkpoint and a catalog without the tables, as in a new application, change no result."""
+    raw, spec = jobs.raw_rows(spark, small_dir), jobs.column_spec(spark, small_dir)
+    feed = spark.read.parquet(f"{small_dir}/feed_files.parquet")
+    base = tempfile.mkdtemp()
+    src = _split(raw, os.path.join(base, "rows"), 2, "id")
+    # The resent copy of a file arrives before the original.
+    feed.orderBy(F.desc("exported_at")).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(os.path.join(base, "files"))
+    run, results = new_run_dir(spark, "test-restart"), []
+    for checkpoint in ("first", "second"):
+        listing_streams.listings_stream_upsert(
+            listing_streams.read_rows_stream(spark, src, raw.schema, 1), spec, "restarted", "state", f"{run}/{checkpoint}/a", f"{run}/s"
+        )
+        listing_streams.market_counts_stream(
+            listing_streams.read_rows_stream(spark, src, raw.schema), spec, "restarted", "counts", f"{run}/{checkpoint}/b", f"{run}/s"
+        )
+        feed_arrivals.feed_arrival_load(
+            feed_arrivals.read_arrivals_stream(spark, os.path.join(base, "files"), feed.schema, 1), spec, "restarted",
+            f"{run}/{checkpoint}/c", f"{run}/s", listings_table="arrived",
+        )
+        got = [spark.table("restarted.state").select(*jobs.LISTING_COLUMNS), spark.table("restarted.counts"), spark.table("restarted.arrived").select("file_id", *jobs.LISTING_COLUMNS)]
+        results.append([normalize_rows(df.collect()) for df in got])
+        spark.sql("DROP TABLE restarted.state")  # its files stay
+    assert results[0] == results[1]
+    expected = [duck(small_dir, sql)[1] for sql in (plain_sql.LATEST_LISTING_STATE, plain_sql.MARKET_COUNTS)]
+    expected.append(jobs.feed_csv_load(spark, small_dir).collect())
+    assert results[0] == [normalize_rows(rows) for rows in expected]
