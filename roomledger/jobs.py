@@ -530,7 +530,7 @@ def feed_arrival_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geographic k-means clusters of the current listings, with centre and distance."""
+    """Areas of the current listings around local peaks of density, with centre and distance."""
     return models.listing_location_clusters(
         current_rows(spark, tables_dir, ["id_formatted", "market", "latitude_formatted", "longitude_formatted"])
     )

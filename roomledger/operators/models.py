@@ -7,10 +7,7 @@ listing data is gathered on the driver beyond the fitted model itself.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -19,6 +16,10 @@ from pyspark.sql import functions as F
 from roomledger.functions.convert import list_tokens, trimmed_market
 
 EARTH_RADIUS_KM = 6371.0
+# Edge of a grid cell in degrees, about 500 metres north to south.
+CELL_DEGREES = 0.005
+# Listings move towards denser cells at most 2 ** CLIMB_ROUNDS cells far.
+CLIMB_ROUNDS = 6
 
 
 def _unit_vector(lat, lon):
@@ -27,40 +28,46 @@ def _unit_vector(lat, lon):
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
-def listing_location_clusters(current: DataFrame, k: int = 16, seed: int = 7) -> DataFrame:
-    """Assign every current listing with valid coordinates to one of ``k`` geographic clusters.
+def listing_location_clusters(current: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Group current listings with valid coordinates into areas around local peaks of density.
 
-    Returns the listing, its cluster, the cluster centre (as latitude/longitude)
-    and the great-circle distance to it in kilometres.
+    Listings are counted per small grid cell. Each cell follows its densest neighbour
+    until no neighbour is denser, so every peak gathers the cells on its slopes. An
+    area is thus much finer than a city, and separate settlements are never joined.
+    Returns the listing, its area (named by the market and peak cell), the area's centre
+    and the great-circle distance to it in kilometres. Only the table of cells is joined
+    with itself; its size is bounded by the surface that a market covers.
     """
     lat, lon = F.col("latitude_formatted"), F.col("longitude_formatted")
     located = current.where(
         lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
     ).select(
         "id_formatted",
+        F.coalesce(trimmed_market(F.col("market")), F.lit("")).alias("_area_market"),
         trimmed_market(F.col("market")).alias("market"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        *[c.alias(f"_xyz{i}") for i, c in enumerate(_unit_vector(lat, lon))],
+        F.struct(F.floor(lat / cell_degrees).alias("y"), F.floor(lon / cell_degrees).alias("x")).alias("cell"),
     )
-    features = VectorAssembler(inputCols=["_xyz0", "_xyz1", "_xyz2"], outputCol="_features").transform(located)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=20, initSteps=2).fit(features)
-    centres = [
-        (i, math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x)))
-        for i, (x, y, z) in enumerate(c.tolist() for c in model.clusterCenters())
-    ]
-    # The fitted centres: k rows, fixed by the parameter, not by the data size.
-    centre_df = current.sparkSession.createDataFrame(centres, "cluster int, center_latitude double, center_longitude double")
-    assigned = model.transform(features).withColumn("cluster", F.col("cluster").cast("int"))
-    joined = assigned.join(F.broadcast(centre_df), on="cluster", how="inner")
+    cells = located.groupBy("_area_market", "cell").agg(F.count("*").alias("n"))
+    around = F.expr("explode(flatten(transform(sequence(-1, 1), a -> transform(sequence(-1, 1), b -> struct(cell.y + a as y, cell.x + b as x)))))")
+    # Each cell offers itself to its neighbours; each takes the densest offer.
+    offers = cells.select("_area_market", around.alias("near"), F.struct("n", "cell").alias("offer"))
+    best = offers.groupBy("_area_market", "near").agg(F.max("offer").alias("best"))
+    climb = cells.join(best.withColumnRenamed("near", "cell"), ["_area_market", "cell"]).select("_area_market", "cell", F.col("best.cell").alias("peak"))
+    for _ in range(CLIMB_ROUNDS):
+        step = climb.select("_area_market", F.col("cell").alias("peak"), F.col("peak").alias("further"))
+        climb = climb.join(step, ["_area_market", "peak"]).select("_area_market", "cell", F.col("further").alias("peak"))
+    assigned = located.join(climb, ["_area_market", "cell"])
+    centres = assigned.groupBy("_area_market", "peak").agg(F.avg("latitude").alias("center_latitude"), F.avg("longitude").alias("center_longitude"))
     d_lat = F.radians(F.col("center_latitude") - F.col("latitude"))
     d_lon = F.radians(F.col("center_longitude") - F.col("longitude"))
     a = F.pow(F.sin(d_lat / 2), 2) + F.cos(F.radians("latitude")) * F.cos(F.radians("center_latitude")) * F.pow(
         F.sin(d_lon / 2), 2
     )
     distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-    return joined.select(
-        "id_formatted", "market", "latitude", "longitude", "cluster",
+    return assigned.join(centres, ["_area_market", "peak"]).select(
+        "id_formatted", "market", "latitude", "longitude", F.concat_ws(":", "_area_market", "peak.y", "peak.x").alias("cluster"),
         "center_latitude", "center_longitude", distance.alias("distance_km"),
     )
 

@@ -100,7 +100,7 @@ def test_association_rules_formulas(spark, mid_dir):
 
     rules = jobs.amenity_association_rules(spark, mid_dir).collect()
     assert rules
-    for r in rules[:200]:
+    for r in rules:
         whole = [*r["antecedent"], r["consequent"]]
         conf = s(whole) / s(r["antecedent"])
         assert math.isclose(r["support"], s(whole) / n, rel_tol=1e-9)
@@ -144,12 +144,22 @@ def test_price_model_learns_a_planted_signal(spark):
     assert err["model"] < 0.5 * err["baseline"]
 
 
-def test_location_clusters_cover_located_listings(spark, mid_dir):
-    got = jobs.listing_location_clusters(spark, mid_dir).collect()
+def test_location_clusters_part_planted_groups_and_cover_located_listings(spark, mid_dir):
+    # Made-up listings: two dense groups 3 km apart in one market, one in another, one without coordinates.
+    places = {"a": ("X", 50.0, 8.0), "b": ("X", 50.03, 8.0), "c": ("Y", 50.0, 8.0)}
+    rows = [
+        (n * 100 + i, market, lat + (i % 5 - 2) * 0.0005, lon + (i // 5 - 2) * 0.0005)
+        for n, (market, lat, lon) in enumerate(places.values()) for i in range(25)
+    ]
+    schema = "id_formatted int, market string, latitude_formatted double, longitude_formatted double"
+    got = models.listing_location_clusters(spark.createDataFrame([*rows, (999, "X", None, 8.0)], schema)).collect()
+    areas = {n: {r["cluster"] for r in got if r["id_formatted"] // 100 == n} for n in range(3)}
+    assert len(got) == 75 and all(len(a) == 1 for a in areas.values()) and len(set.union(*areas.values())) == 3
+    jobs_rows = jobs.listing_location_clusters(spark, mid_dir).collect()
     located = [r for r in _current(mid_dir, ["id_formatted", "latitude_formatted", "longitude_formatted"])
                if r[1] is not None and r[2] is not None and abs(r[1]) <= 90 and abs(r[2]) <= 180]
-    assert sorted(r["id_formatted"] for r in got) == sorted(r[0] for r in located)
-    assert all(0 <= r["cluster"] < 16 and r["distance_km"] >= 0 for r in got)
+    assert sorted(r["id_formatted"] for r in jobs_rows) == sorted(r[0] for r in located)
+    assert all(r["distance_km"] < 60 for r in jobs_rows)
 
 
 def test_bucketed_sample_equals_full_ranking(spark):
