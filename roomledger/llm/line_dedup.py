@@ -1,9 +1,12 @@
 """Removing repeated and nearly repeated lines across documents.
 
-Lines are normalised (lower case, only letters and digits, single spaces) and described by
-a 64-bit SimHash of their words. Two hashes that differ in up to three bits agree in at
-least two of five blocks, so lines are joined on pairs of blocks. Pairs are confirmed by
-edit similarity, and of each connected group of lines the first occurrence stays.
+Lines are normalised to their words (lower case, runs of letters and digits) and described by a
+64-bit SimHash of them. Two hashes that differ in up to three bits agree in at least two of five
+blocks of bits, so lines that agree in two blocks are candidates. Pairs are confirmed by
+the edit distance of their words, and of each connected group of lines the first occurrence stays.
+
+Many lines can be alike, so not all pairs are compared: first each line with one anchor per
+set of candidates, then only lines that this has not yet connected.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ MOST_EDITS_PERCENT = 10
 # Bit ranges of the blocks: (first bit, width).
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
-NORMALISED = r"trim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
+WORDS = r"array_remove(split(lower(line), '[^\\p{L}\\p{N}]+'), '')"
+# One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
+WORD_LETTERS = f"decode(unhex(array_join(transform({WORDS}, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
 
 
 def _line_hashes(lines: DataFrame) -> DataFrame:
@@ -30,48 +35,82 @@ def _line_hashes(lines: DataFrame) -> DataFrame:
     Each sum counts two bits of the words' hashes at once, in the halves of a long.
     """
     words = (
-        lines.select("doc", "at", F.expr(NORMALISED).alias("line"))
-        .where("line <> ''")
-        .select("doc", "at", F.xxhash64("line").alias("line_key"), F.explode(F.split("line", " ")).alias("word"))
-        .select("doc", "at", "line_key", F.xxhash64("word").alias("h"))
+        lines.select("doc", "at", F.posexplode(F.expr(WORDS)).alias("place", "word"))
+        .select("doc", "at", F.xxhash64("place", "word").alias("placed"), F.xxhash64("word").alias("h"))
     )
     votes = [F.expr(f"sum(shiftright(h, {bit}) & 4294967297L)").alias(f"v{bit}") for bit in range(32)]
     halves = " | ".join(
         f"if(2 * (v{bit} & 4294967295L) > n, {1 << bit}L, 0L) | if(2 * shiftright(v{bit}, 32) > n, shiftleft(1L, {bit + 32}), 0L)" for bit in range(32)
     )
-    return words.groupBy("doc", "at", "line_key").agg(F.count("*").alias("n"), *votes).select("doc", "at", "line_key", F.expr(halves).alias("simhash"))
+    counted = words.groupBy("doc", "at").agg(F.bit_xor("placed").alias("line_key"), F.count("*").alias("n"), *votes)
+    return counted.select("doc", "at", "line_key", F.expr(halves).alias("simhash"))
 
 
-def _candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct lines whose hashes differ in few bits; each pair comes once."""
+def _candidate_sets(lines: DataFrame) -> DataFrame:
+    """Lines that agree in two blocks of bits, as (bits, line_key, simhash, anchor); the anchor is the smallest line of the set."""
     mask = lambda k: (((1 << BLOCKS[k][1]) - 1) << BLOCKS[k][0]) - (1 << 64 if k == len(BLOCKS) - 1 else 0)
-    keys = ", ".join(f"struct({i} as i, {j} as j, simhash & {mask(i) | mask(j)}L as bits)" for i, j in combinations(range(len(BLOCKS)), 2))
-    blocked = lines.select("line_key", "simhash", F.expr(f"inline(array({keys}))"))
-    left, right = blocked.toDF("a", "hash_a", "i", "j", "bits"), blocked.toDF("b", "hash_b", "i", "j", "bits")
-    first_agreement = " and ".join(f"(i = {k} or j <= {k} or ((hash_a ^ hash_b) & {mask(k)}L) <> 0)" for k in range(len(BLOCKS) - 1))
-    return left.join(right, ["i", "j", "bits"]).where(f"a < b and bit_count(hash_a ^ hash_b) <= {MOST_BITS} and {first_agreement}").select("a", "b")
+    keys = ", ".join(f"xxhash64({i}, {j}, simhash & {mask(i) | mask(j)}L)" for i, j in combinations(range(len(BLOCKS)), 2))
+    blocked = lines.select("line_key", "simhash", F.expr(f"explode(array({keys}))").alias("bits"))
+    anchors = blocked.groupBy("bits").agg(F.min("line_key").alias("anchor"), F.count("*").alias("n")).where("n > 1")
+    return blocked.join(anchors.drop("n"), "bits")
+
+
+def _anchor_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each line and the anchors of its sets, if their hashes differ in few bits."""
+    anchors = sets.where("line_key = anchor").select("bits", F.col("simhash").alias("anchor_hash"))
+    near = sets.where("line_key <> anchor").join(anchors, "bits").where(f"bit_count(simhash ^ anchor_hash) <= {MOST_BITS}")
+    return near.select(F.col("anchor").alias("a"), F.col("line_key").alias("b")).distinct()
+
+
+def _open_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of lines in one set that are in different groups and have not been compared.
+
+    At least one line of such a pair is not in its anchor's group, so pairs are made from those lines only.
+    """
+    grouped = (
+        sets.join(groups.toDF("line_key", "own"), "line_key", "left")
+        .join(groups.toDF("anchor", "anchor_own"), "anchor", "left")
+        .where("line_key <> anchor")
+        .select("bits", "line_key", "simhash", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor").alias("anchor_group"))
+        .withColumn("apart", F.expr("group <> anchor_group"))
+        .drop("anchor_group")
+    )
+    grouped = materialize(grouped, "line-groups")
+    apart = grouped.where("apart").select("bits", F.col("line_key").alias("a"), F.col("simhash").alias("hash_a"), F.col("group").alias("group_a"))
+    return (
+        apart.join(grouped, "bits")
+        .where(f"group_a <> group and (not apart or a < line_key) and bit_count(hash_a ^ simhash) <= {MOST_BITS}")
+        .select(F.least("a", "line_key").alias("a"), F.greatest("a", "line_key").alias("b"))
+        .distinct()
+    )
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of lines in which at most one word, or a tenth of the words, was changed, added or removed."""
+    most = f"cast(greatest(100, char_length(words_a) * {MOST_EDITS_PERCENT}, char_length(words_b) * {MOST_EDITS_PERCENT}) div 100 as int)"
+    return (
+        pairs.join(texts.toDF("a", "words_a"), "a")
+        .join(texts.toDF("b", "words_b"), "b")
+        .where(f"abs(char_length(words_a) - char_length(words_b)) <= {most}")
+        .where(f"levenshtein(words_a, words_b, {most}) >= 0")
+        .select("a", "b")
+    )
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to remove, as (doc, at); ``at`` counts the lines of a document from 0."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-    hashed = materialize(_line_hashes(lines), "line-hashes")
+    texts = docs.select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
+    hashed = materialize(_line_hashes(texts.select("doc", F.posexplode("lines").alias("at", "line"))), "line-hashes")
     distinct = materialize(hashed.groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.min("simhash").alias("simhash")), "distinct-lines")
-    pairs = materialize(_candidate_pairs(distinct), "line-pairs")
-
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("line_key").join(distinct, "line_key").select("line_key", "first.doc", "first.at")
-    own_line = F.expr("get(split(text, '\\n'), at)")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(wanted, "doc").select("line_key", own_line.alias("line"))
-    texts = texts.select("line_key", F.expr(NORMALISED).alias("line"))
-    longest = "greatest(char_length(line_a), char_length(line_b))"
-    most = f"cast({longest} * {MOST_EDITS_PERCENT} div 100 as int)"
-    similar = (
-        pairs.join(texts.toDF("a", "line_a"), "a")
-        .join(texts.toDF("b", "line_b"), "b")
-        .where(f"abs(char_length(line_a) - char_length(line_b)) <= {most}")
-        .where(f"levenshtein(line_a, line_b, {most}) >= 0")
-    )
-    groups = connected_components(similar, "a", "b").withColumnRenamed("node", "line_key")
+    sets = materialize(_candidate_sets(distinct.select("line_key", "simhash")), "line-sets")
+
+    wanted = sets.select("line_key").distinct().join(distinct, "line_key").groupBy("first.doc").agg(F.collect_list(F.struct("line_key", "first.at")).alias("wanted"))
+    words = texts.join(wanted, "doc").select(F.expr("inline(transform(wanted, w -> struct(w.line_key as line_key, lines[w.at] as line)))"))
+    words = materialize(words.select("line_key", F.expr(WORD_LETTERS).alias("words")), "line-words")
+
+    near_anchor = materialize(_similar_pairs(_anchor_pairs(sets), words), "anchor-pairs")
+    rest = _similar_pairs(_open_pairs(sets, connected_components(near_anchor, "a", "b")), words)
+    groups = connected_components(near_anchor.union(rest), "a", "b").withColumnRenamed("node", "line_key")
     grouped = distinct.join(groups, "line_key", "left").select("line_key", "first", F.coalesce("component", "line_key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     return hashed.join(grouped.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")
