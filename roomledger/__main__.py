@@ -33,14 +33,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding listing_rows, feed_files and column_rules")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    named = parser.add_argument_group("csv_folder_load")
+    named.add_argument("--exports", help="CSV file or folder to load")
+    for option in ("--database", "--listings-table", "--mapping-table"):
+        named.add_argument(option, help="name to publish under")
     args = parser.parse_args(argv)
+    options = {k: v for k in ("exports", "database", "listings_table", "mapping_table") if (v := getattr(args, k))}
+    if ("exports" in options) != (args.job == "csv_folder_load") or (options and "exports" not in options):
+        parser.error("csv_folder_load needs --exports; other jobs take none of its options")
 
     spark = (
         SparkSession.builder.appName(f"roomledger-{args.job}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

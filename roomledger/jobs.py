@@ -185,6 +185,13 @@ def calendar_occupancy_estimate(spark: SparkSession, tables_dir: str) -> DataFra
     ]))
 
 
+def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price index per market and scrape, from listings seen in both that scrape and the one before."""
+    return history.market_price_index(per_scrape_rows(spark, tables_dir, [
+        "id_formatted", "scrape_id", "market", "price_formatted", "availability_30_formatted",
+    ]))
+
+
 def table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the typed listings under a catalog name, replacing any table of that name."""
     published = tables.publish_table(typed_rows(spark, tables_dir), DATABASE, "listings_published")
@@ -466,6 +473,23 @@ def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.listings.select("file_id", *LISTING_COLUMNS)
 
 
+def csv_folder_load(
+    spark: SparkSession,
+    tables_dir: str,
+    exports: str,
+    database: str = DATABASE,
+    listings_table: str = "export_listings",
+    mapping_table: str = "export_amenity_mapping",
+) -> DataFrame:
+    """Load a CSV export, or a folder of them, from its path into named tables; returns the listings table."""
+    feed_plan.load_export_folder(
+        spark, exports, column_spec(spark, tables_dir), database,
+        listings_table=listings_table, mapping_table=mapping_table,
+        audit_table=f"{listings_table}_audit", quarantine_table=f"{listings_table}_quarantine",
+    )
+    return tables.read_table_sql(spark, database, listings_table).select(*LISTING_COLUMNS)
+
+
 # ---- streams --------------------------------------------------------------------------------
 
 

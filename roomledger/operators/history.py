@@ -164,3 +164,30 @@ def calendar_occupancy_estimate(per_scrape: DataFrame) -> DataFrame:
         .groupBy("market", "month")
         .agg(F.count("*").alias("pairs"), F.sum(F.greatest("fall", F.lit(0))).alias("booked_nights"))
     )
+
+
+def market_price_index(per_scrape: DataFrame) -> DataFrame:
+    """Per market and scrape, the mean price change of the same listings since the previous scrape, chained to an index.
+
+    ``change`` is the geometric mean of the price ratios of listings priced above 0 in both
+    scrapes, NULL if there are none. The index starts at 100 and stays where ``change`` is NULL.
+    """
+    rows = per_scrape.select(
+        trimmed_market(F.col("market")).alias("market"), "scrape_id", "id_formatted", "price_formatted"
+    )
+    in_order = Window.partitionBy("market").orderBy("scrape_id")
+    scrapes = rows.select("market", "scrape_id").distinct().withColumn("previous", F.lag("scrape_id").over(in_order))
+    own = Window.partitionBy("market", "id_formatted").orderBy("scrape_id")
+    ratios = (
+        rows.withColumns({"previous": F.lag("scrape_id").over(own), "before": F.lag("price_formatted").over(own)})
+        .where("price_formatted > 0 and before > 0")
+        .groupBy("market", "scrape_id", "previous")
+        .agg(F.count("*").alias("matched"), F.avg(F.ln(F.col("price_formatted") / F.col("before"))).alias("growth"))
+    )
+    return join_null_safe(scrapes, ratios, ["market", "scrape_id", "previous"], how="left").select(
+        "market",
+        "scrape_id",
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.exp("growth").alias("change"),
+        (100 * F.exp(F.coalesce(F.sum("growth").over(in_order), F.lit(0.0)))).alias("price_index"),
+    )

@@ -287,6 +287,23 @@ SELECT p.market, p.scrape_id, p.previous,
 FROM pairs p
 """
 
+MARKET_PRICE_INDEX = _PRELUDE + f"""
+, rows_m AS (SELECT {_market()} AS market, scrape_id, id_formatted, price_formatted AS price FROM per_scrape),
+scrapes AS (
+  SELECT market, scrape_id, lag(scrape_id) OVER (PARTITION BY market ORDER BY scrape_id) AS previous
+  FROM (SELECT DISTINCT market, scrape_id FROM rows_m)),
+changes AS (
+  SELECT s.market, s.scrape_id, count(o.price) AS matched, exp(avg(ln(c.price / o.price))) AS change
+  FROM scrapes s
+  JOIN rows_m c ON c.market IS NOT DISTINCT FROM s.market AND c.scrape_id = s.scrape_id
+  LEFT JOIN rows_m o ON o.market IS NOT DISTINCT FROM s.market AND o.scrape_id = s.previous
+    AND o.id_formatted = c.id_formatted AND o.price > 0 AND c.price > 0
+  GROUP BY s.market, s.scrape_id)
+SELECT market, scrape_id, matched, change,
+  100 * product(coalesce(change, 1)) OVER (PARTITION BY market ORDER BY scrape_id) AS price_index
+FROM changes
+"""
+
 LISTING_LIFETIME = _PRELUDE + """
 SELECT id_formatted, min(scrape_id) AS first_scrape, max(scrape_id) AS last_scrape,
   count(DISTINCT scrape_id) AS scrapes, count(*) AS rows
@@ -529,6 +546,7 @@ BY_QUERY = {
     "monthly_market_supply": MONTHLY_MARKET_SUPPLY,
     "price_change_history": PRICE_CHANGE_HISTORY,
     "listing_scrape_diff": LISTING_SCRAPE_DIFF,
+    "market_price_index": MARKET_PRICE_INDEX,
     "listing_lifetime": LISTING_LIFETIME,
     "column_null_profile": COLUMN_NULL_PROFILE,
     "date_parse_failures": DATE_PARSE_FAILURES,

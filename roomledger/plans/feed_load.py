@@ -20,7 +20,7 @@ from roomledger.operators.lists import amenity_mapping
 from roomledger.sources import csv_exports
 from roomledger.sources.tables import qualified, stage_table, swap_in
 from roomledger.spec import ColumnSpec
-from roomledger.workspace import ensure_database
+from roomledger.workspace import ensure_database, new_run_dir
 
 
 @dataclass
@@ -190,3 +190,25 @@ def load_exports(
         spark.table(qualified(database, audit_table)),
         spark.table(qualified(database, quarantine_table)),
     )
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV file at ``path``, or all files in and below that folder, one row each, as received exports.
+
+    Each file is an export of its own, named by its full path.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    name = F.col("_metadata.file_path")
+    return files.select(
+        F.xxhash64(name).alias("file_id"),
+        name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def load_export_folder(spark: SparkSession, path: str, spec: ColumnSpec, database: str, **table_names: str) -> FeedLoad:
+    """Load the CSV exports at ``path``, a file or a folder; ``table_names`` are those of ``load_exports``."""
+    feed = read_export_files(spark, path)
+    landing = csv_exports.land_feed_files(feed, new_run_dir(spark, "export-landing"))
+    return load_exports(feed, scan_landed(spark, landing, spec.raw_names), spec, database, **table_names)

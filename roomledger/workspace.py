@@ -67,14 +67,15 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     return f"{shared_root(spark)}/roomledger/lasting/{name}-{stable_name(key)}"
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Folder under which databases created by the jobs keep their tables."""
-    return f"{app_dir(spark)}/warehouse"
-
-
 def ensure_database(spark: SparkSession, database: str) -> None:
-    """Create ``database`` if it does not exist, with its tables in the shared folder."""
+    """Create ``database`` in the session's warehouse if the catalog does not know it.
+
+    Its tables outlast the application and any checkpoint folder; a later application finds them by
+    name if the catalog is kept too. The folder is new, so that a catalog that has forgotten
+    the database never mixes old files into new tables.
+    """
     if not database.replace("_", "").isalnum():
         raise ValueError(f"database name must be alphanumeric or underscore: {database!r}")
-    location = f"{warehouse_dir(spark)}/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    if not spark.catalog.databaseExists(database):
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}-{uuid.uuid4().hex[:12]}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -118,3 +120,23 @@ def test_spec_changes_drive_the_typed_columns(spark, small_dir):
     assert "rooms" in widened.columns and len(widened.columns) == 96 + 52
     out = typed_ops.project_ordered(widened, spec)
     assert out.columns == spec.output_names and dict(out.dtypes)["price_text"] == "string"
+
+
+def test_a_plain_folder_of_exports_gives_the_rows_of_the_received_ones(spark, small_dir, tmp_path):
+    received = jobs.feed_csv_load(spark, small_dir)
+    loaded_ids = {r.file_id for r in received.select("file_id").distinct().collect()}
+    seen = set()
+    for row in tables.read_feed_table(spark, small_dir, "feed_files").orderBy("exported_at", "file_id").collect():
+        if row.file_name not in seen:
+            seen.add(row.file_name)
+            Path(tmp_path, f"{row.file_id}.csv").write_bytes(row.content.encode("utf-8"))
+    for _ in range(2):  # a second load replaces the tables
+        loaded = jobs.csv_folder_load(spark, small_dir, str(tmp_path), "foldertest", "listings", "mapping")
+    expected = received.drop("file_id")
+    assert loaded.count() == expected.count() > 0
+    assert loaded.exceptAll(expected).count() == 0
+    assert spark.table("foldertest.listings_audit").count() == len(seen)
+    assert spark.table("foldertest.listings_quarantine").count() == len(seen) - len(loaded_ids)
+    one = min(loaded_ids)
+    single = jobs.csv_folder_load(spark, small_dir, str(tmp_path / f"{one}.csv"), "foldertest", "one", "one_mapping")
+    assert single.count() == received.where(f"file_id = {one}").count()

@@ -22,4 +22,4 @@ def test_stable_dirs_are_found_again(spark):
 def test_databases_are_created_in_the_shared_warehouse(spark):
     workspace.ensure_database(spark, "wstest")
     location = [r for r in spark.sql("DESCRIBE DATABASE wstest").collect() if r[0] == "Location"][0][1]
-    assert workspace.warehouse_dir(spark).split(":")[-1] in location
+    assert spark.conf.get("spark.sql.warehouse.dir").split(":")[-1] in location
