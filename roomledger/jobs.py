@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the feed tables.
 
 The folder holds ``listing_rows.parquet`` (raw feed rows, all text),
-``feed_files.parquet`` (received CSV exports) and ``column_rules.parquet`` (the
+``partner_rows.parquet`` (a second feed of the same columns), ``feed_files.parquet``
+(received CSV exports) and ``column_rules.parquet`` (the
 column spec). Every job reads those tables, builds its plan from the
 operators of this package and returns a DataFrame; jobs that publish tables
 write them into the session catalog under the shared folder of
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import workspace
-from roomledger.operators import amenities, current, estimates, history, lists, markets, models, quality, typed
+from roomledger.operators import amenities, current, estimates, history, host_groups, lists, markets, models, quality, typed
 from roomledger.plans import feed_load as feed_plan
 from roomledger.plans import listing_state
 from roomledger.plans import listings_load as load_plan
@@ -600,6 +601,12 @@ def host_churn_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def operator_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host accounts of the partner feed that belong to one operator, by shared licence numbers."""
+    partner = tables.read_feed_table(spark, tables_dir, "partner_rows")
+    return host_groups.operator_groups(typed.type_listings(partner, column_spec(spark, tables_dir)))
+
+
 def review_recency_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listings per market whose latest review is more than a year older than their scrape."""
     return markets.review_recency_by_market(current_rows(spark, tables_dir, [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions import convert
 from roomledger.functions.convert import sql_string, strip_control
+from roomledger.operators.joins import join_null_safe
 from roomledger.spec import ColumnSpec
 
 
@@ -85,10 +86,21 @@ def listings_dedup(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
+def _rows_of_repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys occur more than once.
+
+    The keys are counted on their own first, so that the wide text of all other rows, which
+    are nearly all, is not grouped. NULL keys are equal to each other.
+    """
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return join_null_safe(rows, repeated, keys)
+
+
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Distinct raw rows occurring at least twice, with their id, scrape and number of copies."""
     return (
-        raw.groupBy(*[F.col(_q(c)) for c in raw.columns])
+        _rows_of_repeated_keys(raw, ["id", "scrape_id"])
+        .groupBy(*[F.col(_q(c)) for c in raw.columns])
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("id", "scrape_id", "copies")
@@ -104,9 +116,8 @@ def conflicting_scrape_rows(raw: DataFrame, spec: ColumnSpec) -> DataFrame:
     id_rule = spec.by_raw("id")
     ordered = [r.raw_name for r in spec if r.raw_name in raw.columns]
     ordered += [c for c in raw.columns if c not in ordered]
-    distinct_rows = raw.dropDuplicates().withColumn(
-        "_id_formatted", spec.typed_expr(id_rule, source=F.col("id"))
-    )
+    keyed = raw.withColumn("_id_formatted", spec.typed_expr(id_rule, source=F.col("id")))
+    distinct_rows = _rows_of_repeated_keys(keyed, ["_id_formatted", "scrape_id"]).dropDuplicates()
     aggs = [F.count(F.lit(1)).alias("distinct_rows")]
     for i, c in enumerate(ordered):
         col = _q(c)
