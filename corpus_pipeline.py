@@ -19,9 +19,9 @@ from roomledger.llm.line_dedup import dedup_lines
 from roomledger.llm.minhash_dedup import near_duplicates
 from roomledger.llm.secret_scan import redact, scan_versions
 from roomledger.llm.sequence_packing import pack_documents
-from roomledger.llm.storage import materialize, read_table
 from roomledger.llm.tokenizer_ids import tokenizer_text
 from roomledger.llm.toxicity import THRESHOLD, toxicity, trained_grammar
+from roomledger.sources.intermediate import materialize, read_table
 from roomledger.workspace import new_run_dir
 
 END_OF_TEXT = 2

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.piece_cache import PieceCache, portions
-from roomledger.llm.storage import read_table
+from roomledger.sources.intermediate import read_table
 
 # How texts are split before merging; merges never cross the parts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.components import connected_components
-from roomledger.llm.storage import materialize, read_table
+from roomledger.operators.components import connected_components
+from roomledger.sources.intermediate import materialize, read_table
 
 # The pivots are a bounded sample of the vectors themselves, chosen by a hash of their ids.
 PIVOTS = 256

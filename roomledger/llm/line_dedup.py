@@ -16,8 +16,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.components import connected_components
-from roomledger.llm.storage import materialize, read_table
+from roomledger.operators.components import connected_components
+from roomledger.sources.intermediate import materialize, read_table
 
 MOST_BITS = 3
 MOST_EDITS_PERCENT = 10

@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.components import connected_components
-from roomledger.llm.storage import materialize, read_table
 from roomledger.llm.word_hashes import mix, sequence_hashes, word_hashes
+from roomledger.operators.components import connected_components
+from roomledger.sources.intermediate import materialize, read_table
 
 BANDS, ROWS = 32, 6
 SHINGLE_WORDS = 5

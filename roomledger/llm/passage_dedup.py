@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.storage import materialize_at, read_table, remove_folder
 from roomledger.llm.word_hashes import sequence_hashes, word_hashes
+from roomledger.sources.intermediate import materialize_at, read_table, remove_folder
 
 RUN_WORDS = 13
 ANCHOR_WORDS = 4

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.storage import materialize, read_table
+from roomledger.sources.intermediate import materialize, read_table
 
 SPACE = r"[\\x20\\x09-\\x0D]"
 LEAST_WORDS = 20

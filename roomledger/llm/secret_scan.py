@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomledger.llm.storage import folder_exists, materialize, read_table
+from roomledger.sources.intermediate import folder_exists, materialize, read_table
 from roomledger.workspace import new_run_dir
 
 

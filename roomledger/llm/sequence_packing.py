@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm.piece_cache import portions
-from roomledger.llm.storage import materialize, read_table
 from roomledger.llm.tokenizer_ids import piece_cache, tokenizer_text
+from roomledger.sources.intermediate import materialize, read_table
 
 CAPACITY = 1024
 # Documents of one length are ranked in so many independent groups.

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.piece_cache import portions
-from roomledger.llm.storage import read_table
 from roomledger.llm.tokenizer_ids import piece_cache, tokenizer_text
+from roomledger.sources.intermediate import read_table
 from roomledger.workspace import new_run_dir
 
 # The dictionary is trained on the beginnings of so many documents, chosen by a hash of their ids.

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.storage import read_table
+from roomledger.sources.intermediate import read_table
 
 # At most so many labelled texts are used for learning, chosen by a hash of their ids.
 TRAINING_TEXTS = 20_000
