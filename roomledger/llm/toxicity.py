@@ -27,6 +27,8 @@ from roomledger.sources.intermediate import read_table
 TRAINING_TEXTS = 20_000
 # At most so many terms are learnt: the most significant ones.
 LEARNT_TERMS = 3_000
+# A learnt term that leads no text must occur under so many different leading terms.
+LEAST_LEADERS = 3
 STEM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.3
 
@@ -112,11 +114,31 @@ def _terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
+def _independent_terms(toxic_texts: DataFrame, ranked: list[str]) -> set[str]:
+    """Terms that lead a text, or occur under several leading terms; a text's first term in ``ranked`` leads it.
+
+    Other terms only accompany one or two insults.
+    """
+    ranks = {term: rank for rank, term in enumerate(ranked)}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_terms(text) & ranks.keys() for text in batch["text"]]
+            pairs = {(term, min(terms, key=ranks.__getitem__)) for terms in found for term in terms}
+            yield pd.DataFrame(sorted(pairs), columns=["term", "leader"], dtype="object")
+
+    pairs = toxic_texts.select("text").mapInPandas(run, "term string, leader string")
+    leaders = pairs.groupBy("term").agg(F.countDistinct("leader").alias("leaders"), F.max(F.expr("term = leader")).alias("leads"))
+    return {row["term"] for row in leaders.where(f"leads or leaders >= {LEAST_LEADERS}").collect()}
+
+
 def learn_grammar(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Grammar:
     """Learn a grammar from texts labelled 0 or 1. Repeated texts count once; null labels do not count.
 
     A term is taken if its share of toxic texts would arise by chance for fewer than
-    about fifty of all terms. Without any toxic text only the general list is used.
+    about fifty of all terms, and if it does not merely accompany one or two more significant terms, as
+    the rare words do that copies of one toxic text share.
+    Without any toxic text only the general list is used.
     """
     texts = labelled.where(f"{label_col} in (0, 1)").select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     texts = texts.dropDuplicates(["text"])
@@ -141,7 +163,11 @@ def learn_grammar(labelled: DataFrame, text_col: str = "text", label_col: str =
         .orderBy(F.desc("surprise"), "term")
         .limit(LEARNT_TERMS)
     )
-    for row in found.collect():
+    rows = found.collect()
+    independent = _independent_terms(texts.where("toxic = 1"), [row["term"] for row in rows])
+    for row in rows:
+        if row["term"] not in independent:
+            continue
         odds = math.log((row["bad"] + 1) / (row["n"] - row["bad"] + 1) * (1 - share) / share)
         weights[row["term"]] = max(weights.get(row["term"], 0.0), odds)
     counts.unpersist()
