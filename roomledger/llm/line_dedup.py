@@ -1,64 +1,63 @@
 """Removing repeated and nearly repeated lines across documents.
 
-Lines are normalised to their words (lower case, runs of letters and digits) and described by a
-64-bit SimHash of them. Two hashes that differ in up to three bits agree in at least two of five
-blocks of bits, so lines that agree in two blocks are candidates. Pairs are confirmed by
-the edit distance of their words, and of each connected group of lines the first occurrence stays.
+Lines are normalised to their words (lower case, runs of letters and digits). Two lines are
+similar if at most one word, or a tenth of the words, was changed, added or removed; lines under
+five words must be equal. Of each connected group of lines the first occurrence stays.
 
-Many lines can be alike, so not all pairs are compared: first each line with one anchor per
-set of candidates, then only lines that this has not yet connected.
+An edit touches at most two pairs of neighbouring words. So if each line is described by its
+first 2k + 1 word pairs, in an order that is the same for all lines, any two lines within k edits
+have one of these in common, and no similar lines are missed. Pairs of long words come first
+in this order, because few lines share them.
+
+Many lines can be alike, so not all of them are compared: first each line with one anchor per
+word pair, then only lines that this has not yet connected.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators.components import connected_components
 from roomledger.sources.intermediate import materialize, read_table
 
-MOST_BITS = 3
 MOST_EDITS_PERCENT = 10
-# Bit ranges of the blocks: (first bit, width).
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# In a shorter line, one other word can change all that it says.
+LEAST_WORDS = 5
 
 WORDS = r"array_remove(split(lower(line), '[^\\p{L}\\p{N}]+'), '')"
 # One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
-WORD_LETTERS = f"decode(unhex(array_join(transform({WORDS}, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
+WORD_LETTERS = "decode(unhex(array_join(transform(words, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
+# Each pair of neighbouring words as a number: smaller for longer words, then by hash.
+_WORD_PAIRS = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (v, w) ->
+    shiftleft(cast(255 - least(255, char_length(v) + char_length(w)) as bigint), 55) | shiftrightunsigned(xxhash64(v, w), 9))"""
+# A similar line may be longer and so allow more edits: k of its words, if it has at most k more than this one.
+_MOST_EDITS = f"greatest(1, size(words) * {MOST_EDITS_PERCENT} div {100 - MOST_EDITS_PERCENT})"
+MARKS = f"if(size(words) < {LEAST_WORDS}, array(), array_distinct(slice(array_sort({_WORD_PAIRS}), 1, cast(2 * {_MOST_EDITS} + 1 as int))))"
 
 
-def _line_hashes(lines: DataFrame) -> DataFrame:
-    """SimHash of each line of (doc, at, line); lines without letters or digits are left out.
+def _edits(a: str, b: str) -> str:
+    """How many edits lines of ``a`` and ``b`` words may be apart."""
+    return f"cast(greatest(100, {a} * {MOST_EDITS_PERCENT}, {b} * {MOST_EDITS_PERCENT}) div 100 as int)"
 
-    Each sum counts two bits of the words' hashes at once, in the halves of a long.
-    """
-    words = (
-        lines.select("doc", "at", F.posexplode(F.expr(WORDS)).alias("place", "word"))
-        .select("doc", "at", F.xxhash64("place", "word").alias("placed"), F.xxhash64("word").alias("h"))
-    )
-    votes = [F.expr(f"sum(shiftright(h, {bit}) & 4294967297L)").alias(f"v{bit}") for bit in range(32)]
-    halves = " | ".join(
-        f"if(2 * (v{bit} & 4294967295L) > n, {1 << bit}L, 0L) | if(2 * shiftright(v{bit}, 32) > n, shiftleft(1L, {bit + 32}), 0L)" for bit in range(32)
-    )
-    counted = words.groupBy("doc", "at").agg(F.bit_xor("placed").alias("line_key"), F.count("*").alias("n"), *votes)
-    return counted.select("doc", "at", "line_key", F.expr(halves).alias("simhash"))
+
+def _described_lines(texts: DataFrame) -> DataFrame:
+    """Each line of (doc, lines) with a key of its words, in order; lines without letters or digits are left out."""
+    lines = texts.select("doc", F.posexplode("lines").alias("at", "line")).where(r"line rlike '[\\p{L}\\p{N}]'")
+    words = lines.select("doc", "at", F.expr(WORDS).alias("words"))
+    return words.select("doc", "at", F.xxhash64("words").alias("line_key"), F.expr(WORD_LETTERS).alias("words"), F.expr(MARKS).alias("marks"))
 
 
 def _candidate_sets(lines: DataFrame) -> DataFrame:
-    """Lines that agree in two blocks of bits, as (bits, line_key, simhash, anchor); the anchor is the smallest line of the set."""
-    mask = lambda k: (((1 << BLOCKS[k][1]) - 1) << BLOCKS[k][0]) - (1 << 64 if k == len(BLOCKS) - 1 else 0)
-    keys = ", ".join(f"xxhash64({i}, {j}, simhash & {mask(i) | mask(j)}L)" for i, j in combinations(range(len(BLOCKS)), 2))
-    blocked = lines.select("line_key", "simhash", F.expr(f"explode(array({keys}))").alias("bits"))
-    anchors = blocked.groupBy("bits").agg(F.min("line_key").alias("anchor"), F.count("*").alias("n")).where("n > 1")
-    return blocked.join(anchors.drop("n"), "bits")
+    """Lines that share a mark, as (mark, line_key, size, anchor, anchor_size); the anchor is the most frequent line of the set."""
+    marked = lines.select("line_key", F.char_length("words").alias("size"), "n", F.explode("marks").alias("mark"))
+    anchors = marked.groupBy("mark").agg(F.max(F.struct("n", "line_key", "size")).alias("top"), F.count("*").alias("lines")).where("lines > 1")
+    return marked.drop("n").join(anchors.select("mark", F.col("top.line_key").alias("anchor"), F.col("top.size").alias("anchor_size")), "mark")
 
 
 def _anchor_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each line and the anchors of its sets, if their hashes differ in few bits."""
-    anchors = sets.where("line_key = anchor").select("bits", F.col("simhash").alias("anchor_hash"))
-    near = sets.where("line_key <> anchor").join(anchors, "bits").where(f"bit_count(simhash ^ anchor_hash) <= {MOST_BITS}")
+    """Pairs (a, b) of each line and the anchors of its sets, if their lengths allow them to be similar."""
+    near = sets.where(f"line_key <> anchor and abs(size - anchor_size) <= {_edits('size', 'anchor_size')}")
     return near.select(F.col("anchor").alias("a"), F.col("line_key").alias("b")).distinct()
 
 
@@ -71,15 +70,15 @@ def _open_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
         sets.join(groups.toDF("line_key", "own"), "line_key", "left")
         .join(groups.toDF("anchor", "anchor_own"), "anchor", "left")
         .where("line_key <> anchor")
-        .select("bits", "line_key", "simhash", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor").alias("anchor_group"))
+        .select("mark", "line_key", "size", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor").alias("anchor_group"))
         .withColumn("apart", F.expr("group <> anchor_group"))
         .drop("anchor_group")
     )
     grouped = materialize(grouped, "line-groups")
-    apart = grouped.where("apart").select("bits", F.col("line_key").alias("a"), F.col("simhash").alias("hash_a"), F.col("group").alias("group_a"))
+    apart = grouped.where("apart").select("mark", F.col("line_key").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
     return (
-        apart.join(grouped, "bits")
-        .where(f"group_a <> group and (not apart or a < line_key) and bit_count(hash_a ^ simhash) <= {MOST_BITS}")
+        apart.join(grouped, "mark")
+        .where(f"group_a <> group and (not apart or a < line_key) and abs(size_a - size) <= {_edits('size_a', 'size')}")
         .select(F.least("a", "line_key").alias("a"), F.greatest("a", "line_key").alias("b"))
         .distinct()
     )
@@ -87,33 +86,29 @@ def _open_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of lines in which at most one word, or a tenth of the words, was changed, added or removed."""
-    most = f"cast(greatest(100, char_length(words_a) * {MOST_EDITS_PERCENT}, char_length(words_b) * {MOST_EDITS_PERCENT}) div 100 as int)"
     return (
         pairs.join(texts.toDF("a", "words_a"), "a")
         .join(texts.toDF("b", "words_b"), "b")
-        .where(f"abs(char_length(words_a) - char_length(words_b)) <= {most}")
-        .where(f"levenshtein(words_a, words_b, {most}) >= 0")
+        .where(f"levenshtein(words_a, words_b, {_edits('char_length(words_a)', 'char_length(words_b)')}) >= 0")
         .select("a", "b")
     )
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Lines to remove, as (doc, at); ``at`` counts the lines of a document from 0."""
-    texts = docs.select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
-    hashed = materialize(_line_hashes(texts.select("doc", F.posexplode("lines").alias("at", "line"))), "line-hashes")
-    distinct = materialize(hashed.groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.min("simhash").alias("simhash")), "distinct-lines")
-    sets = materialize(_candidate_sets(distinct.select("line_key", "simhash")), "line-sets")
-
-    wanted = sets.select("line_key").distinct().join(distinct, "line_key").groupBy("first.doc").agg(F.collect_list(F.struct("line_key", "first.at")).alias("wanted"))
-    words = texts.join(wanted, "doc").select(F.expr("inline(transform(wanted, w -> struct(w.line_key as line_key, lines[w.at] as line)))"))
-    words = materialize(words.select("line_key", F.expr(WORD_LETTERS).alias("words")), "line-words")
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """Lines to remove from a table of (doc, lines), as (doc, at); ``at`` counts the lines of a document from 0."""
+    described = materialize(_described_lines(texts), "lines")
+    distinct = described.groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("words").alias("words"), F.min("marks").alias("marks"))
+    distinct = materialize(distinct, "distinct-lines")
+    sets = materialize(_candidate_sets(distinct), "line-sets")
+    words = distinct.select("line_key", "words")
 
     near_anchor = materialize(_similar_pairs(_anchor_pairs(sets), words), "anchor-pairs")
     rest = _similar_pairs(_open_pairs(sets, connected_components(near_anchor, "a", "b")), words)
     groups = connected_components(near_anchor.union(rest), "a", "b").withColumnRenamed("node", "line_key")
     grouped = distinct.join(groups, "line_key", "left").select("line_key", "first", F.coalesce("component", "line_key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    return hashed.join(grouped.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")
+    lines = described.select("doc", "at", "line_key")
+    return lines.join(grouped.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,7 +118,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first, stays. Lines without letters or digits always stay. A null text stays null and
     has no lines. Ids must be unique.
     """
-    removed = repeated_lines(docs, id_col, text_col).groupBy("doc").agg(F.collect_list("at").alias("removed"))
+    removed = repeated_lines(docs.select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines")))
+    removed = removed.groupBy("doc").agg(F.collect_list("at").alias("removed"))
     whole = docs.select(F.struct("*").alias("document")).withColumn("doc", F.col("document").getField(id_col))
     lines = whole.join(removed, "doc", "left").withColumn("lines", F.split(F.col("document").getField(text_col), "\n"))
     kept = F.expr("array_join(filter(lines, (line, at) -> removed is null or not array_contains(removed, at)), '\\n')")

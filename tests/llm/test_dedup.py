@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 
 import numpy as np
@@ -81,11 +82,37 @@ def test_lines_stay_once_and_similar_ones_go(spark, docs, no_docs):
     long_line = " ".join(f"word{i}" for i in range(300))
     rows = [(1, long_line, 0), (2, long_line.replace("word150 ", "other "), 0), (3, long_line[: len(long_line) // 2], 0)]
     similar = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, removed int")).collect()
-    assert sorted((r.document.doc_id, r.n_removed) for r in similar) in ([(1, 0), (2, 1), (3, 0)], [(1, 0), (2, 0), (3, 0)])
+    assert sorted((r.document.doc_id, r.n_removed) for r in similar) == [(1, 0), (2, 1), (3, 0)]
     assert dedup_lines(no_docs).count() == 0
     assert re.fullmatch(r"x+", got[14].kept_text)
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, v in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, w in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (v != w))
+    return row[-1]
+
+
+def test_similar_lines_equal_brute_force(spark):
+    rng, lines = random.Random(5), []
+    for n in (1, 2, 4, 5, 6, 9, *range(10, 41, 3)):
+        base = [f"{rng.choice('abcdef')}{rng.randrange(40)}" for _ in range(n)]
+        for changes in (0, 1, 1, max(1, n // 10), max(1, n // 10), n // 10 + 2):
+            line = base.copy()
+            for _ in range(changes):
+                at = rng.randrange(len(line) + 1)
+                line[at : at + rng.randrange(2)] = [f"new{rng.randrange(999)}"] * rng.randrange(2)
+            lines.append(line or ["none"])
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 5 and word_edits(a, b) <= max(10, len(a), len(b)) // 10
+    low = components(range(len(lines)), [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if near(lines[i], lines[j])])
+    got = dedup_lines(spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r.document.doc_id for r in got if r.n_removed == 0} == set(low.values())
+    assert len(set(low.values())) < len(lines) / 2
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
