@@ -51,8 +51,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    found = scan_versions(docs, new_run_dir(spark, "secret-ledger")).where("size(spans) > 0")
-    rows = docs.select(F.struct("*").alias("document")).join(found, F.col("document.doc_id") == F.col("doc_id"), "left")
+    content = F.xxhash64("text").alias("content")  # ids may repeat
+    found = scan_versions(docs.select(content, "text"), new_run_dir(spark, "secret-ledger"), id_col="content").where("size(spans) > 0").dropDuplicates(["content"])
+    rows = docs.select(F.struct("*").alias("document"), content).join(found, "content", "left")
     text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(redact("document.text", "spans"))
     return _with_text(rows, docs.columns, text)
 

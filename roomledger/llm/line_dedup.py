@@ -116,11 +116,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Of each group of repeated or similar lines, the one in the smallest id, and there the
     first, stays. Lines without letters or digits always stay. A null text stays null and
-    has no lines. Ids must be unique.
+    has no lines. Ids may repeat: rows with the same id and text count as one document and
+    keep the same lines.
     """
-    removed = repeated_lines(docs.select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines")))
-    removed = removed.groupBy("doc").agg(F.collect_list("at").alias("removed"))
-    whole = docs.select(F.struct("*").alias("document")).withColumn("doc", F.col("document").getField(id_col))
+    doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
+    removed = repeated_lines(docs.select(doc.alias("doc"), F.split(text_col, "\n").alias("lines")))
+    removed = removed.groupBy("doc").agg(F.collect_set("at").alias("removed"))
+    whole = docs.select(F.struct("*").alias("document"), doc.alias("doc"))
     lines = whole.join(removed, "doc", "left").withColumn("lines", F.split(F.col("document").getField(text_col), "\n"))
     kept = F.expr("array_join(filter(lines, (line, at) -> removed is null or not array_contains(removed, at)), '\\n')")
     return lines.select(

@@ -113,6 +113,14 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(set(low.values())) < len(lines) / 2
 
 
+def test_rows_given_twice_keep_their_lines(spark):
+    rows = [(1, "only here\nshared line"), (1, "only here\nshared line"), (2, "another text\nshared line"), (2, "another text\nshared line"), (2, "shared line\na later version")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.document.doc_id, r.kept_text, r.n_removed) for r in got) == [
+        (1, "only here\nshared line", 0), (1, "only here\nshared line", 0), (2, "a later version", 1), (2, "another text", 1), (2, "another text", 1),
+    ]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
