@@ -44,9 +44,20 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{14}", least=18),
     Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}"),
 )
-# Formats with a fixed beginning: private keys, code-hosting and chat tokens, signed web tokens.
+# A private key from its first to its last line; only the first line if the last one is missing.
+_KEY_EDGE = "[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = f"-----BEGIN {_KEY_EDGE}(?:[^-]*+(?:-{{1,4}}[^-]++){{0,200}}+-----END {_KEY_EDGE})?"
+# Two or more full lines of base64 and the rest of a line after them: a key whose first or last line is
+# missing. Other data in this form, such as certificates, cannot be told apart and is found too.
+_FULL_LINE, _BREAK = "[A-Za-z0-9+/]{60,76}", r"[\x20\t\r]*\n[\x20\t]*"
+_KEY_BODY = (
+    f"(?<![A-Za-z0-9+/]){_FULL_LINE}(?:{_BREAK}{_FULL_LINE}(?![A-Za-z0-9+/])){{1,400}}"
+    f"(?:={{1,2}}|{_BREAK}(?:[A-Za-z0-9+/]{{16,59}}={{0,2}}|[A-Za-z0-9+/]{{1,15}}={{1,2}})(?![^\\s]))?"
+)
+# Formats that can be told by their form: private keys, code-hosting and chat tokens, signed web tokens.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    Rule("private_key", _KEY_BLOCK, "PRIVATE KEY", version=2),
+    Rule("key_body", _KEY_BODY, f"[A-Za-z0-9+/]{{60}}{_BREAK}[A-Za-z0-9+/]{{60}}"),
     Rule("host_token", "gh[opsur]_[A-Za-z0-9]{36,}", "gh[opsur]_[A-Za-z0-9]{36}"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", "eyJ"),

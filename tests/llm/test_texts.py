@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -100,6 +102,22 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
     assert spark.read.parquet(f"{ledger}/scans").count() == 6
 
 
+def test_private_keys_are_masked_whole_and_without_their_first_line(spark):
+    # These keys are made up for the test.
+    rng = random.Random(1)
+    body = "\n".join("".join(rng.choices(string.ascii_letters + string.digits + "+/", k=k)) for k in [64] * 12 + [30]) + "=="
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [
+        f"a\n{head}\n{body}\n{end}\nb", f"a\n{head}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\n{body}\n{end}\nb",
+        f"a\n{body}\nb", f"a\n{body}\n{end}\nb", f"a\n{head}\n{body}\nb", f"a\n{head}\nb",
+    ]
+    versions = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan_versions(versions, new_run_dir(spark, "ledger-test"))
+    masked = dict(versions.join(found, "doc_id").select("doc_id", secret_scan.redact().alias("text")).collect())
+    mark = "[SECRET]"
+    assert [masked[i] for i in range(6)] == [f"a\n{mark}\nb", f"a\n{mark}\nb", f"a\n{mark}\nb", f"a\n{mark}\n{end}\nb", f"a\n{mark}\n{mark}\nb", f"a\n{mark}\nb"]
+
+
 def test_quality_counts_and_verdicts(docs, corpus, no_docs):
     got = {r.id: r for r in quality_rules.judge_texts(quality_rules.measure_texts(docs)).collect()}
     for doc, text, *_ in corpus:
