@@ -73,6 +73,7 @@ def _matches(rule: Rule) -> Column:
     """All matches of a rule in ``text``: lengths of the gaps before them, of the matches, and of the measured group."""
     pattern = F.lit(rule.pattern)
     found = F.struct(
+        F.lit(rule.key).alias("rule"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.least).alias("least"),
         F.arrays_zip(
@@ -85,17 +86,17 @@ def _matches(rule: Rule) -> Column:
 
 
 def find_secrets(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Findings (blob, kind, start, end) in a table of (blob, text, todo); todo lists the keys of the rules to apply.
+    """Findings (blob, rule, kind, start, end) in a table of (blob, text, todo); todo lists the keys of the rules to apply.
 
     Positions count characters from 0; the end is exclusive. Matches of one rule do not overlap.
     """
     found = texts.select("blob", F.explode(F.array_compact(F.array(*map(_matches, rules)))).alias("f"))
-    parts = found.select("blob", "f.kind", "f.least", F.posexplode("f.parts").alias("at", "part")).where("part.size is not null")
+    parts = found.select("blob", "f.rule", "f.kind", "f.least", F.posexplode("f.parts").alias("at", "part")).where("part.size is not null")
     so_far = Window.partitionBy("blob", "kind").orderBy("at")
     return (
         parts.withColumn("end", F.sum(F.expr("part.gap + part.size")).over(so_far))
         .where("part.measured >= least")
-        .select("blob", "kind", F.expr("end - part.size").alias("start"), "end")
+        .select("blob", "rule", "kind", F.expr("end - part.size").alias("start"), "end")
     )
 
 
@@ -119,7 +120,9 @@ def scan_versions(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     todo.select("blob", F.col("todo").alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
 
     order = F.create_map(*(x for n, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(n))))
-    findings = spark.read.parquet(f"{ledger}/findings").where(F.col("kind").isin([r.kind for r in rules])).distinct()
+    findings = spark.read.schema("blob binary, rule string, kind string, start bigint, end bigint").parquet(f"{ledger}/findings")
+    # Older ledgers have no rule in their findings; all rules were in version 1 then.
+    findings = findings.where(F.coalesce("rule", F.concat("kind", F.lit("@1"))).isin([r.key for r in rules])).drop("rule").distinct()
     spans = findings.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", order[F.col("kind")].alias("rule"), "kind", "end"))).alias("spans"))
     spans = spans.select("blob", F.expr("transform(spans, s -> struct(s.start, s.kind, s.end))").alias("spans"))
     none = F.array().cast("array<struct<start:bigint,kind:string,end:bigint>>")

@@ -102,6 +102,14 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
     assert spark.read.parquet(f"{ledger}/scans").count() == 6
 
 
+def test_findings_of_an_older_rule_do_not_stay(spark):
+    texts, ledger = spark.createDataFrame([(1, "ab12 cd")], "doc_id long, text string"), new_run_dir(spark, "ledger-test")
+    spans = lambda rule: [tuple(s) for s in secret_scan.scan_versions(texts, ledger, (rule,)).first().spans]
+    assert spans(secret_scan.Rule("code", "[a-z]+", "[a-z]")) == [(0, "code", 2), (5, "code", 7)]
+    spark.catalog.refreshByPath(ledger)
+    assert spans(secret_scan.Rule("code", "[0-9]+", "[0-9]", version=2)) == [(2, "code", 4)]
+
+
 def test_private_keys_are_masked_whole_and_without_their_first_line(spark):
     # These keys are made up for the test.
     rng = random.Random(1)
