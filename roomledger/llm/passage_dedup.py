@@ -1,8 +1,7 @@
 """Removing passages that an earlier document already has.
 
-Documents are parsed against all earlier ones, in the manner of relative Lempel-Ziv: a
-factor is a stretch whose every run of 13 words stands in one earlier document. Since
-factors are grown from looked-up runs, runs across the border of two factors are
+Every run of 13 words is looked up in all earlier documents. A factor is a stretch whose
+every run stands in one earlier document, though not always in one piece. Since factors are grown from looked-up runs, runs across the border of two factors are
 checked like all others.
 
 The index of runs is kept small in two steps. Of the short phrases inside a run, the one with
