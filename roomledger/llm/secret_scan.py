@@ -92,6 +92,7 @@ def find_secrets(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """
     found = texts.select("blob", F.explode(F.array_compact(F.array(*map(_matches, rules)))).alias("f"))
     parts = found.select("blob", "f.rule", "f.kind", "f.least", F.posexplode("f.parts").alias("at", "part")).where("part.size is not null")
+    parts = parts.dropDuplicates(["blob", "rule", "at"])  # content may be given twice
     so_far = Window.partitionBy("blob", "kind").orderBy("at")
     return (
         parts.withColumn("end", F.sum(F.expr("part.gap + part.size")).over(so_far))

@@ -102,6 +102,13 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
     assert spark.read.parquet(f"{ledger}/scans").count() == 6
 
 
+def test_secrets_in_rows_given_twice_keep_their_places(spark):
+    text = "x token = abcdefgh12345678 y"  # made up for the test
+    rows = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    found = secret_scan.scan_versions(rows, new_run_dir(spark, "ledger-test")).collect()
+    assert [[tuple(s) for s in r.spans] for r in found] == [[(2, "assign", 26)]] * 2
+
+
 def test_findings_of_an_older_rule_do_not_stay(spark):
     texts, ledger = spark.createDataFrame([(1, "ab12 cd")], "doc_id long, text string"), new_run_dir(spark, "ledger-test")
     spans = lambda rule: [tuple(s) for s in secret_scan.scan_versions(texts, ledger, (rule,)).first().spans]
