@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import workspace
-from roomledger.operators import amenities, current, estimates, history, host_groups, lists, markets, models, quality, typed
+from roomledger.operators import amenities, comparables, current, estimates, history, host_groups, lists, markets, models, quality, relisting, typed
 from roomledger.plans import feed_load as feed_plan
-from roomledger.plans import listing_state
+from roomledger.plans import listing_state, listing_summaries, star_schema
 from roomledger.plans import listings_load as load_plan
 from roomledger.sources import csv_exports, tables
 from roomledger.spec import ColumnSpec, load_spec
@@ -45,6 +45,11 @@ def column_spec(spark: SparkSession, tables_dir: str) -> ColumnSpec:
     return load_spec(tables.read_feed_table(spark, tables_dir, "column_rules"))
 
 
+def typed_partner_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the partner feed typed by the column spec (96 columns, repeats kept)."""
+    return typed.type_listings(tables.read_feed_table(spark, tables_dir, "partner_rows"), column_spec(spark, tables_dir))
+
+
 def typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw feed row typed by the column spec (96 columns, repeats kept)."""
     return typed.type_listings(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
@@ -220,6 +225,24 @@ def listing_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(tables.qualified(DATABASE, table)).select(*LISTING_COLUMNS)
 
 
+def listings_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load this source's facts, hosts and places tables, keeping given place keys; returns them joined."""
+    prefix = f"listing_{workspace.stable_name(tables_dir)}"
+    rows = per_scrape_rows(spark, tables_dir, [
+        "id_formatted", "scrape_id", "host_id_formatted", "host_name", *star_schema.PLACE, "price_formatted", "availability_30_formatted",
+    ])
+    star_schema.load_star_schema(rows, DATABASE, prefix)
+    return star_schema.read_star_schema(spark, DATABASE, prefix)
+
+
+def rolling_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listings per market over the trailing twelve months, from this source's stored monthly summaries."""
+    table = f"listing_summaries_{workspace.stable_name(tables_dir)}"
+    return listing_summaries.rolling_distinct_listings(
+        listing_summaries.update_listing_summaries(typed_rows(spark, tables_dir), DATABASE, table)
+    )
+
+
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every listing's most recent typed row into this source's listing state table; returns it."""
     state = listing_state.merge_listing_state(
@@ -239,6 +262,13 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def column_rule_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A conversion rule for every raw feed column, proposed from its values, beside the one it has."""
+    return quality.column_rule_proposal(
+        raw_rows(spark, tables_dir), tables.read_feed_table(spark, tables_dir, "column_rules")
+    )
+
+
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-blank raw date texts that convert to NULL, per date column, with occurrences."""
     return quality.date_parse_failures(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
@@ -287,6 +317,26 @@ def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.listing_lifetime(typed_rows(spark, tables_dir))
 
 
+def listing_survival_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of listings per market that stay online to each age in months."""
+    return history.listing_survival(current.listing_lives(typed_rows(spark, tables_dir), ["id_formatted", "scrape_id", "market"]))
+
+
+def price_at_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price that was valid on each known review date of a listing."""
+    return history.price_at_review(
+        per_scrape_rows(spark, tables_dir, ["id_formatted", "scrape_id", "price_formatted", "last_review_date"])
+    )
+
+
+def relisted_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes of the partner feed that left it and came back under a new listing id."""
+    rows = current.scrape_rows(typed_partner_rows(spark, tables_dir), [
+        "id_formatted", "scrape_id", "latitude_formatted", "longitude_formatted", "description",
+    ])
+    return relisting.relisted_listings(rows)
+
+
 def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price periods per listing, published as the price history table."""
     periods = history.price_change_history(
@@ -358,6 +408,27 @@ def license_gaps_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def license_gap_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current listing that requires a licence but shows none, to be followed up."""
+    return markets.license_gap_listings(
+        current_rows(spark, tables_dir, ["id_formatted", "market", "host_id_formatted", "requires_license_b", "license"])
+    )
+
+
+def best_offers_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market, the current listings that no other beats on price, rating and capacity together."""
+    return markets.best_offers_by_market(current_rows(spark, tables_dir, [
+        "id_formatted", "market", "price_formatted", "review_scores_rating_formatted", "accommodates_formatted",
+    ]))
+
+
+def price_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest priced listings of the same room type and capacity for every current listing."""
+    return comparables.price_comparables(current_rows(spark, tables_dir, [
+        "id_formatted", "room_type", "accommodates_formatted", "price_formatted", "latitude_formatted", "longitude_formatted",
+    ]))
+
+
 def top_rated_listings_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-rated reviewed current listings of each market."""
     return markets.top_rated_listings_per_market(current_rows(spark, tables_dir, [
@@ -603,8 +674,7 @@ def host_churn_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def operator_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host accounts of the partner feed that belong to one operator, by shared licence numbers."""
-    partner = tables.read_feed_table(spark, tables_dir, "partner_rows")
-    return host_groups.operator_groups(typed.type_listings(partner, column_spec(spark, tables_dir)))
+    return host_groups.operator_groups(typed_partner_rows(spark, tables_dir))
 
 
 def review_recency_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = "id_formatted"
@@ -19,16 +19,16 @@ SCRAPE = "scrape_id"
 SAME_SCRAPE_ORDER = ("price_formatted", "availability_30_formatted")
 
 
-def _pick(typed: DataFrame, keys: list[str], order: list[str], columns: list[str] | None) -> DataFrame:
+def _pick(typed: DataFrame, keys: list[str], order: list[str], columns: list[str] | None, also: tuple[Column, ...] = ()) -> DataFrame:
     cols = list(columns) if columns is not None else [c for c in typed.columns]
     for needed in keys + order:
         if needed not in cols:
             cols.append(needed)
     rest = [c for c in cols if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
-    won = typed.groupBy(*keys).agg(F.max(packed).alias("_row"))
+    won = typed.groupBy(*keys).agg(F.max(packed).alias("_row"), *also)
     out_cols = [c for c in (columns if columns is not None else typed.columns)]
-    return won.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in out_cols])
+    return won.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in out_cols], *won.columns[len(keys) + 1 :])
 
 
 def latest_listing_state(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -44,3 +44,8 @@ def latest_listing_state(typed: DataFrame, columns: list[str] | None = None) ->
 def scrape_rows(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per listing and scrape, chosen by the same rule as the current state."""
     return _pick(typed, [KEY, SCRAPE], list(SAME_SCRAPE_ORDER), columns)
+
+
+def listing_lives(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """The current row of every listing, and the first scrape that saw it as ``first_scrape``."""
+    return _pick(typed, [KEY], [SCRAPE, *SAME_SCRAPE_ORDER], columns, (F.min(SCRAPE).alias("first_scrape"),))

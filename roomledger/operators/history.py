@@ -191,3 +191,38 @@ def market_price_index(per_scrape: DataFrame) -> DataFrame:
         F.exp("growth").alias("change"),
         (100 * F.exp(F.coalesce(F.sum("growth").over(in_order), F.lit(0.0)))).alias("price_index"),
     )
+
+
+def listing_survival(lives: DataFrame) -> DataFrame:
+    """Per market and age in months at which listings were delisted: those at risk, those delisted and the share that survives.
+
+    ``lives`` holds one row per listing with its current ``market`` and its ``first_scrape`` and latest
+    ``scrape_id``. A listing counts as delisted if its market had a later scrape month without it; the others
+    are still online and leave the estimate at their present age without counting as lost (product-limit estimator).
+    """
+    months = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int")
+    ages = lives.select(trimmed_market(F.col("market")).alias("market"), months("scrape_id").alias("last"), (months("scrape_id") - months("first_scrape")).alias("age_months"))
+    # Counted per month and age first, so that no task holds a market's listings.
+    counts = ages.groupBy("market", "last", "age_months").agg(F.count("*").alias("n"))
+    gone = F.col("last") < F.max("last").over(Window.partitionBy("market"))
+    by_age = counts.withColumn("gone", F.when(gone, F.col("n")).otherwise(0)).groupBy("market", "age_months").agg(F.sum("n").alias("n"), F.sum("gone").alias("delisted"))
+    older = Window.partitionBy("market").orderBy(F.desc("age_months"))
+    rows = by_age.withColumn("at_risk", F.sum("n").over(older)).where("delisted > 0")
+    survival = F.product(1 - F.col("delisted") / F.col("at_risk")).over(Window.partitionBy("market").orderBy("age_months"))
+    return rows.select("market", "age_months", "at_risk", "delisted", survival.alias("survival"))
+
+
+def price_at_review(per_scrape: DataFrame) -> DataFrame:
+    """Per listing and review date, the price of the latest scrape on or before that day, and that scrape.
+
+    Scrapes without a price are passed over; without an earlier price both are NULL. Prices and reviews of a listing are put
+    in one order, where each review takes the last price before it, so nothing is joined by range.
+    """
+    reviews = per_scrape.where("last_review_date is not null").select("id_formatted", "last_review_date").distinct()
+    # Scrape ids begin with the day; a tilde sorts a review after all scrapes of its day.
+    prices = per_scrape.where("price_formatted > 0").select(
+        "id_formatted", F.col("scrape_id").alias("moment"), F.lit(None).cast("date").alias("review_date"), F.struct(F.col("price_formatted").alias("price"), F.col("scrape_id").alias("priced_in")).alias("offer")
+    )
+    asked = reviews.select("id_formatted", F.concat(F.date_format("last_review_date", "yyyyMMdd"), F.lit("~")), "last_review_date", F.lit(None).cast("struct<price:double,priced_in:string>"))
+    valid = F.last("offer", ignorenulls=True).over(Window.partitionBy("id_formatted").orderBy("moment"))
+    return prices.union(asked).withColumn("valid", valid).where("review_date is not null").select("id_formatted", "review_date", "valid.price", "valid.priced_in")

@@ -9,7 +9,7 @@ partial group limit before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import strip_control, trimmed_market
@@ -133,15 +133,22 @@ def superhost_share_by_market(current: DataFrame) -> DataFrame:
     )
 
 
+def _license_gap() -> Column:
+    return F.col("requires_license_b") & (F.col("license").isNull() | (strip_control(F.col("license")) == ""))
+
+
+def license_gap_listings(current: DataFrame) -> DataFrame:
+    """Every listing that requires a licence but shows none, with its market and host."""
+    return _market(current).where(_license_gap()).select("id_formatted", "market", "host_id_formatted")
+
+
 def license_gaps_by_market(current: DataFrame) -> DataFrame:
     """Listings requiring a licence but showing none, per market, with their ids.
 
     ``missing_ids`` holds every such id of the market in one array, as the report
     asks; its size is the number of unlicensed listings of that market.
     """
-    gap = F.col("requires_license_b") & (
-        F.col("license").isNull() | (strip_control(F.col("license")) == "")
-    )
+    gap = _license_gap()
     return (
         _market(current)
         .groupBy("market")
@@ -295,3 +302,26 @@ def neighbourhood_supply_change(per_scrape: DataFrame) -> DataFrame:
             F.first("_compared"), F.count_distinct(F.when(F.col("month") == F.col("_year_before"), F.col("id_formatted")))
         ).alias("year_before"),
     ).withColumn("change", F.col("listings") - F.col("year_before"))
+
+
+def best_offers_by_market(current: DataFrame) -> DataFrame:
+    """The priced and rated listings that no other of their market beats on price, rating and capacity together.
+
+    Listings equal in all three stay side by side. Only the lowest price of each rating and capacity can be
+    unbeaten, so listings are first reduced to these few offers, in every task. An offer is beaten if one of a better rating
+    and no less room, or of the same rating and more room, costs no more.
+    """
+    listings = _market(current).where("price_formatted > 0 and review_scores_rating_formatted > 0").select(
+        "market", "id_formatted", F.col("price_formatted").alias("price"), F.col("review_scores_rating_formatted").alias("rating"), F.col("accommodates_formatted").alias("accommodates")
+    )
+    offers = listings.groupBy("market", "rating", "accommodates").agg(F.min("price").alias("price"))
+    sizes = offers.groupBy("market").agg(F.collect_set("accommodates").alias("sizes"))
+    above = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    roomier = F.min("price").over(above("market", "rating").orderBy(F.desc("accommodates")))
+    # Each offer also stands for all smaller capacities, to compare it with offers of lower ratings.
+    standing = join_null_safe(offers, sizes, ["market"]).withColumn("for", F.explode(F.filter("sizes", lambda size: size <= F.col("accommodates"))))
+    lowest = standing.groupBy("market", "rating", F.col("for").alias("accommodates")).agg(F.min("price").alias("price"))
+    better = lowest.select("market", "rating", "accommodates", F.min("price").over(above("market", "accommodates").orderBy(F.desc("rating"))).alias("better_rated"))
+    rivals = join_null_safe(offers.withColumn("roomier", roomier), better, ["market", "rating", "accommodates"])
+    unbeaten = rivals.where("price < coalesce(least(roomier, better_rated), double('infinity'))").drop("roomier", "better_rated")
+    return join_null_safe(listings, unbeaten, ["market", "rating", "accommodates", "price"]).select("market", "id_formatted", "price", "rating", "accommodates")

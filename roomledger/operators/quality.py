@@ -144,3 +144,38 @@ def preview_rows(raw: DataFrame, n: int = 100) -> DataFrame:
         .limit(n)
         .select("id", "scrape_id", "price")
     )
+
+
+# Rules a column may be proposed for, the first that fits wins, and the share of filled values that must fit.
+PROPOSED_RULES = ("flag", "int", "decimal", "date", "brace", "bracket")
+FITTING_PERCENT = 90
+
+
+def fits_rule(rule: str, value: Column) -> Column:
+    """Whether a filled value looks like one of ``rule``."""
+    trimmed = strip_control(value)
+    if rule == "flag":
+        return F.lower(trimmed).isin("t", "f")
+    if rule in ("int", "decimal"):
+        return F.expr(convert.readable_sql(rule, "value"))
+    if rule == "date":
+        return convert.to_date(value).isNotNull()
+    first, last = {"brace": "{}", "bracket": "[]"}[rule]
+    return trimmed.startswith(first) & trimmed.endswith(last)
+
+
+def column_rule_proposal(raw: DataFrame, column_rules: DataFrame) -> DataFrame:
+    """Per raw column: its filled values, the rule that most of them fit, how many do, and the rule it has now.
+
+    All columns are counted in one pass: each task keeps one row of counts per column, and only those are shuffled.
+    """
+    values = unpivot_text(raw, raw.columns, "raw_name", "value").withColumn("filled", F.coalesce(strip_control(F.col("value")) != "", F.lit(False)))
+    counts = values.groupBy("raw_name").agg(
+        F.count_if("filled").alias("filled"), *[F.count_if(F.col("filled") & fits_rule(r, F.col("value"))).alias(r) for r in PROPOSED_RULES]
+    )
+    fitting = [F.when((F.col("filled") > 0) & (F.col(r) * 100 >= F.col("filled") * FITTING_PERCENT), F.struct(F.lit(r).alias("rule"), F.col(r).alias("fitting"))) for r in PROPOSED_RULES]
+    chosen = F.coalesce(*fitting, F.struct(F.lit("text").alias("rule"), F.col("filled").alias("fitting")))
+    current = F.broadcast(column_rules.select("raw_name", F.col("rule").alias("current_rule")))  # one row per column
+    return counts.withColumn("chosen", chosen).join(current, "raw_name", "left").select(
+        "raw_name", "filled", F.col("chosen.rule").alias("proposed_rule"), "chosen.fitting", "current_rule"
+    )

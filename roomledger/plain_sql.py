@@ -1,7 +1,7 @@
 """Plain-SQL statements of what the jobs return, for checking them in DuckDB.
 
 Each constant is one DuckDB query over the feed tables registered as views
-under their names (``listing_rows``, ``feed_files``, ``column_rules``). They
+under their names (``listing_rows``, ``partner_rows``, ``feed_files``, ``column_rules``). They
 restate the conversion rules independently of the Spark expressions and serve
 as test oracles; the jobs themselves never run them.
 """
@@ -516,6 +516,100 @@ FROM (SELECT {_market()} AS market, substr(scrape_id, 1, 4) || '-' || substr(scr
 WHERE earlier IS NOT NULL GROUP BY ALL
 """
 
+LICENSE_GAP_LISTINGS = _PRELUDE + f"""
+SELECT id_formatted, trim(market) AS market, host_id_formatted
+FROM latest WHERE requires_license_b AND (license IS NULL OR {_trim("license")} = '')
+"""
+
+BEST_OFFERS_BY_MARKET = _PRELUDE + """,
+kept AS (
+  SELECT trim(market) AS market, id_formatted, price_formatted AS price, review_scores_rating_formatted AS rating,
+    accommodates_formatted AS accommodates
+  FROM latest WHERE price_formatted > 0 AND review_scores_rating_formatted > 0)
+SELECT * FROM kept a WHERE NOT EXISTS (
+  FROM kept b WHERE a.market IS NOT DISTINCT FROM b.market
+    AND b.price <= a.price AND b.rating >= a.rating AND b.accommodates >= a.accommodates
+    AND (b.price < a.price OR b.rating > a.rating OR b.accommodates > a.accommodates))
+"""
+
+_DISTANCE_KM = (
+    "2 * 6371 * asin(least(1.0, sqrt(pow(sin(radians(b.{lat} - a.{lat}) / 2), 2) "
+    "+ cos(radians(a.{lat})) * cos(radians(b.{lat})) * pow(sin(radians(b.{lon} - a.{lon}) / 2), 2))))"
+).format(lat="latitude_formatted", lon="longitude_formatted")
+
+PRICE_COMPARABLES = _PRELUDE + f""",
+kept AS (SELECT * FROM latest WHERE abs(latitude_formatted) <= 90 AND abs(longitude_formatted) <= 180),
+pairs AS (
+  SELECT a.id_formatted, b.id_formatted AS comparable_id, {_DISTANCE_KM} AS distance_km, b.price_formatted AS comparable_price
+  FROM kept a JOIN kept b ON a.id_formatted <> b.id_formatted AND b.price_formatted > 0
+    AND a.room_type IS NOT DISTINCT FROM b.room_type AND a.accommodates_formatted = b.accommodates_formatted)
+SELECT id_formatted, CAST(row_number() OVER (PARTITION BY id_formatted ORDER BY distance_km, comparable_id) AS INTEGER) AS rank,
+  comparable_id, distance_km, comparable_price
+FROM pairs QUALIFY rank <= 5
+"""
+
+RELISTED_LISTINGS = _PRELUDE.replace("FROM listing_rows", "FROM partner_rows") + f""",
+ends AS (
+  SELECT *, list_distinct(list_filter(regexp_split_to_array(lower(description), '[^\\p{{L}}\\p{{N}}]+'), lambda w: w <> '')) AS words,
+    row_number() OVER (PARTITION BY id_formatted ORDER BY scrape_id) = 1 AS is_first,
+    row_number() OVER (PARTITION BY id_formatted ORDER BY scrape_id DESC) = 1 AS is_last
+  FROM per_scrape),
+pairs AS (
+  SELECT b.id_formatted, a.id_formatted AS previous_id, a.scrape_id AS last_seen, b.scrape_id AS back_since,
+    len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) - shared AS every
+  FROM ends a JOIN ends b ON a.is_last AND b.is_first AND a.scrape_id < b.scrape_id AND {_DISTANCE_KM} <= 0.3)
+SELECT id_formatted, previous_id, shared / every AS similarity, last_seen, back_since
+FROM pairs WHERE shared > 0 AND 10 * shared >= 6 * every
+QUALIFY row_number() OVER (PARTITION BY id_formatted ORDER BY similarity DESC, last_seen DESC, previous_id) = 1
+"""
+
+LISTING_SURVIVAL_BY_MARKET = _PRELUDE + """,
+lives AS (
+  SELECT trim(l.market) AS market, max(t.scrape_id) AS last_scrape, min(t.scrape_id) AS first_scrape
+  FROM latest l JOIN typed t USING (id_formatted) GROUP BY l.id_formatted, l.market),
+ages AS (
+  SELECT market, left(last_scrape, 6) < max(left(last_scrape, 6)) OVER (PARTITION BY market) AS gone,
+    CAST(datediff('month', strptime(left(first_scrape, 6), '%Y%m'), strptime(left(last_scrape, 6), '%Y%m')) AS INTEGER) AS age_months
+  FROM lives),
+counts AS (
+  SELECT market, age_months, count(*) FILTER (gone) AS delisted,
+    CAST(sum(count(*)) OVER (PARTITION BY market ORDER BY age_months DESC) AS BIGINT) AS at_risk
+  FROM ages GROUP BY market, age_months)
+SELECT market, age_months, at_risk, delisted, (
+    SELECT product(1 - b.delisted / b.at_risk) FROM counts b
+    WHERE a.market IS NOT DISTINCT FROM b.market AND b.age_months <= a.age_months) AS survival
+FROM counts a WHERE delisted > 0
+"""
+
+PRICE_AT_REVIEW = _PRELUDE + """,
+reviews AS (SELECT DISTINCT id_formatted, last_review_date AS review_date FROM per_scrape WHERE last_review_date IS NOT NULL)
+SELECT r.id_formatted, review_date, arg_max(price_formatted, scrape_id) AS price, max(scrape_id) AS priced_in
+FROM reviews r LEFT JOIN per_scrape p
+  ON r.id_formatted = p.id_formatted AND price_formatted > 0 AND left(scrape_id, 8) <= strftime(review_date, '%Y%m%d')
+GROUP BY r.id_formatted, review_date
+"""
+
+COLUMN_RULE_PROPOSAL = f"""
+WITH cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM listing_rows) ON COLUMNS(*) INTO NAME raw_name VALUE v),
+filled AS (SELECT raw_name, v, {_trim("v")} AS t, {_digits("v")} AS d FROM cells WHERE {_trim("v")} <> ''),
+counts AS (
+  SELECT raw_name, count(*) AS filled, count(*) FILTER (lower(t) IN ('t', 'f')) AS flag,
+    count(*) FILTER (regexp_matches(d, '^[+-]?[0-9]+$') AND TRY_CAST(d AS INTEGER) IS NOT NULL) AS int,
+    count(*) FILTER (regexp_matches(d, {_DOUBLE_RE})) AS decimal, count({_date("v")}) AS date,
+    count(*) FILTER (t LIKE '{{%}}') AS brace, count(*) FILTER (t LIKE '[%]') AS bracket
+  FROM filled GROUP BY raw_name),
+named AS (SELECT column_name AS raw_name FROM (DESCRIBE listing_rows)),
+proposed AS (
+  SELECT raw_name, coalesce(filled, 0) AS filled, CASE
+    WHEN 10 * flag >= 9 * filled THEN {{'rule': 'flag', 'n': flag}} WHEN 10 * int >= 9 * filled THEN {{'rule': 'int', 'n': int}}
+    WHEN 10 * decimal >= 9 * filled THEN {{'rule': 'decimal', 'n': decimal}} WHEN 10 * date >= 9 * filled THEN {{'rule': 'date', 'n': date}}
+    WHEN 10 * brace >= 9 * filled THEN {{'rule': 'brace', 'n': brace}} WHEN 10 * bracket >= 9 * filled THEN {{'rule': 'bracket', 'n': bracket}}
+    ELSE {{'rule': 'text', 'n': coalesce(filled, 0)}} END AS p
+  FROM named LEFT JOIN counts USING (raw_name))
+SELECT raw_name, filled, p.rule AS proposed_rule, p.n AS fitting, rule AS current_rule
+FROM proposed LEFT JOIN column_rules USING (raw_name)
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "calendar_occupancy_estimate": CALENDAR_OCCUPANCY_ESTIMATE,
@@ -571,4 +665,11 @@ BY_QUERY = {
     "host_churn_by_market": HOST_CHURN_BY_MARKET,
     "review_recency_by_market": REVIEW_RECENCY_BY_MARKET,
     "neighbourhood_supply_change": NEIGHBOURHOOD_SUPPLY_CHANGE,
+    "license_gap_listings": LICENSE_GAP_LISTINGS,
+    "best_offers_by_market": BEST_OFFERS_BY_MARKET,
+    "price_comparables": PRICE_COMPARABLES,
+    "relisted_listings": RELISTED_LISTINGS,
+    "listing_survival_by_market": LISTING_SURVIVAL_BY_MARKET,
+    "price_at_review": PRICE_AT_REVIEW,
+    "column_rule_proposal": COLUMN_RULE_PROPOSAL,
 }

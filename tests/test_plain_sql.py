@@ -8,7 +8,7 @@ import pytest
 from roomledger import jobs, plain_sql
 from tests.conftest import normalize_rows
 
-TABLES = ("listing_rows", "feed_files", "column_rules")
+TABLES = ("listing_rows", "partner_rows", "feed_files", "column_rules")
 
 # Jobs whose rows must also come back in the statement's order.
 ORDERED = {"preview_rows"}
