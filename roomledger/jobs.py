@@ -633,8 +633,8 @@ def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gradient-boosted nightly price model; a prediction for every current listing."""
-    return models.price_model(current_rows(spark, tables_dir, [
+    """Gradient-boosted nightly price model; a prediction for every current listing of the partner feed."""
+    return models.price_model(current.latest_listing_state(typed_partner_rows(spark, tables_dir), [
         "id_formatted", "market", "room_type", "property_type", "price_formatted", "latitude_formatted",
         "longitude_formatted", "amenities_formatted", *models.PRICE_NUMERIC_FEATURES,
     ]))

@@ -15,10 +15,10 @@ LEVELS = 13
 def price_comparables(current: DataFrame, count: int = 5) -> DataFrame:
     """One row per listing and rank: the ``count`` nearest other listings of the same room type and capacity that have a price.
 
-    Listings need valid coordinates; equal distances are ordered by id. Each listing looks around at the finest
-    level at which its own cube holds more than ``count`` comparables: none of the nearest can then lie
-    beyond that cube's farthest corner. So crowded cities and lone houses alike meet a few dozen others, and no
-    market is compared with itself. Of listings at one exact place only the first ids can be among the nearest.
+    Listings need valid coordinates; equal distances are ordered by id. Each listing first looks into its own cube, at the
+    finest level at which that holds more than ``count`` comparables. None of the nearest can lie farther than the ones
+    found there, so only cubes within that reach are searched next. So crowded cities and lone houses alike meet a few
+    dozen others, and no market is compared with itself. Of listings at one exact place only the first ids can be among the nearest.
     """
     lat, lon = F.col("latitude_formatted"), F.col("longitude_formatted")
     kind = F.concat(F.coalesce(F.concat(F.lit("+"), "room_type"), F.lit("")), F.lit("|"), "accommodates_formatted")
@@ -31,7 +31,7 @@ def price_comparables(current: DataFrame, count: int = 5) -> DataFrame:
 
     same_place = F.row_number().over(Window.partitionBy("kind", "lat", "lon").orderBy("id_formatted"))
     priced = located.where("price > 0").withColumn("place", same_place).where(F.col("place") <= count + 1).drop("place")
-    offered = priced.select("*", levels).withColumn("cube", cube(edge)).drop(*AXES)
+    offered = priced.select("*", levels).withColumn("cube", cube(edge))
     crowded = offered.groupBy("kind", "level", "cube").agg(F.count("*").alias("n")).where(F.col("n") > count).drop("n")
     finest = (
         located.select("id_formatted", "kind", *AXES, levels)
@@ -40,12 +40,11 @@ def price_comparables(current: DataFrame, count: int = 5) -> DataFrame:
         .groupBy("id_formatted")
         .agg(F.max("level").alias("level"))
     )
-    seekers = located.drop("price").join(finest, "id_formatted", "left").fillna(0, ["level"])
-    corner = F.lit(0.0)
-    for a in AXES:
-        inside = F.pmod(F.col(a) + 1, edge)
-        corner += F.pow(F.greatest(inside, edge - inside), 2)
-    seekers = with_cubes_around(seekers, edge, F.sqrt(corner), 2).select(
+    seekers = located.drop("price").join(finest, "id_formatted", "left").fillna(0, ["level"]).withColumn("cube", cube(edge))
+    apart = F.sqrt(sum(F.pow(F.col(f"seeker.{a}") - F.col(f"other.{a}"), 2) for a in AXES))
+    own = seekers.alias("seeker").join(offered.alias("other"), ["kind", "level", "cube"]).where("seeker.id_formatted <> other.id_formatted")
+    reach = own.groupBy("seeker.id_formatted").agg(F.element_at(F.slice(F.sort_array(F.collect_list(apart)), 1, count), -1).alias("reach"))
+    seekers = with_cubes_around(materialize(seekers.drop("cube").join(reach, "id_formatted"), "seekers"), edge, F.col("reach")).select(
         F.col("id_formatted").alias("seeker"), "kind", "level", F.col("around").alias("cube"), F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon")
     )
     pairs = seekers.join(offered, ["kind", "level", "cube"]).where("seeker <> id_formatted")

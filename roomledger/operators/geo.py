@@ -30,26 +30,22 @@ def cube(edge: Column) -> Column:
     return F.struct(*[F.floor((F.col(a) + 1) / edge).alias(a) for a in AXES])
 
 
-def with_cubes_around(points: DataFrame, edge: Column, reach: Column, steps: int) -> DataFrame:
+def with_cubes_around(points: DataFrame, edge: Column, reach: Column) -> DataFrame:
     """One row per point and cube (column ``around``) that the sphere passes within ``reach`` of the point.
 
-    ``reach`` is a straight distance in earth radii, at most ``steps`` times the edge.
+    ``reach`` is a straight distance in earth radii. It should be at most a few times the edge, as the number of cubes grows with it.
     """
-    side = f"sequence(-{steps}, {steps})"
-    offsets = F.expr(f"explode(flatten(flatten(transform({side}, x -> transform({side}, y -> transform({side}, z -> struct(x, y, z)))))))")
-    near, inner, outer = F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    around = points.withColumns({"_edge": edge, "_reach": reach + 1e-12})  # a little more, for rounding
     for a in AXES:
-        low = (F.floor((F.col(a) + 1) / F.col("_edge")) + F.col(f"_offset.{a}")) * F.col("_edge") - 1
-        high = low + F.col("_edge")
-        near += F.pow(F.greatest(low - F.col(a), F.col(a) - high, F.lit(0.0)), 2)
-        inner += F.pow(F.greatest(low, -high, F.lit(0.0)), 2)
-        outer += F.pow(F.greatest(F.abs(low), F.abs(high)), 2)
-    around = F.struct(*[(F.floor((F.col(a) + 1) / F.col("_edge")) + F.col(f"_offset.{a}")).alias(a) for a in AXES])
-    slack = 1e-12  # for rounding
+        place = F.col(a) + 1
+        cells = F.sequence(F.floor((place - F.col("_reach")) / F.col("_edge")), F.floor((place + F.col("_reach")) / F.col("_edge")))
+        around = around.withColumn(f"_{a}", F.explode(cells))
+    low = {a: F.col(f"_{a}") * F.col("_edge") - 1 for a in AXES}
+    near = sum(F.pow(F.greatest(low[a] - F.col(a), F.col(a) - low[a] - F.col("_edge"), F.lit(0.0)), 2) for a in AXES)
+    inner = sum(F.pow(F.greatest(low[a], -low[a] - F.col("_edge"), F.lit(0.0)), 2) for a in AXES)
+    outer = sum(F.pow(F.greatest(F.abs(low[a]), F.abs(low[a] + F.col("_edge"))), 2) for a in AXES)
     return (
-        points.withColumns({"_edge": edge, "_reach": reach})
-        .withColumn("_offset", offsets)
-        .where((near <= F.pow(F.col("_reach") + slack, 2)) & (inner <= 1 + slack) & (outer >= 1 - slack))
-        .withColumn("around", around)
-        .drop("_edge", "_reach", "_offset")
+        around.where((near <= F.col("_reach") * F.col("_reach")) & (inner <= 1 + 1e-12) & (outer >= 1 - 1e-12))
+        .withColumn("around", F.struct(*[F.col(f"_{a}").alias(a) for a in AXES]))
+        .drop("_edge", "_reach", *[f"_{a}" for a in AXES])
     )

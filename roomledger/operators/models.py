@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.convert import list_tokens, trimmed_market
+from roomledger.sources.intermediate import materialize
 
 EARTH_RADIUS_KM = 6371.0
 # Edge of a grid cell in degrees, about 500 metres north to south.
@@ -88,6 +89,7 @@ def holdout_flag(seed: int = 11):
 
 
 def price_features(current: DataFrame) -> DataFrame:
+    """Features of the price model beside the texts as written. Listings without a price are held out too."""
     lat, lon = F.col("latitude_formatted"), F.col("longitude_formatted")
     located = lat.isNotNull() & lon.isNotNull()
     xyz = _unit_vector(lat, lon)
@@ -100,8 +102,10 @@ def price_features(current: DataFrame) -> DataFrame:
         F.coalesce(F.array_size(list_tokens(F.col("amenities_formatted"))), F.lit(0)).cast("double").alias("amenity_count"),
         *[F.when(located, c).otherwise(F.lit(0.0)).alias(f"geo{i}") for i, c in enumerate(xyz)],
         F.when(located, F.lit(1.0)).otherwise(F.lit(0.0)).alias("located"),
+        F.col("market").alias("written_market"),
+        F.col("room_type").alias("written_room_type"),
         F.col("price_formatted").alias("price"),
-        holdout_flag().alias("holdout"),
+        (holdout_flag() | (F.col("price_formatted") <= 0)).alias("holdout"),
     ).withColumn("market", F.coalesce(F.nullif(F.col("market"), F.lit("")), F.lit("(none)")))
 
 
@@ -110,11 +114,12 @@ def price_model(
 ) -> DataFrame:
     """Fit log nightly price on listing features and predict it for every current listing.
 
-    Listings with a positive price outside the hold-out fifth train the model;
+    Listings with a price outside the hold-out fifth train the model;
     every listing gets a prediction, and ``holdout`` marks the rows not seen in
-    training, on which accuracy is judged.
+    training, on which accuracy is judged. Without any training rows the prediction is 0.
     """
-    rows = price_features(current)
+    rows = materialize(price_features(current), "price-features")  # read by each indexer, the trees and the scoring
+    shown = ["id_formatted", F.col("written_market").alias("market"), F.col("written_room_type").alias("room_type"), "price"]
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in PRICE_CATEGORICAL_FEATURES
     ]
@@ -132,11 +137,15 @@ def price_model(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction",
         maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, subsamplingRate=0.8, seed=3,
     )
-    training = rows.where((F.col("price") > 0) & ~F.col("holdout")).withColumn("_label", F.log1p("price"))
+    # The trees draw rows by their place, which must not depend on what the held-out rows hold.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    training = rows.where(~F.col("holdout")).repartition(parts, "id_formatted").sortWithinPartitions("id_formatted").withColumn("_label", F.log1p("price"))
+    if training.isEmpty():
+        return rows.select(*shown, F.lit(0.0).alias("predicted_price"), "holdout")
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(training)
     scored = model.transform(rows)
     return scored.select(
-        "id_formatted", "market", "room_type", "price",
+        *shown,
         F.expm1(F.col("_prediction")).alias("predicted_price"), "holdout",
     )
 

@@ -50,7 +50,7 @@ def relisted_listings(per_scrape: DataFrame) -> DataFrame:
         return with_rare_words(rows, "id_formatted").withColumns(on_sphere(F.col("lat"), F.col("lon")))
 
     edge = F.lit(NEAR_KM / EARTH_RADIUS_KM)
-    came = with_cubes_around(side("first"), edge, edge, 1).select("id_formatted", "scrape_id", "lat", "lon", "words", F.col("around").alias("cube"), "word")
+    came = with_cubes_around(side("first"), edge, edge).select("id_formatted", "scrape_id", "lat", "lon", "words", F.col("around").alias("cube"), "word")
     left = side("last").select(
         F.col("id_formatted").alias("previous_id"), F.col("scrape_id").alias("last_seen"), F.col("lat").alias("old_lat"), F.col("lon").alias("old_lon"),
         F.col("words").alias("old_words"), cube(edge).alias("cube"), "word",

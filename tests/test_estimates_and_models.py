@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomledger import jobs, plain_sql
 from roomledger.operators import models
+from tests.conftest import data_dir
 
 
 def _current(mid_dir, columns):
@@ -144,6 +145,33 @@ def test_price_model_learns_a_planted_signal(spark):
     assert err["model"] < 0.5 * err["baseline"]
 
 
+def test_price_model_on_the_partner_feed(spark):
+    tables_dir = data_dir("sf0.1")
+    rows = jobs.price_model(spark, tables_dir).collect()
+    held = [r for r in rows if r.holdout and r.price > 0]
+    trained = [r.price for r in rows if not r.holdout]
+    assert all(r.holdout for r in rows if r.price == 0) and all(r.predicted_price is not None for r in rows)
+    assert 0.15 <= len(held) / (len(held) + len(trained)) <= 0.25
+    mean = sum(trained) / len(trained)
+    error = sum(abs(r.predicted_price - r.price) for r in held) / len(held)
+    assert error <= 0.7 * sum(abs(mean - r.price) for r in held) / len(held)
+
+
+def test_price_model_keeps_texts_and_ignores_held_out_prices(spark):
+    # Made-up listings; two runs differ only in the prices of held-out ones.
+    schema = "id_formatted int, market string, room_type string, property_type string, price_formatted double, " \
+        "latitude_formatted double, longitude_formatted double, amenities_formatted string, " \
+        + ", ".join(f"{c} {'double' if c == 'bathrooms_formatted' else 'int'}" for c in models.PRICE_NUMERIC_FEATURES)
+    rows = [(i, " Town", None, "Flat", 20.0 * (i % 6), None, None, None, i % 6, 1, 1, 1.0, 1, 1, 3, 90, 200) for i in range(60)]
+    first = {r.id_formatted: r for r in models.price_model(spark.createDataFrame(rows, schema), max_iter=2).collect()}
+    changed = [(*r[:4], 999.0, *r[5:]) if first[r[0]].holdout and r[4] else r for r in rows]
+    second = models.price_model(spark.createDataFrame(changed, schema), max_iter=2).collect()
+    assert all(r.predicted_price == first[r.id_formatted].predicted_price for r in second)
+    assert {(r.market, r.room_type) for r in second} == {(" Town", None)}
+    unpriced = models.price_model(spark.createDataFrame(rows[:1], schema)).first()
+    assert unpriced.holdout and unpriced.predicted_price == 0
+
+
 def test_location_clusters_part_planted_groups_and_cover_located_listings(spark, mid_dir):
     # Made-up listings: two dense groups 3 km apart in one market, one in another, one without coordinates.
     places = {"a": ("X", 50.0, 8.0), "b": ("X", 50.03, 8.0), "c": ("Y", 50.0, 8.0)}
