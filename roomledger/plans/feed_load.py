@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roomledger.functions import convert
 from roomledger.operators.lists import amenity_mapping
 from roomledger.sources import csv_exports
-from roomledger.sources.tables import qualified, stage_table, swap_in
+from roomledger.sources.tables import publishing, qualified
 from roomledger.spec import ColumnSpec
 from roomledger.workspace import ensure_database, new_run_dir
 
@@ -50,17 +50,16 @@ def scan_landed(
     next to the landed files and every later step (headers, checks, typing)
     reads that. The reader's width starts a little above the number of wanted
     names; a file whose header is wider is detected and the scan repeated with
-    the exact width, so no header name is ever cut off.
+    the width of the widest header, so no header name is ever cut off. Records with more
+    fields than that, such as broken ones, only lose the surplus.
     """
     width = width or len(names) + 16
     parsed = csv_exports.read_csv_records(spark, csv_exports.landed_parts(landing_dir), width)
     records = materialize_records(parsed, f"{landing_dir}/_records_w{width}")
     headers = csv_exports.file_headers(records, width, names)
-    widest = headers.agg(F.max(F.when(F.col("_header_truncated"), F.size("header")))).first()[0]
-    if widest is not None:
-        needed = records.join(headers.where("_header_truncated").select("_file"), on="_file", how="left_semi")
-        exact = needed.agg(F.max("n_fields")).first()[0]
-        return scan_landed(spark, landing_dir, names, int(exact))
+    widest = headers.agg(F.max("_header_fields")).first()[0] or 0
+    if widest > width:
+        return scan_landed(spark, landing_dir, names, widest)
     with_header = csv_exports.records_with_header(records, headers)
     file_ids = records.select("_file", F.col("file_id").cast("long").alias("file_id")).distinct()
     headers = headers.join(file_ids, on="_file", how="inner")
@@ -166,24 +165,11 @@ def load_exports(
     spark = feed_files.sparkSession
     ensure_database(spark, database)
     validation = validate_exports(feed_files, scanned, spec)
-    staged_audit = stage_table(validation, database, audit_table)
-    audit = spark.table(qualified(database, staged_audit))
-
-    quarantine = audit.where(~F.col("accepted")).select("file_id", "file_name", rejection_reason().alias("reason"))
-    staged_quarantine = stage_table(quarantine, database, quarantine_table)
-
-    rows = typed_export_rows(scanned, audit, spec)
-    staged_listings = stage_table(rows, database, listings_table)
-    listings = spark.table(qualified(database, staged_listings))
-    staged_mapping = stage_table(amenity_mapping(listings), database, mapping_table)
-
-    for staged, final in (
-        (staged_audit, audit_table),
-        (staged_quarantine, quarantine_table),
-        (staged_listings, listings_table),
-        (staged_mapping, mapping_table),
-    ):
-        swap_in(spark, database, staged, final)
+    with publishing(spark, database) as stage:
+        audit = stage(validation, audit_table)
+        quarantine = audit.where(~F.col("accepted")).select("file_id", "file_name", rejection_reason().alias("reason"))
+        stage(quarantine, quarantine_table)
+        stage(amenity_mapping(stage(typed_export_rows(scanned, audit, spec), listings_table)), mapping_table)
     return FeedLoad(
         spark.table(qualified(database, listings_table)),
         spark.table(qualified(database, mapping_table)),

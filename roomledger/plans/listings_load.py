@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roomledger.operators.lists import amenity_mapping
 from roomledger.operators.typed import check_feed_columns, type_listings
-from roomledger.sources.tables import qualified, stage_table, swap_in
+from roomledger.sources.tables import publishing, qualified
 from roomledger.spec import ColumnSpec
 from roomledger.workspace import ensure_database
 
@@ -79,16 +79,8 @@ def load_listings(
     ensure_database(spark, database)
     typed = type_listings(raw, spec, on_error)
 
-    staged_listings = stage_table(typed, database, listings_table)
-    staged = spark.table(qualified(database, staged_listings))
-    try:
-        staged_mapping = stage_table(amenity_mapping(staged), database, mapping_table)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, staged_listings)}")
-        raise
-
-    swap_in(spark, database, staged_listings, listings_table)
-    swap_in(spark, database, staged_mapping, mapping_table)
+    with publishing(spark, database) as stage:
+        stage(amenity_mapping(stage(typed, listings_table)), mapping_table)
 
     listings = spark.table(qualified(database, listings_table))
     mapping = spark.table(qualified(database, mapping_table))

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# The reader fails on records with more fields; broken ones may have many thousands.
+MOST_FIELDS = 1 << 20
 BOM = "\ufeff"
 # A quoted field with doubled quotes inside; possessive quantifiers keep the matcher linear.
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
@@ -73,6 +75,7 @@ def _read_part(spark: SparkSession, path: str, line_sep: str, width: int) -> Dat
         .option("lineSep", line_sep)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("maxColumns", MOST_FIELDS)
         .csv(path)
     )
 
@@ -120,7 +123,7 @@ def file_headers(records: DataFrame, width: int, names: list[str]) -> DataFrame:
         "_file",
         cleaned.alias("header"),
         F.col("h._seq").alias("_header_seq"),
-        (F.col("h.n_fields") > width).alias("_header_truncated"),
+        F.col("h.n_fields").alias("_header_fields"),
     )
     positions = F.array(*[F.array_position(F.col("header"), F.lit(n)).cast("int") for n in names])
     return located.withColumn("_pos", positions)
@@ -136,7 +139,7 @@ def records_with_header(records: DataFrame, headers: DataFrame) -> DataFrame:
     fields = F.transform(
         F.col("_pos"), lambda p: F.when(p > 0, F.try_element_at(F.col("values"), p))
     )
-    return joined.withColumn("fields", fields).drop("_header_seq", "_header_truncated", "_pos")
+    return joined.withColumn("fields", fields).drop("_header_seq", "_header_fields", "_pos")
 
 
 def field(names: list[str], name: str):

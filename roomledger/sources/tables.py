@@ -9,6 +9,8 @@ Where the files lie in an object store, a rename copies them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +73,34 @@ def swap_in(spark: SparkSession, database: str, staging: str, table: str) -> Non
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
+@contextmanager
+def publishing(spark: SparkSession, database: str) -> Iterator[Callable[..., DataFrame]]:
+    """Publish several tables together: ``stage(rows, table)`` writes each and returns it as staged.
+
+    At the end of the block they take their names one after another. If anything fails before or
+    then, no staging table stays behind, and tables not yet replaced remain as they were.
+    """
+    staged: dict[str, str] = {}
+
+    def stage(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        staged[table] = stage_table(df, database, table, partition_by)
+        return spark.table(qualified(database, staged[table]))
+
+    try:
+        yield stage
+        for table in list(staged):
+            swap_in(spark, database, staged[table], table)
+            del staged[table]
+    finally:
+        for staging in staged.values():
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(database, staging)}")
+
+
 def publish_table(df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Full refresh of ``database.table`` with ``df``; returns the published table."""
     spark = df.sparkSession
-    staging = stage_table(df, database, table, partition_by)
-    swap_in(spark, database, staging, table)
+    with publishing(spark, database) as stage:
+        stage(df, table, partition_by)
     return spark.table(qualified(database, table))
 
 
@@ -138,6 +163,8 @@ def restore_bucketed_table(spark: SparkSession, database: str, table: str, locat
             f"PARTITIONED BY (_bucket) LOCATION '{location}'"
         )
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        buckets = spark.read.text(f"{location}-buckets").first()[0]
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
 
 
 def upsert_bucketed_table(
@@ -160,6 +187,8 @@ def upsert_bucketed_table(
         # A new table: the updates are its whole content, nothing to merge with.
         upd = updates.withColumn("_bucket", bucket_of(key, buckets)).repartition("_bucket")
         writer = upd.write.format("parquet").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
+        if location:  # an application that restores the table must know how its keys were dealt
+            spark.createDataFrame([(str(buckets),)], "buckets string").coalesce(1).write.mode("overwrite").text(f"{location}-buckets")
         (writer.option("path", location) if location else writer).saveAsTable(name)
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
         return

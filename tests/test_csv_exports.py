@@ -60,6 +60,16 @@ def test_header_wider_than_first_guess_is_read_whole(spark):
     assert [r["id"] for r in csv_exports.select_by_name(scanned.records, ["id"], ["id"]).collect()] == ["40"]
 
 
+def test_one_broken_record_does_not_widen_the_scan(spark):
+    # A made-up export: a wide header, and a record with far more commas than it has columns.
+    header = ",".join(["id", *[f"c{i}" for i in range(40)]])
+    feed = _feed(spark, [f"{header}\n1,a\n2{',' * 30000}\n3,b\n"])
+    landing = csv_exports.land_feed_files(feed, os.path.join(tempfile.mkdtemp(), "landing"))
+    scanned = feed_load.scan_landed(spark, landing, ["id"])
+    got = scanned.records.select(scanned.field("id"), "n_fields", F.size("values").alias("width")).collect()
+    assert sorted(tuple(r) for r in got) == [("1", 2, 41), ("2", 30001, 41), ("3", 2, 41)]
+
+
 def _python_parse(content):
     rows = [r for r in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")) if r != []]
     return (rows[0], rows[1:]) if rows else ([], [])

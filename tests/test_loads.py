@@ -140,3 +140,26 @@ def test_a_plain_folder_of_exports_gives_the_rows_of_the_received_ones(spark, sm
     one = min(loaded_ids)
     single = jobs.csv_folder_load(spark, small_dir, str(tmp_path / f"{one}.csv"), "foldertest", "one", "one_mapping")
     assert single.count() == received.where(f"file_id = {one}").count()
+
+
+def test_nothing_staged_survives_a_failed_load(spark):
+    rows = spark.range(3)
+    with pytest.raises(PySparkException), tables.publishing(spark, "stagedtest") as stage:
+        stage(stage(rows, "first").select(F.raise_error(F.lit("broken")).cast("int").alias("x")), "second")
+    with pytest.raises(KeyError), tables.publishing(spark, "stagedtest") as stage:
+        stage(rows, "first")
+        raise KeyError("a later step fails")
+    assert spark.sql("SHOW TABLES IN stagedtest").count() == 0
+    with tables.publishing(spark, "stagedtest") as stage:
+        stage(stage(rows, "first").where("id > 0"), "second")
+    assert (spark.table("stagedtest.first").count(), spark.table("stagedtest.second").count()) == (3, 2)
+    assert spark.sql("SHOW TABLES IN stagedtest").count() == 2
+
+
+def test_a_restored_table_keeps_its_buckets(spark, tmp_path):
+    rows, place = spark.range(100).selectExpr("id", "id AS v"), f"{tmp_path}/state"
+    tables.upsert_bucketed_table(rows, "buckettest", "state", "id", 16, f"{tmp_path}/a", place)
+    spark.sql("DROP TABLE buckettest.state")  # as in an application whose catalog has forgotten the table
+    tables.restore_bucketed_table(spark, "buckettest", "state", place, "id BIGINT, v BIGINT")
+    tables.upsert_bucketed_table(rows.selectExpr("id", "-v AS v"), "buckettest", "state", "id", 64, f"{tmp_path}/b", place)
+    assert spark.table("buckettest.state").count() == 100
