@@ -605,6 +605,19 @@ def market_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delisting_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed rows into alerts for listings absent from their market's next scrape; resumable."""
+    run = workspace.stable_dir(spark, "delisting-alerts-stream", tables_dir)
+    table = f"delisting_alerts_{workspace.stable_name(tables_dir)}"
+    rows = listing_streams.read_rows_stream(
+        spark, _stream_source(tables_dir, "listing_rows"), raw_rows(spark, tables_dir).schema
+    )
+    listing_streams.delisting_alerts_stream(
+        rows, column_spec(spark, tables_dir), DATABASE, table, f"{run}/checkpoint", f"{run}/scratch"
+    )
+    return spark.table(tables.qualified(DATABASE, table))
+
+
 def feed_arrival_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the received exports into this source's arrival tables, once per file name; resumable."""
     key = workspace.stable_name(tables_dir)

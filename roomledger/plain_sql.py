@@ -610,6 +610,16 @@ SELECT raw_name, filled, p.rule AS proposed_rule, p.n AS fitting, rule AS curren
 FROM proposed LEFT JOIN column_rules USING (raw_name)
 """
 
+DELISTING_ALERTS = _PRELUDE + """,
+scrapes AS (
+  SELECT *, lead(last_seen) OVER (PARTITION BY market ORDER BY last_seen) AS missed
+  FROM (SELECT DISTINCT trim(market) AS market, scrape_id AS last_seen FROM typed WHERE trim(market) <> ''))
+SELECT DISTINCT s.market, id_formatted, last_seen, missed, (
+    SELECT min(scrape_id) FROM typed later WHERE later.id_formatted = t.id_formatted AND later.scrape_id > missed) AS returned
+FROM (SELECT *, trim(market) AS place FROM typed) t JOIN scrapes s ON t.place = s.market AND scrape_id = last_seen
+WHERE missed IS NOT NULL AND NOT EXISTS (FROM typed again WHERE again.id_formatted = t.id_formatted AND again.scrape_id = missed)
+"""
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "calendar_occupancy_estimate": CALENDAR_OCCUPANCY_ESTIMATE,
@@ -665,6 +675,7 @@ BY_QUERY = {
     "host_churn_by_market": HOST_CHURN_BY_MARKET,
     "review_recency_by_market": REVIEW_RECENCY_BY_MARKET,
     "neighbourhood_supply_change": NEIGHBOURHOOD_SUPPLY_CHANGE,
+    "delisting_alerts_stream": DELISTING_ALERTS,
     "license_gap_listings": LICENSE_GAP_LISTINGS,
     "best_offers_by_market": BEST_OFFERS_BY_MARKET,
     "price_comparables": PRICE_COMPARABLES,

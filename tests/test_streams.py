@@ -57,6 +57,24 @@ def test_market_counts_resume_without_double_counting(spark, mid_dir):
     assert normalize_rows(got) == normalize_rows(expected)
 
 
+def test_late_rows_withdraw_and_change_alerts(spark, small_dir):
+    # Made-up sightings: listing 1 stays, 2 leaves and comes back, 3 is seen in another market meanwhile.
+    raw, spec = jobs.raw_rows(spark, small_dir), jobs.column_spec(spark, small_dir)
+    src, run = os.path.join(tempfile.mkdtemp(), "rows"), new_run_dir(spark, "test-alerts")
+
+    def arrive(name, *sightings):
+        rows = spark.createDataFrame(sightings, "id string, scrape_id string, market string")
+        rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in raw.columns]).write.parquet(f"{src}/{name}")
+        stream = listing_streams.read_rows_stream(spark, f"{src}/*", raw.schema, 1)
+        listing_streams.delisting_alerts_stream(stream, spec, "streamtest", "alerts", f"{run}/cp", f"{run}/s")
+        return {tuple(r)[1:] for r in spark.table("streamtest.alerts").collect()}
+
+    assert arrive("a", ("1", "s1", "X"), ("2", "s1", "X "), ("3", "s1", "X")) == set()
+    assert arrive("b", ("1", "s3", "X"), ("1", "s3", "X")) == {(2, "s1", "s3", None), (3, "s1", "s3", None)}
+    assert arrive("c", ("3", "s3", None), ("2", "s4", "Y")) == {(2, "s1", "s3", "s4")}
+    assert arrive("d", ("1", "s2", "X")) == {(2, "s1", "s2", "s4"), (3, "s1", "s2", "s3")}
+
+
 def test_arrivals_equal_the_batch_load(spark, mid_dir):
     feed = spark.read.parquet(f"{mid_dir}/feed_files.parquet")
     src = os.path.join(tempfile.mkdtemp(), "arrivals")
