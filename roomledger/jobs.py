@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roomledger import workspace
 from roomledger.operators import amenities, comparables, current, estimates, history, host_groups, lists, markets, models, quality, relisting, typed
 from roomledger.plans import feed_load as feed_plan
-from roomledger.plans import listing_state, listing_summaries, star_schema
+from roomledger.plans import listing_state, listing_summaries, public_release, star_schema
 from roomledger.plans import listings_load as load_plan
 from roomledger.sources import csv_exports, tables
 from roomledger.spec import ColumnSpec, load_spec
@@ -243,6 +243,13 @@ def rolling_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def public_listings_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the current listings for open use, placed only as exactly as several hosts share; returns the release."""
+    return public_release.release_listings(current_rows(spark, tables_dir, [
+        "id_formatted", "host_id_formatted", "latitude_formatted", "longitude_formatted", "room_type", "accommodates_formatted", "price_formatted",
+    ]), DATABASE)
+
+
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every listing's most recent typed row into this source's listing state table; returns it."""
     state = listing_state.merge_listing_state(
@@ -269,6 +276,11 @@ def column_rule_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed columns whose way of writing changed from one scrape month to the next."""
+    return quality.feed_format_drift(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))
+
+
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-blank raw date texts that convert to NULL, per date column, with occurrences."""
     return quality.date_parse_failures(raw_rows(spark, tables_dir), column_spec(spark, tables_dir))

@@ -7,12 +7,13 @@ than one task per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions import convert
 from roomledger.functions.convert import sql_string, strip_control
 from roomledger.operators.joins import join_null_safe
+from roomledger.sources.intermediate import materialize
 from roomledger.spec import ColumnSpec
 
 
@@ -20,7 +21,7 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def unpivot_text(df: DataFrame, columns: list[str], name_col: str, value_col: str) -> DataFrame:
+def unpivot_text(df: DataFrame, columns: list[str], name_col: str, value_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row and column: the column's name and its value.
 
     Written as one ``explode`` of SQL text, so a wide table costs a single
@@ -29,7 +30,7 @@ def unpivot_text(df: DataFrame, columns: list[str], name_col: str, value_col: st
     items = ", ".join(
         f"named_struct('{name_col}', {sql_string(c)}, '{value_col}', {_q(c)})" for c in columns
     )
-    return df.select(F.expr(f"explode(array({items}))").alias("_p")).select(f"_p.{name_col}", f"_p.{value_col}")
+    return df.select(*keep, F.expr(f"explode(array({items}))").alias("_p")).select(*keep, f"_p.{name_col}", f"_p.{value_col}")
 
 
 def column_null_profile(raw: DataFrame, column_rules: DataFrame) -> DataFrame:
@@ -179,3 +180,28 @@ def column_rule_proposal(raw: DataFrame, column_rules: DataFrame) -> DataFrame:
     return counts.withColumn("chosen", chosen).join(current, "raw_name", "left").select(
         "raw_name", "filled", F.col("chosen.rule").alias("proposed_rule"), "chosen.fitting", "current_rule"
     )
+
+
+def feed_format_drift(raw: DataFrame, spec: ColumnSpec) -> DataFrame:
+    """Per number, coordinate, date and flag column and scrape month, how its way of writing changed since the month before.
+
+    A value's shape is its text with every run of digits as one 9; NULL is a shape too. ``drift`` is 0 for the same mix of
+    shapes and 1 for none in common; ``new_values`` counts values of shapes that the month before lacks. The month
+    before is the latest earlier one with rows. Columns have few shapes, so tasks combine nearly all rows before the shuffle.
+    """
+    columns = [r.raw_name for r in spec.by_rule("int", "decimal", "coord", "date", "flag")]
+    month = F.concat(F.substring("scrape_id", 1, 4), F.lit("-"), F.substring("scrape_id", 5, 2))
+    values = unpivot_text(raw.withColumn("_month", month), columns, "raw_name", "value", ("_month",))
+    shape = F.regexp_replace("value", "[0-9]+", "9")
+    counts = materialize(values.groupBy("raw_name", F.col("_month").alias("month"), shape.alias("shape")).agg(F.count("*").alias("n")), "shapes")
+    in_order = Window.orderBy("month")  # one row per month
+    months = counts.select("month").distinct().select("month", F.lag("month").over(in_order).alias("previous_month"), F.lead("month").over(in_order).alias("next_month"))
+    totals = counts.groupBy("raw_name", "month").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, ["raw_name", "month"]).join(months, "month").withColumn("share", F.col("n") / F.col("total"))
+    # Each month's shares count for it and against the month after.
+    now = shares.where("previous_month is not null").select("raw_name", "month", "previous_month", "shape", "share", "n", F.lit(False).alias("before"))
+    then = shares.where("next_month is not null").select("raw_name", "next_month", "month", "shape", -F.col("share"), F.lit(0), F.lit(True))
+    changes = now.union(then).groupBy("raw_name", "month", "previous_month", "shape").agg(F.sum("share").alias("change"), F.sum("n").alias("n"), F.bool_or("before").alias("known"))
+    return changes.groupBy("raw_name", "month", "previous_month").agg(
+        (F.sum(F.abs("change")) / 2).alias("drift"), F.sum(F.when(~F.col("known"), F.col("n")).otherwise(0)).alias("new_values")
+    )

@@ -620,6 +620,48 @@ FROM (SELECT *, trim(market) AS place FROM typed) t JOIN scrapes s ON t.place =
 WHERE missed IS NOT NULL AND NOT EXISTS (FROM typed again WHERE again.id_formatted = t.id_formatted AND again.scrape_id = missed)
 """
 
+FEED_FORMAT_DRIFT = """
+WITH cells AS (
+  UNPIVOT (SELECT left(scrape_id, 4) || '-' || scrape_id[5:6] AS month, COLUMNS(*)::VARCHAR FROM listing_rows)
+  ON COLUMNS(* EXCLUDE month) INTO NAME raw_name VALUE v),
+filled AS (
+  SELECT raw_name, month, regexp_replace(v, '[0-9]+', '9', 'g') AS shape, count(*) AS n
+  FROM cells JOIN column_rules USING (raw_name) WHERE rule IN ('int', 'decimal', 'coord', 'date', 'flag') GROUP BY ALL),
+months AS (
+  SELECT month, count(*) AS total, lag(month) OVER (ORDER BY month) AS previous_month
+  FROM (SELECT left(scrape_id, 4) || '-' || scrape_id[5:6] AS month FROM listing_rows) GROUP BY month),
+shapes AS (
+  FROM filled UNION ALL
+  SELECT c.raw_name, m.month, NULL, total - coalesce((SELECT sum(n) FROM filled f WHERE f.raw_name = c.raw_name AND f.month = m.month), 0)
+  FROM column_rules c, months m WHERE rule IN ('int', 'decimal', 'coord', 'date', 'flag')),
+kept AS (SELECT raw_name, month, shape, n, n / total AS share FROM shapes JOIN months USING (month) WHERE n > 0),
+pairs AS (
+  SELECT raw_name, m.month, m.previous_month, k.shape, k.n, k.share, 0 AS old FROM kept k JOIN months m USING (month) WHERE m.previous_month IS NOT NULL
+  UNION ALL SELECT raw_name, m.month, m.previous_month, k.shape, 0, -k.share, 1 FROM kept k JOIN months m ON k.month = m.previous_month)
+SELECT raw_name, month, previous_month, sum(abs(change)) / 2 AS drift, CAST(coalesce(sum(n) FILTER (old = 0), 0) AS BIGINT) AS new_values
+FROM (SELECT raw_name, month, previous_month, shape, sum(share) AS change, sum(n) AS n, max(old) AS old FROM pairs GROUP BY ALL)
+GROUP BY ALL
+"""
+
+
+def _released(factor: int, source: str) -> str:
+    cells = f"CAST(floor(latitude_formatted * {factor}) AS INTEGER) AS lat_cell, CAST(floor(longitude_formatted * {factor}) AS INTEGER) AS lon_cell"
+    return f"""squares{factor} AS (SELECT *, {cells} FROM {source}),
+tried{factor} AS (
+  SELECT *, (SELECT count(DISTINCT host_id_formatted) FROM squares{factor} b WHERE a.lat_cell = b.lat_cell AND a.lon_cell = b.lon_cell) >= 5 AS shared
+  FROM squares{factor} a),
+left{factor} AS (SELECT * EXCLUDE (lat_cell, lon_cell, shared) FROM tried{factor} WHERE NOT shared)"""
+
+
+PUBLIC_LISTINGS_RELEASE = (
+    _PRELUDE + ", kept AS (SELECT * FROM latest WHERE abs(latitude_formatted) <= 90 AND abs(longitude_formatted) <= 180),\n"
+    + ",\n".join(_released(f, s) for f, s in ((1000, "kept"), (100, "left1000"), (10, "left100"), (1, "left10")))
+    + "\n" + " UNION ALL ".join(
+        f"SELECT {f} AS factor, lat_cell, lon_cell, room_type, accommodates_formatted AS accommodates, price_formatted AS price FROM tried{f} WHERE shared"
+        for f in (1000, 100, 10, 1)
+    )
+)
+
 # Query name -> statement, for every job with a plain-SQL statement of its result.
 BY_QUERY = {
     "calendar_occupancy_estimate": CALENDAR_OCCUPANCY_ESTIMATE,
@@ -676,6 +718,8 @@ BY_QUERY = {
     "review_recency_by_market": REVIEW_RECENCY_BY_MARKET,
     "neighbourhood_supply_change": NEIGHBOURHOOD_SUPPLY_CHANGE,
     "delisting_alerts_stream": DELISTING_ALERTS,
+    "feed_format_drift": FEED_FORMAT_DRIFT,
+    "public_listings_release": PUBLIC_LISTINGS_RELEASE,
     "license_gap_listings": LICENSE_GAP_LISTINGS,
     "best_offers_by_market": BEST_OFFERS_BY_MARKET,
     "price_comparables": PRICE_COMPARABLES,

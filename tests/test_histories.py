@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from roomledger.operators import history, markets, quality
+from roomledger.plans.public_release import placed_listings
+from roomledger.spec import ColumnRule, ColumnSpec
 
 
 def test_listings_still_online_count_as_at_risk_but_not_as_lost(spark):
@@ -49,3 +51,23 @@ def test_proposed_rules_need_nine_fitting_values_in_ten(spark):
         "flags": (10, "flag", 10, "text"), "ints": (10, "int", 9, None), "decimals": (10, "decimal", 10, None), "dates": (10, "date", 9, None),
         "braces": (10, "brace", 9, None), "brackets": (10, "bracket", 10, None), "nothing": (0, "text", 0, None), "mixed": (11, "text", 11, None),
     }
+
+
+def test_format_drift_compares_shapes_with_the_month_before(spark):
+    rows = [("20190101", "$1"), ("20190102", "$22"), ("20190103", None), ("20190104", "7"), ("20190401", "$5"), ("20190402", "5%"), ("20190501", "6%")]
+    spec = ColumnSpec([ColumnRule(1, "price", "decimal", "price_formatted", "double"), ColumnRule(2, "scrape_id", "text", "scrape_id", "string")])
+    got = quality.feed_format_drift(spark.createDataFrame(rows, "scrape_id string, price string"), spec).collect()
+    # January: half "$9", a quarter NULL, a quarter "9". April: half "$9", half "9%". May: "9%" only.
+    assert sorted(tuple(r) for r in got) == [("price", "2019-04", "2019-01", 0.5, 1), ("price", "2019-05", "2019-04", 0.5, 0)]
+
+
+def test_released_places_are_shared_by_five_hosts(spark):
+    fine = [(h, 50.0001, 8.0001) for h in (1, 2, 3, 4, 5, 5)]
+    coarse = [(h, 50.0011 + h / 10000, 8.0001) for h in (1, 2, 3, 4)] + [(9, 50.0051, 8.0001), (1, 50.0001, 8.0501)]
+    alone = [(1, -20.5, -20.5)] * 9 + [(7, None, 8.0), (8, 95.0, 8.0)]
+    rows = [(*r, "Flat", 2, 10.0) for r in fine + coarse + alone]
+    schema = "host_id_formatted int, latitude_formatted double, longitude_formatted double, room_type string, accommodates_formatted int, price_formatted double"
+    got = placed_listings(spark.createDataFrame(rows, schema))
+    assert got.columns == ["factor", "lat_cell", "lon_cell", "room_type", "accommodates", "price"]
+    # The four hosts of one fine square and the fifth nearby share the next coarser one; a single listing further off is withheld.
+    assert sorted(tuple(r)[:3] for r in got.collect()) == [(100, 5000, 800)] * 5 + [(1000, 50000, 8000)] * 6
