@@ -20,8 +20,8 @@ from roomledger.sources.intermediate import materialize, read_table
 
 # Neighbours kept for each vector, and candidates kept for each query.
 NEIGHBOURS, WIDTH = 32, 128
-# Vectors whose neighbours one call compares, and vectors of a random group at the start.
-BLOCK, START = 8192, 1024
+# Vectors whose neighbours one call compares at most, calls that small tables are dealt to, and vectors of a random group at the start.
+BLOCK, LEAST_BLOCKS, START = 8192, 8, 1024
 # Descent and search end once a round renews fewer than one in twenty neighbours, or serves fewer than one in twenty queries.
 RENEWED = 0.05
 PAIRS = "id long, other long, score float, old boolean"
@@ -136,9 +136,11 @@ def _served(pairs: DataFrame, vectors: DataFrame, width: int, blocks: int) -> Da
     listing = pairs.withColumn("place", nearest).where(F.col("place") <= width).select(F.col("other").alias("id"), F.col("id").alias("other"))
     itself = vectors.select("id", F.col("id").alias("other"))
     members = pairs.select("id", "other").union(listing).union(itself).groupBy("id").agg(F.collect_set("other").alias("members"))
-    places = materialize(members.withColumn("block", _block("id", blocks)), "places")
-    needed = places.select("block", F.explode("members").alias("id")).distinct()
-    return needed.join(vectors, "id").join(places.drop("block").withColumnRenamed("id", "place"), (F.col("id") == F.col("place")) & (F.col("block") == _block("id", blocks)), "left").drop("place")
+    places = materialize(members, "places")
+    home = _block("id", blocks)
+    needed = places.select(home.alias("block"), F.explode("members").alias("id")).distinct()
+    served = needed.join(vectors.join(places, "id"), "id")
+    return served.withColumn("members", F.when(F.col("block") == home, F.col("members")))
 
 
 def neighbour_graph(vectors: DataFrame, count: int, width: int = NEIGHBOURS) -> DataFrame:
@@ -146,7 +148,7 @@ def neighbour_graph(vectors: DataFrame, count: int, width: int = NEIGHBOURS) ->
 
     ``vectors`` has the columns id and vector, 32-bit floats in a binary, all of one length.
     """
-    blocks = max(1, -(-count // BLOCK))
+    blocks = max(LEAST_BLOCKS, -(-count // BLOCK))
     groups = F.pmod(F.xxhash64("id", "start"), F.lit(max(1, -(-count // START))))
     starts = vectors.withColumn("start", F.explode(F.array(F.lit(1), F.lit(2))))  # two groups each, so that lists lead out of a group
     found = starts.groupBy("start", groups).applyInPandas(_start(width), PAIRS)
@@ -161,7 +163,7 @@ def neighbour_graph(vectors: DataFrame, count: int, width: int = NEIGHBOURS) ->
 
 def graph_search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, count: int, width: int = WIDTH) -> DataFrame:
     """The ``width`` best candidates of each of ``queries``, ids of ``vectors``, as pairs. A query is its own first candidate."""
-    blocks = max(1, -(-count // BLOCK))
+    blocks = max(LEAST_BLOCKS, -(-count // BLOCK))
     served = materialize(_served(graph, vectors, NEIGHBOURS, blocks).withColumnRenamed("block", "to"), "served")
     pairs = materialize(queries.select("id", F.col("id").alias("other"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("old")), "candidates")
     asked = pairs.count()
