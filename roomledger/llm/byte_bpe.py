@@ -26,7 +26,8 @@ from roomledger.sources.intermediate import read_table
 
 # How texts are split before merging; merges never cross the parts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 2_000_000
+# About 40 MB a worker process.
+REMEMBERED_PAIRS = 300_000
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -45,7 +46,7 @@ class ByteBpe:
         for token, rank in ranks.items():
             self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self._automaton.make_automaton()
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         self._split = regex.compile(SPLIT_PATTERN)
         self._pieces = PieceCache(self._encode_chunk, keeps_space=True)
 
@@ -61,7 +62,7 @@ class ByteBpe:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging keeps the border between two neighbouring tokens."""
-        pair = (left, right)
+        pair = left << 32 | right
         known = self._compatible.get(pair)
         if known is None:
             if len(self._compatible) > REMEMBERED_PAIRS:
@@ -116,10 +117,12 @@ def _worker_codec(key: str, ranks: dict[bytes, int]) -> ByteBpe:
     return _CODECS[key]
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
     """One row (id, ids) per document; ids is a binary of little-endian unsigned 32-bit integers.
 
-    Null texts count as empty and give no ids. No special tokens are added or recognised.
+    Null texts count as empty and give no ids. No special tokens are added or recognised. A row given
+    twice comes out twice. ``with_decoded`` adds the column ``decoded``, the bytes that the ids stand
+    for, in the same pass, so that no second set of workers has to hold the vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
@@ -128,11 +131,13 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         codec = _worker_codec(key, shared.value)
         for batch in batches:
             for part in portions(zip(batch["doc"], batch["text"], strict=True)):
-                yield pd.DataFrame({"doc": [d for d, _ in part], "ids": [codec.encode(t) for _, t in part]})
+                coded = pd.DataFrame({"doc": [d for d, _ in part], "ids": [codec.encode(t) for _, t in part]})
+                yield coded.assign(decoded=[codec.decode(ids) for ids in coded["ids"]]) if with_decoded else coded
 
     texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(run, f"doc {kind}, ids binary").withColumnRenamed("doc", id_col)
+    columns = f"doc {kind}, ids binary" + (", decoded binary" if with_decoded else "")
+    return texts.mapInPandas(run, columns).withColumnRenamed("doc", id_col)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -150,7 +155,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str =
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode the whole ``documents`` table, decode the ids, and return counts and digests of both."""
     ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
-    coded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    coded = encode_documents(read_table(spark, tables_dir, "documents"), ranks, with_decoded=True)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

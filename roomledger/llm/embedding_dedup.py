@@ -40,7 +40,7 @@ def _compare_block(pivots: int, least: float):
     """Link counts and connecting links of one block of an inverted list."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, pivot, i, j = key
+        _, _, pivot, i, j = key
         vectors = _unit(np.stack([np.frombuffer(v, np.float64) for v in rows["vector"]]))
         near = np.zeros((len(rows), pivots), dtype=np.float32)
         np.put_along_axis(near, np.stack(rows["near"]).astype(int), 1, axis=1)
@@ -69,35 +69,40 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
 
     Vectors of one label are linked if their cosine is at least ``least``. Null labels,
     null, empty and zero vectors, and vectors with null or non-finite parts link with nothing.
-    Ids must be unique integers and all vectors of a label have one length.
+    Vectors of different lengths link with nothing of each other. Ids are integers; a row given twice comes
+    out twice and counts as one vector.
     """
     spark = vectors.sparkSession
     all_rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = "label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     classes = materialize(
-        all_rows.where(finite).groupBy("label", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "distinct-vectors"
+        all_rows.where(finite).groupBy("label", "vector").agg(F.min("id").alias("rep"), F.countDistinct("id").alias("copies")), "distinct-vectors"
     )
     sample = classes.orderBy(F.xxhash64("rep"), "rep").select("vector").limit(PIVOTS).collect()
-    members = all_rows.where(finite).join(classes.select("label", "vector", "rep", "copies"), ["label", "vector"]).select("id", "rep", "copies")
     if sample:
-        pivots = _unit(np.array([row["vector"] for row in sample]))
+        # Filled up with zeros, vectors of all lengths have cosines with the same pivots; only those of one length are compared.
+        width = classes.agg(F.max(F.size("vector"))).first()[0]
+        pivots = _unit(np.array([row["vector"] + [0.0] * (width - len(row["vector"])) for row in sample]))
 
         def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    data = np.stack(batch["vector"])
-                    yield batch.assign(near=list(nearest_pivots(data, pivots)), vector=[v.tobytes() for v in data])
+                    data = np.zeros((len(batch), width))
+                    for row, vector in zip(data, batch["vector"], strict=True):
+                        row[: len(vector)] = vector
+                    yield batch.assign(near=list(nearest_pivots(data, pivots)), vector=[v.tobytes() for v in batch["vector"]])
 
         kind = classes.schema["label"].dataType.simpleString()
         described = classes.mapInPandas(describe, f"label {kind}, vector binary, rep long, copies long, near array<int>")
-        listed = materialize(described.withColumn("pivot", F.explode("near")), "pivot-lists")
-        blocks = listed.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
+        listed = described.withColumn("pivot", F.explode("near")).withColumn("bytes", F.octet_length("vector"))
+        listed = materialize(listed, "pivot-lists")
+        blocks = listed.groupBy("label", "bytes", "pivot").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
         found = (
-            listed.join(blocks, ["label", "pivot"])
+            listed.join(blocks, ["label", "bytes", "pivot"])
             .withColumn("own", F.expr("pmod(xxhash64(rep), blocks)"))
             .withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with")})
-            .groupBy("label", "pivot", "i", "j")
+            .groupBy("label", "bytes", "pivot", "i", "j")
             .applyInPandas(_compare_block(len(pivots), least), "rep long, links long, other long")
         )
     else:
@@ -105,10 +110,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
     found = materialize(found, "vector-links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found, "rep", "other").withColumnRenamed("node", "rep")
-    grouped = members.join(links, "rep", "left").join(components, "rep", "left")
+    grouped = classes.select("label", "vector", "rep", "copies").join(links, "rep", "left").join(components, "rep", "left")
     return (
-        all_rows.select("id")
-        .join(grouped, "id", "left")
+        all_rows.join(grouped, ["label", "vector"], "left")
         .select(
             F.col("id").alias(id_col),
             (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).cast("long").alias("n_links"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-CACHED_CHUNKS = 1_000_000
+# About 50 MB a worker process: the texts, their ids and the table that holds them.
+CACHED_CHUNKS = 200_000
 CACHED_LENGTH = 48
 BATCH_CHARS = 1 << 20
 
@@ -35,7 +36,8 @@ class PieceCache(dict):
         self._ignores_case = encode_one("A") == encode_one("a")
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in self._marks and chunk[-2:-1].isalpha():  # tokenizers part letters from marks
+        # Tokenizers part letters from marks, but a dotted capital I ends in a combining dot once it is lower-cased.
+        if chunk[-1:] in self._marks and chunk[-2:-1].lower()[-1:].isalpha():
             ids = self[chunk[:-1]] + self._marks[chunk[-1]]
         else:
             ids = self._encode_one(chunk if chunk[:1] == "\n" else self._space + chunk)

@@ -136,3 +136,10 @@ def test_vectors_equal_brute_force(spark):
     assert sum(r.n_links for r in got) >= 0.98 * sum(count.values()) > 0
     assert {r.vec_id: r.component_id for r in got} == low
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_vectors_given_twice_and_of_several_lengths(spark):
+    a, b = [1.0, 0.0, 0.0], [1.0, 0.0]
+    rows = [(1, a, 0), (1, a, 0), (2, a, 0), (3, b, 0), (4, b, 1), (5, [1.0, 0.01], 0)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 0, 4, True), (5, 1, 3, False)]

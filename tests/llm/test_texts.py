@@ -33,6 +33,11 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, corpus, no_docs):
     assert byte_bpe.encode_documents(no_docs, ranks).count() == 0
 
 
+def test_byte_bpe_decodes_in_the_same_pass(docs, corpus):
+    coded = byte_bpe.encode_documents(docs, byte_bpe.read_ranks("byte_bpe_multi_50k.tiktoken"), with_decoded=True).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in coded} == {d: (t or "").encode() for d, t, *_ in corpus}
+
+
 def test_packing_places_every_token_once(docs, corpus):
     packed = sequence_packing.pack_documents(docs, tokenizer_text("byte_bpe_50k.json"), 2, with_ids=True)
     rows = sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece))
@@ -86,6 +91,16 @@ def test_token_files_round_trip_and_single_document(spark, docs, corpus, no_docs
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_dotted_capital_i_before_a_mark(spark):
+    texts = ["GELDİ, GİTTİ.", "İ. İ, x", "geldi, gitti."]
+    path = new_run_dir(spark, "token-test")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(rows, path, tokenizer_text("word_bpe_49k.json"), 1, keeps_space=False)
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, path).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_secrets_are_found_masked_and_scanned_once(spark):
     rows = [(1, 'é password = "abcdefgh1234" x'), (2, "token=short AKIA" + "A" * 16), (3, "0123456789abcdef" * 2), (4, None), (5, 'é password = "abcdefgh1234" x'), (6, "password=token:abcdefghijklmnop")]
     versions, ledger = spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "ledger-test")
