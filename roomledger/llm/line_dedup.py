@@ -10,30 +10,40 @@ have one of these in common, and no similar lines are missed. Pairs of long word
 in this order, because few lines share them.
 
 Many lines can be alike, so not all of them are compared: first each line with one anchor per
-word pair, then only lines that this has not yet connected.
+word pair, then only lines that this has not yet connected. Each line also carries the parities
+of 64 groups of words. An edit changes at most two of them, so most lines that only have a
+passage in common are told apart before their words are fetched.
+
+Tables written on the way hold numbers for each occurrence of a line, and words only once for
+each different line. Each is removed after its last use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators.components import connected_components
-from roomledger.sources.intermediate import materialize, read_table
+from roomledger.sources.intermediate import materialize_at, read_table, remove_folder
 
 MOST_EDITS_PERCENT = 10
 # In a shorter line, one other word can change all that it says.
 LEAST_WORDS = 5
 
-WORDS = r"array_remove(split(lower(line), '[^\\p{L}\\p{N}]+'), '')"
+# The words of a line, joined by single spaces.
+NORMALISED = r"btrim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
+PARITIES = "aggregate(words, 0L, (found, w) -> found ^ shiftleft(1L, cast(xxhash64(w) & 63 as int)))"
 # One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
+# Different words can share a letter, so what this finds is checked on the words themselves.
 WORD_LETTERS = "decode(unhex(array_join(transform(words, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
 # Each pair of neighbouring words as a number: smaller for longer words, then by hash.
 _WORD_PAIRS = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (v, w) ->
     shiftleft(cast(255 - least(255, char_length(v) + char_length(w)) as bigint), 55) | shiftrightunsigned(xxhash64(v, w), 9))"""
 # A similar line may be longer and so allow more edits: k of its words, if it has at most k more than this one.
 _MOST_EDITS = f"greatest(1, size(words) * {MOST_EDITS_PERCENT} div {100 - MOST_EDITS_PERCENT})"
-MARKS = f"if(size(words) < {LEAST_WORDS}, array(), array_distinct(slice(array_sort({_WORD_PAIRS}), 1, cast(2 * {_MOST_EDITS} + 1 as int))))"
+MARKS = f"array_distinct(slice(sort_array({_WORD_PAIRS}), 1, cast(2 * {_MOST_EDITS} + 1 as int)))"
 
 
 def _edits(a: str, b: str) -> str:
@@ -41,74 +51,116 @@ def _edits(a: str, b: str) -> str:
     return f"cast(greatest(100, {a} * {MOST_EDITS_PERCENT}, {b} * {MOST_EDITS_PERCENT}) div 100 as int)"
 
 
-def _described_lines(texts: DataFrame) -> DataFrame:
-    """Each line of (doc, lines) with a key of its words, in order; lines without letters or digits are left out."""
-    lines = texts.select("doc", F.posexplode("lines").alias("at", "line")).where(r"line rlike '[\\p{L}\\p{N}]'")
-    words = lines.select("doc", "at", F.expr(WORDS).alias("words"))
-    return words.select("doc", "at", F.xxhash64("words").alias("line_key"), F.expr(WORD_LETTERS).alias("words"), F.expr(MARKS).alias("marks"))
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """Each line of (doc, lines) with its words and a key of them; lines without letters or digits are left out."""
+    lines = texts.select("doc", F.posexplode("lines").alias("at", "line")).select("doc", "at", F.expr(NORMALISED).alias("line"))
+    return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
+
+
+def _shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Lines that share a mark, as (mark, line_key, size, parities, n)."""
+    split = lines.select("line_key", "n", F.split("line", " ").alias("words")).where(f"size(words) >= {LEAST_WORDS}")
+    shared = keep(split.select(F.explode(F.expr(MARKS)).alias("mark")).groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
+    described = split.select("line_key", "n", F.size("words").alias("size"), F.expr(PARITIES).alias("parities"), F.expr(MARKS).alias("marks"))
+    return described.select("line_key", "n", "size", "parities", F.explode("marks").alias("mark")).join(shared, "mark")
+
 
+def _may_be_similar(a: str, b: str) -> str:
+    """Whether sizes and parities allow two lines to be similar; their columns start with ``a`` and ``b``."""
+    edits = _edits(f"{a}size", f"{b}size")
+    return f"abs({a}size - {b}size) <= {edits} and bit_count({a}parities ^ {b}parities) <= 2 * {edits}"
 
-def _candidate_sets(lines: DataFrame) -> DataFrame:
-    """Lines that share a mark, as (mark, line_key, size, anchor, anchor_size); the anchor is the most frequent line of the set."""
-    marked = lines.select("line_key", F.char_length("words").alias("size"), "n", F.explode("marks").alias("mark"))
-    anchors = marked.groupBy("mark").agg(F.max(F.struct("n", "line_key", "size")).alias("top"), F.count("*").alias("lines")).where("lines > 1")
-    return marked.drop("n").join(anchors.select("mark", F.col("top.line_key").alias("anchor"), F.col("top.size").alias("anchor_size")), "mark")
+
+def _with_anchors(marked: DataFrame) -> DataFrame:
+    """Add to each line of a set its anchor, the most frequent line of the set."""
+    anchors = marked.groupBy("mark").agg(F.max(F.struct("n", "line_key", "size", "parities")).alias("top"))
+    top = [F.col(f"top.{c}").alias(f"anchor_{c}") for c in ("line_key", "size", "parities")]
+    return marked.drop("n").join(anchors.select("mark", *top), "mark")
 
 
 def _anchor_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each line and the anchors of its sets, if their lengths allow them to be similar."""
-    near = sets.where(f"line_key <> anchor and abs(size - anchor_size) <= {_edits('size', 'anchor_size')}")
-    return near.select(F.col("anchor").alias("a"), F.col("line_key").alias("b")).distinct()
+    """Pairs (a, b) of each line and the anchors of its sets that may be similar."""
+    near = sets.where("line_key <> anchor_line_key").where(_may_be_similar("", "anchor_"))
+    return near.select(F.col("anchor_line_key").alias("a"), F.col("line_key").alias("b")).distinct()
+
+
+def _grouped_sets(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets without their anchors, with each line's group and whether that is apart from the anchor's."""
+    return (
+        sets.where("line_key <> anchor_line_key")
+        .join(groups.toDF("line_key", "own"), "line_key", "left")
+        .join(groups.toDF("anchor_line_key", "anchor_own"), "anchor_line_key", "left")
+        .select("mark", "line_key", "size", "parities", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor_line_key").alias("anchor_group"))
+        .withColumn("apart", F.expr("group <> anchor_group"))
+        .drop("anchor_group")
+    )
 
 
-def _open_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(grouped: DataFrame) -> DataFrame:
     """Pairs of lines in one set that are in different groups and have not been compared.
 
     At least one line of such a pair is not in its anchor's group, so pairs are made from those lines only.
     """
-    grouped = (
-        sets.join(groups.toDF("line_key", "own"), "line_key", "left")
-        .join(groups.toDF("anchor", "anchor_own"), "anchor", "left")
-        .where("line_key <> anchor")
-        .select("mark", "line_key", "size", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor").alias("anchor_group"))
-        .withColumn("apart", F.expr("group <> anchor_group"))
-        .drop("anchor_group")
-    )
-    grouped = materialize(grouped, "line-groups")
-    apart = grouped.where("apart").select("mark", F.col("line_key").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
+    apart = grouped.where("apart").drop("apart").toDF("mark", *(f"a_{c}" for c in ("line_key", "size", "parities", "group")))
     return (
         apart.join(grouped, "mark")
-        .where(f"group_a <> group and (not apart or a < line_key) and abs(size_a - size) <= {_edits('size_a', 'size')}")
-        .select(F.least("a", "line_key").alias("a"), F.greatest("a", "line_key").alias("b"))
+        .where("a_group <> group and (not apart or a_line_key < line_key)")
+        .where(_may_be_similar("a_", ""))
+        .select(F.least("a_line_key", "line_key").alias("a"), F.greatest("a_line_key", "line_key").alias("b"))
         .distinct()
     )
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The pairs of lines in which at most one word, or a tenth of the words, was changed, added or removed."""
+    letters = lines.select("line_key", F.split("line", " ").alias("words")).select("line_key", F.expr(WORD_LETTERS))
+    edits = _edits("char_length(letters_a)", "char_length(letters_b)")
+    near = pairs.join(letters.toDF("a", "letters_a"), "a").join(letters.toDF("b", "letters_b"), "b").where(f"levenshtein(letters_a, letters_b, {edits}) >= 0")
+    near = keep(near.select("a", "b", F.expr(edits).alias("edits")), "near-lines")
+    words = lines.select("line_key", F.split("line", " "))
     return (
-        pairs.join(texts.toDF("a", "words_a"), "a")
-        .join(texts.toDF("b", "words_b"), "b")
-        .where(f"levenshtein(words_a, words_b, {_edits('char_length(words_a)', 'char_length(words_b)')}) >= 0")
+        near.join(words.toDF("a", "words_a"), "a")
+        .join(words.toDF("b", "words_b"), "b")
+        .where("size(array_except(words_a, words_b)) <= edits and size(array_except(words_b, words_a)) <= edits")
         .select("a", "b")
     )
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
     """Lines to remove from a table of (doc, lines), as (doc, at); ``at`` counts the lines of a document from 0."""
-    described = materialize(_described_lines(texts), "lines")
-    distinct = described.groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("words").alias("words"), F.min("marks").alias("marks"))
-    distinct = materialize(distinct, "distinct-lines")
-    sets = materialize(_candidate_sets(distinct), "line-sets")
-    words = distinct.select("line_key", "words")
-
-    near_anchor = materialize(_similar_pairs(_anchor_pairs(sets), words), "anchor-pairs")
-    rest = _similar_pairs(_open_pairs(sets, connected_components(near_anchor, "a", "b")), words)
+    spark, folders = texts.sparkSession, {}
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        table, folders[name] = materialize_at(rows, name)
+        return table
+
+    def drop(*names: str) -> None:
+        for name in names:
+            remove_folder(spark, folders.pop(name))
+
+    lines = keep(_occurrences(texts).groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")), "lines")
+    marked = keep(_shared_marks(lines, keep), "marked-lines")
+    sets = keep(_with_anchors(marked), "line-sets")
+    drop("shared-marks", "marked-lines")
+
+    near_anchor = keep(_similar_pairs(_anchor_pairs(sets), lines, keep), "anchor-pairs")
+    drop("near-lines")
+    grouped = keep(_grouped_sets(sets, connected_components(near_anchor, "a", "b")), "line-groups")
+    drop("line-sets")
+    rest = keep(_similar_pairs(_open_pairs(grouped), lines, keep), "other-pairs")
+    drop("near-lines", "line-groups")
+
     groups = connected_components(near_anchor.union(rest), "a", "b").withColumnRenamed("node", "line_key")
-    grouped = distinct.join(groups, "line_key", "left").select("line_key", "first", F.coalesce("component", "line_key").alias("component"))
-    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    lines = described.select("doc", "at", "line_key")
-    return lines.join(grouped.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")
+    # Only lines that occur again or have a similar one can go.
+    repeated = lines.select("line_key", "first", "n").join(groups, "line_key", "left").where("n > 1 or component is not null")
+    repeated = keep(repeated.select("line_key", "first", F.coalesce("component", "line_key").alias("component")), "repeated-lines")
+    drop("lines", "anchor-pairs", "other-pairs")
+    kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
+    places = _occurrences(texts).select("doc", "at", "line_key")
+    removed = places.join(repeated.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")
+    removed = keep(removed, "removed-lines")
+    drop("repeated-lines")
+    return removed
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -113,6 +113,15 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(set(low.values())) < len(lines) / 2
 
 
+def test_different_words_are_never_taken_for_one(spark):
+    letter, seen = "xxhash64(w) & 16383", {}
+    clash = spark.range(2000).selectExpr("concat('word', id) w").selectExpr("w", f"{letter} letter").collect()
+    same = next((seen[r.letter], r.w) for r in clash if seen.setdefault(r.letter, r.w) != r.w)  # two words with one letter
+    rows = [(1, f"one two three four {same[0]} first"), (2, f"one two three four {same[1]} second")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def test_rows_given_twice_keep_their_lines(spark):
     rows = [(1, "only here\nshared line"), (1, "only here\nshared line"), (2, "another text\nshared line"), (2, "another text\nshared line"), (2, "shared line\na later version")]
     got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
