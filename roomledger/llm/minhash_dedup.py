@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two documents are linked if 100 * |intersection| >= percent * |union| of their
     shingle sets. Null and empty texts have no shingles, link with nothing and are
-    kept. Ids must be unique integers; other columns are ignored.
+    kept. Ids are integers, one for each text; a row given twice comes out twice. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     described = materialize(
@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "signatures",
     )
     classes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc"))
-    classes = materialize(classes.join(described.select("doc", "n_shingles", "bands", "sketch"), "doc"), "shingle-sets")
+    # Rows given twice are described twice.
+    classes = materialize(classes.join(described.select("doc", "n_shingles", "bands", "sketch"), "doc").dropDuplicates(["doc"]), "shingle-sets")
 
     keyed = classes.select("doc", "n_shingles", F.explode("bands").alias("key"))
     groups = keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight")).where("members > 1")

@@ -2,8 +2,9 @@
 
 A text is read clause by clause. A lexicon turns words into insults with a weight, threats,
 targets, negations and reporting verbs; small transducers then match patterns of these
-and weigh what they match: an insult aimed at somebody counts more than a bare one, and
-a negated or reported one counts less. A threat counts only with a target. The score of a
+and weigh what they match: an insult counts in full only if its clause aims it at somebody, and
+a negated or reported one counts less. A threat counts only if somebody is its object. So one bare
+word ("take out the trash") makes no text toxic, but several different insults do. The score of a
 text is the logistic function of the sum over its clauses, each insult counted once.
 
 Insults come from a short general list and from labelled texts: words and word stems that
@@ -49,6 +50,8 @@ matar golpear destruir
 """.split()
 # Words that name whom something is aimed at.
 TARGETS = "you your yourself he she they them him her du dich dir ihr euch sie tu toi te vous ils elle usted tú ti vosotros ellos".split()
+# Those that stand before a verb as its object.
+OBJECTS_BEFORE = "dich euch te vous os".split()
 NEGATIONS = "not never no isn aren wasn don doesn nicht kein keine nie ne pas jamais nunca ni".split()
 # Verbs that report what somebody else said.
 REPORTS = "said says wrote called reported quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
@@ -56,9 +59,12 @@ REPORTS = "said says wrote called reported quoted claimed sagte schrieb nannte d
 _WORD = re.compile(r"[^\W\d_]+")
 _WORD_OR_END = re.compile(r"[^\W\d_]+|[.!?;\n]")
 _REMEMBERED_WORDS = 500_000
-# How far a clause's negation reaches, in words, and what each pattern does to an insult's weight.
+# How far a negation and a verb of violence reach, in words, and what each pattern does to an insult's weight.
 NEGATION_REACH = 2
+THREAT_REACH = 2
 AIMED, NEGATED, REPORTED = 1.25, 0.3, 0.4
+# A bare insult adds at most this part of what would bring a text without other matches to the threshold.
+MOST_BARE = 0.9
 THREAT_WEIGHT = 4.0
 
 
@@ -67,6 +73,7 @@ class Grammar:
 
     def __init__(self, weights: dict[str, float], bias: float):
         self._weights, self._bias = weights, bias
+        self._most_bare = MOST_BARE * (math.log(THRESHOLD / (1 - THRESHOLD)) - bias)
         self._roles = {w: role for words, role in ((TARGETS, "target"), (NEGATIONS, "negation"), (REPORTS, "report"), (THREATS, "threat")) for w in words}
         self._known: dict[str, float] = {}
 
@@ -89,7 +96,10 @@ class Grammar:
                 negated_until = at + NEGATION_REACH
             elif role == "report":
                 reported = True
-            weight = THREAT_WEIGHT * aimed if role == "threat" else self.weight(word) * (AIMED if aimed else 1.0)
+            if role == "threat":
+                weight = THREAT_WEIGHT * AIMED * ("target" in roles[at + 1 : at + 1 + THREAT_REACH] or any(w in OBJECTS_BEFORE for w in words[:at]))
+            else:
+                weight = self.weight(word) * AIMED if aimed else min(self.weight(word), self._most_bare)
             if weight:
                 yield word, weight * (NEGATED if at <= negated_until else 1.0) * (REPORTED if reported else 1.0)
 

@@ -170,6 +170,14 @@ def test_toxicity_learns_words_and_weighs_patterns(spark):
     assert plain.score(None) == plain.score("") < 0.3 < plain.score("i will kill you, moron")
 
 
+def test_single_bare_words_make_no_text_toxic(spark):
+    plain = toxicity.learn_grammar(spark.createDataFrame([], "text string, toxic int"))
+    # These sentences are made up for the test.
+    clean = ["Please take out the trash before noon.", "A clown came to the birthday party.", "You can shoot photos from the balcony."]
+    toxic = ["You are a clown.", "I will kill you.", "Ich werde dich umbringen.", "What trash. Pathetic!"]
+    assert max(map(plain.score, clean)) < toxicity.THRESHOLD <= min(map(plain.score, toxic))
+
+
 def test_toxicity_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity.document_toxicity(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("toxic is not null")
