@@ -45,8 +45,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates. Texts without words stay."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document of smallest id in each group of near-duplicates. Texts without words stay.
+
+    Ids may repeat or be null: rows with the same id and text count as one document, others as different ones.
+    """
+    version = F.xxhash64("doc_id", "text").alias("version")
+    groups = near_duplicates(docs.select(version, "text"), id_col="version").select("version", "component_id")
+    kept = docs.select("doc_id", version).join(groups, "version").groupBy("component_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    rows = docs.select(F.struct("*").alias("document"), version).join(kept.select("first.version"), "version", "left_semi")
+    return rows.dropDuplicates(["version"]).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
