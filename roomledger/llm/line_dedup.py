@@ -117,11 +117,13 @@ def _similar_pairs(pairs: DataFrame, lines: DataFrame, keep: Callable[[DataFrame
     edits = _edits("char_length(letters_a)", "char_length(letters_b)")
     near = pairs.join(letters.toDF("a", "letters_a"), "a").join(letters.toDF("b", "letters_b"), "b").where(f"levenshtein(letters_a, letters_b, {edits}) >= 0")
     near = keep(near.select("a", "b", F.expr(edits).alias("edits")), "near-lines")
-    words = lines.select("line_key", F.split("line", " "))
+    # Texts are shuffled, not their arrays of words, which take several times the space.
+    texts, only_in = lines.select("line_key", "line"), "size(array_except(split({}, ' '), split({}, ' '))) <= edits"
     return (
-        near.join(words.toDF("a", "words_a"), "a")
-        .join(words.toDF("b", "words_b"), "b")
-        .where("size(array_except(words_a, words_b)) <= edits and size(array_except(words_b, words_a)) <= edits")
+        near.join(texts.toDF("a", "line_a"), "a")
+        .join(texts.toDF("b", "line_b"), "b")
+        .where(only_in.format("line_a", "line_b"))
+        .where(only_in.format("line_b", "line_a"))
         .select("a", "b")
     )
 
