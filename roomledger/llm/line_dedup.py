@@ -36,7 +36,8 @@ LEAST_WORDS = 5
 NORMALISED = r"btrim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
 PARITIES = "aggregate(words, 0L, (found, w) -> found ^ shiftleft(1L, cast(xxhash64(w) & 63 as int)))"
 # One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
-# Different words can share a letter, so what this finds is checked on the words themselves.
+# Different words can share a letter, so pairs found by letters must also have few words that only one line holds.
+# That leaves one case open: two such words that stand in both lines, in another order. Equal lines are told by a 64-bit hash.
 WORD_LETTERS = "decode(unhex(array_join(transform(words, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
 # Each pair of neighbouring words as a number: smaller for longer words, then by hash.
 _WORD_PAIRS = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (v, w) ->
