@@ -4,14 +4,15 @@ Lines are normalised to their words (lower case, runs of letters and digits). Tw
 similar if at most one word, or a tenth of the words, was changed, added or removed; lines under
 five words must be equal. Of each connected group of lines the first occurrence stays.
 
-An edit touches at most two pairs of neighbouring words. So if each line is described by its
-first 2k + 1 word pairs, in an order that is the same for all lines, any two lines within k edits
-have one of these in common, and no similar lines are missed. Pairs of long words come first
-in this order, because few lines share them.
+Each line is described by marks, such that similar lines always share one. With one edit, as in
+lines under 20 words, the first or the last half of the words stays as it is. Longer lines within
+their edits have at least six consecutive words in common, from 32 words on eight. So each stretch
+of that length gives one mark: of the groups of three or four words in it, the greatest in
+an order that is the same for all lines. Groups of long words come first in it, because few lines share them.
 
 Many lines can be alike, so not all of them are compared: first each line with one anchor per
-word pair, then only lines that this has not yet connected. Each line also carries the parities
-of 64 groups of words. An edit changes at most two of them, so most lines that only have a
+mark, then only lines that this has not yet connected. Each line also carries the parities
+of 128 groups of words. An edit changes at most two of them, so most lines that only have a
 passage in common are told apart before their words are fetched.
 
 Tables written on the way hold numbers for each occurrence of a line, and words only once for
@@ -34,17 +35,52 @@ LEAST_WORDS = 5
 
 # The words of a line, joined by single spaces.
 NORMALISED = r"btrim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
-PARITIES = "aggregate(words, 0L, (found, w) -> found ^ shiftleft(1L, cast(xxhash64(w) & 63 as int)))"
+# Parities of 128 groups of words, as two numbers of 64 bits.
+_PARITIES = "aggregate(numbers, 0L, (found, w) -> if((w & 64) = {half}, found ^ shiftleft(1L, cast(w & 63 as int)), found))"
+PARITIES = {"parities": _PARITIES.format(half=0), "more_parities": _PARITIES.format(half=64)}
+DESCRIPTION = ("line_key", "size", *PARITIES)
 # One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
 # Different words can share a letter, so pairs found by letters must also have few words that only one line holds.
 # That leaves one case open: two such words that stand in both lines, in another order. Equal lines are told by a 64-bit hash.
 WORD_LETTERS = "decode(unhex(array_join(transform(words, w -> lpad(hex(16384 | (xxhash64(w) & 16383)), 4, '0')), '')), 'UTF-16BE')"
-# Each pair of neighbouring words as a number: smaller for longer words, then by hash.
-_WORD_PAIRS = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (v, w) ->
-    shiftleft(cast(255 - least(255, char_length(v) + char_length(w)) as bigint), 55) | shiftrightunsigned(xxhash64(v, w), 9))"""
-# A similar line may be longer and so allow more edits: k of its words, if it has at most k more than this one.
-_MOST_EDITS = f"greatest(1, size(words) * {MOST_EDITS_PERCENT} div {100 - MOST_EDITS_PERCENT})"
-MARKS = f"array_distinct(slice(sort_array({_WORD_PAIRS}), 1, cast(2 * {_MOST_EDITS} + 1 as int)))"
+# Words as numbers: greater for longer words, then by hash. The sum of up to four stands for a group of words, and fits as well.
+_NUMBERS = "transform(words, w -> shiftleft(cast(least(31, octet_length(w)) as bigint), 55) | shiftrightunsigned(xxhash64(w), 9))"
+
+
+def _merged(numbers: str, apart: int, merge: str) -> str:
+    """Each number merged with the one ``apart`` places after it."""
+    left = f"size({numbers}) - {apart}"
+    return f"if(size({numbers}) > {apart}, zip_with(slice({numbers}, 1, {left}), slice({numbers}, {apart + 1}, {left}), (v, w) -> {merge}), array())"
+
+
+def _halves(longer: str) -> str:
+    """The first and the last half of the words, for a pair of lines of which the longer has ``longer`` words."""
+    half = f"cast(({longer}) div 2 as int)"
+    return f"xxhash64({longer}, 1, slice(numbers, 1, {half})), xxhash64({longer}, 2, slice(numbers, {half} - ({longer}), ({longer}) - {half}))"
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Add the marks to lines with ``numbers``, their words as numbers.
+
+    A line takes part in each way of marking that a similar, longer line may use.
+    """
+    size, joined, greatest = "size(numbers)", "v + w", "if(v > w, v, w)"
+    steps = {
+        "pairs": f"if({size} >= 18, {_merged('numbers', 1, joined)}, array())",
+        "threes": f"if({size} <= 31, {_merged('pairs', 1, joined)}, array())",
+        "fours": f"if({size} >= 29, {_merged('pairs', 2, joined)}, array())",
+        # The greatest of each four groups of three words, and of each five groups of four words.
+        "threes_of_2": _merged("threes", 1, greatest),
+        "threes_of_4": _merged("threes_of_2", 2, greatest),
+        "fours_of_2": _merged("fours", 1, greatest),
+        "fours_of_4": _merged("fours_of_2", 2, greatest),
+        "fours_of_5": _merged("fours_of_4", 1, greatest),
+        "halves": f"if({size} < 20, array({_halves(size)}, {_halves(size + ' + 1')}), array())",
+        "marks": "array_distinct(concat(halves, threes_of_4, fours_of_5))",
+    }
+    for name, value in steps.items():
+        lines = lines.withColumn(name, F.expr(value))
+    return lines
 
 
 def _edits(a: str, b: str) -> str:
@@ -58,24 +94,34 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
 
 
-def _shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Lines that share a mark, as (mark, line_key, size, parities, n)."""
+def shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Lines that share a mark, as (mark, n) and their description.
+
+    Nearly all marks belong to one line only. They are shuffled once, without anything else of their line.
+    """
     split = lines.select("line_key", "n", F.split("line", " ").alias("words")).where(f"size(words) >= {LEAST_WORDS}")
-    shared = keep(split.select(F.explode(F.expr(MARKS)).alias("mark")).groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
-    described = split.select("line_key", "n", F.size("words").alias("size"), F.expr(PARITIES).alias("parities"), F.expr(MARKS).alias("marks"))
-    return described.select("line_key", "n", "size", "parities", F.explode("marks").alias("mark")).join(shared, "mark")
+    numbered = split.select("line_key", "n", F.expr(_NUMBERS).alias("numbers"))
+    # Every line has marks. The outer form spares Spark's check for empty arrays, which would compute them once more.
+    marks = _with_marks(numbered).select("line_key", F.explode_outer("marks").alias("mark")).repartition("mark")
+    # The greatest and smallest line differ where a mark is shared.
+    shared = marks.groupBy("mark").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high").select("mark")
+    shared = keep(marks.join(shared.hint("merge"), "mark"), "shared-marks")
+    described = numbered.join(shared.select("line_key").distinct(), "line_key", "left_semi")
+    described = described.select("line_key", "n", F.size("numbers").alias("size"), *[F.expr(bits).alias(name) for name, bits in PARITIES.items()])
+    return shared.join(described, "line_key")
 
 
 def _may_be_similar(a: str, b: str) -> str:
     """Whether sizes and parities allow two lines to be similar; their columns start with ``a`` and ``b``."""
     edits = _edits(f"{a}size", f"{b}size")
-    return f"abs({a}size - {b}size) <= {edits} and bit_count({a}parities ^ {b}parities) <= 2 * {edits}"
+    differ = " + ".join(f"bit_count({a}{name} ^ {b}{name})" for name in PARITIES)
+    return f"abs({a}size - {b}size) <= {edits} and {differ} <= 2 * {edits}"
 
 
 def _with_anchors(marked: DataFrame) -> DataFrame:
     """Add to each line of a set its anchor, the most frequent line of the set."""
-    anchors = marked.groupBy("mark").agg(F.max(F.struct("n", "line_key", "size", "parities")).alias("top"))
-    top = [F.col(f"top.{c}").alias(f"anchor_{c}") for c in ("line_key", "size", "parities")]
+    anchors = marked.groupBy("mark").agg(F.max(F.struct("n", *DESCRIPTION)).alias("top"))
+    top = [F.col(f"top.{c}").alias(f"anchor_{c}") for c in DESCRIPTION]
     return marked.drop("n").join(anchors.select("mark", *top), "mark")
 
 
@@ -91,7 +137,7 @@ def _grouped_sets(sets: DataFrame, groups: DataFrame) -> DataFrame:
         sets.where("line_key <> anchor_line_key")
         .join(groups.toDF("line_key", "own"), "line_key", "left")
         .join(groups.toDF("anchor_line_key", "anchor_own"), "anchor_line_key", "left")
-        .select("mark", "line_key", "size", "parities", F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor_line_key").alias("anchor_group"))
+        .select("mark", *DESCRIPTION, F.coalesce("own", "line_key").alias("group"), F.coalesce("anchor_own", "anchor_line_key").alias("anchor_group"))
         .withColumn("apart", F.expr("group <> anchor_group"))
         .drop("anchor_group")
     )
@@ -102,7 +148,7 @@ def _open_pairs(grouped: DataFrame) -> DataFrame:
 
     At least one line of such a pair is not in its anchor's group, so pairs are made from those lines only.
     """
-    apart = grouped.where("apart").drop("apart").toDF("mark", *(f"a_{c}" for c in ("line_key", "size", "parities", "group")))
+    apart = grouped.where("apart").drop("apart").toDF("mark", *(f"a_{c}" for c in (*DESCRIPTION, "group")))
     return (
         apart.join(grouped, "mark")
         .where("a_group <> group and (not apart or a_line_key < line_key)")
@@ -142,7 +188,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
             remove_folder(spark, folders.pop(name))
 
     lines = keep(_occurrences(texts).groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")), "lines")
-    marked = keep(_shared_marks(lines, keep), "marked-lines")
+    marked = keep(shared_marks(lines, keep), "marked-lines")
     sets = keep(_with_anchors(marked), "line-sets")
     drop("shared-marks", "marked-lines")
 

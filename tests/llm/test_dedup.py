@@ -10,10 +10,11 @@ import re
 import numpy as np
 
 from roomledger.llm.embedding_dedup import near_duplicate_vectors
-from roomledger.llm.line_dedup import dedup_lines
+from roomledger.llm.line_dedup import dedup_lines, shared_marks
 from roomledger.llm.minhash_dedup import common_counts, near_duplicates
 from roomledger.llm.passage_dedup import remove_repeated_passages
 from roomledger.operators.components import connected_components
+from tests.llm.conftest import words
 
 
 def components(nodes, links):
@@ -113,6 +114,29 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(set(low.values())) < len(lines) / 2
 
 
+def marked(spark, lines):
+    rows = spark.createDataFrame([(i, 1, " ".join(line)) for i, line in enumerate(lines)], "line_key long, n long, line string")
+    return shared_marks(rows, lambda table, name: table).select("mark", "line_key").collect()
+
+
+def test_similar_lines_share_a_mark(spark):
+    rng, lines = random.Random(8), []
+    for n in [*range(5, 45), 59, 60, 79, 80, 200]:
+        base = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        edits = max(1, n // 10)
+        even = {(i + 1) * n // (edits + 1) for i in range(edits)}  # edits as far apart as they can be
+        lines += [base, [f"new{i}" if i in even else w for i, w in enumerate(base)], [w for i, w in enumerate(base) if i not in even or n <= 5]]
+    marks = {}
+    for mark, line in marked(spark, lines):
+        marks.setdefault(line, set()).add(mark)
+    assert all(marks[i] & marks[i + 1] and marks[i] & marks[i + 2] for i in range(0, len(lines), 3))
+
+
+def test_lines_with_a_common_word_pair_are_not_compared(spark):
+    lines = [[*words(15, i), "extraordinarily", "longwinded", *words(15, 100 + i)] for i in range(30)]
+    assert marked(spark, lines) == []
+
+
 def test_different_words_are_never_taken_for_one(spark):
     letter, seen = "xxhash64(w) & 16383", {}
     clash = spark.range(2000).selectExpr("concat('word', id) w").selectExpr("w", f"{letter} letter").collect()
