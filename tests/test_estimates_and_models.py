@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
 
 from roomledger import jobs, plain_sql
-from roomledger.operators import models
+from roomledger.operators import amenities, models
 from tests.conftest import data_dir
 
 
@@ -109,6 +110,17 @@ def test_association_rules_formulas(spark, mid_dir):
         assert math.isclose(r["lift"], conf * n / s([r["consequent"]]), rel_tol=1e-9)
 
 
+def test_frequent_sets_of_baskets_in_many_tasks(spark):
+    rng = random.Random(4)
+    baskets = [[i for i in "abcdefg" if rng.random() < 0.6] for _ in range(300)]
+    sets, total = amenities.frequent_sets(spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(7), 0.2)
+    supports = {s: sum(set(s) <= set(b) for b in baskets) for k in range(1, 8) for s in itertools.combinations("abcdefg", k)}
+    assert total == 300
+    assert {tuple(r["items"]): r.support for r in sets.collect()} == {s: n for s, n in supports.items() if n >= 60}
+    nothing, total = amenities.frequent_sets(spark.createDataFrame([], "items array<string>"), 0.2)
+    assert (nothing.count(), total) == (0, 0)
+
+
 def test_price_history_law(spark, mid_dir):
     rows = jobs.price_change_history(spark, mid_dir).orderBy("id_formatted", "valid_from").collect()
     by_listing = defaultdict(list)
