@@ -11,7 +11,8 @@ of that length gives one mark: of the groups of three or four words in it, the g
 an order that is the same for all lines. Groups of long words come first in it, because few lines share them.
 
 Many lines can be alike, so not all of them are compared: first each line with one anchor per
-mark, then only lines that this has not yet connected. Each line also carries the parities
+mark, then with a second one among the lines that are still apart, and at last only lines that this has not
+yet connected. Each line also carries the parities
 of 128 groups of words. An edit changes at most two of them, so most lines that only have a
 passage in common are told apart before their words are fetched.
 
@@ -94,21 +95,27 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Lines with ``numbers``, their words as numbers, instead of their text."""
+    return lines.select("line_key", "n", F.split("line", " ").alias("words")).select("line_key", "n", F.expr(_NUMBERS).alias("numbers"))
+
+
 def shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Lines that share a mark, as (mark, n) and their description.
+    """Lines that share a mark with another one, as (mark, line_key).
 
     Nearly all marks belong to one line only. They are shuffled once, without anything else of their line.
     """
-    split = lines.select("line_key", "n", F.split("line", " ").alias("words")).where(f"size(words) >= {LEAST_WORDS}")
-    numbered = split.select("line_key", "n", F.expr(_NUMBERS).alias("numbers"))
+    numbered = _numbered(lines).where(f"size(numbers) >= {LEAST_WORDS}")
     # Every line has marks. The outer form spares Spark's check for empty arrays, which would compute them once more.
     marks = _with_marks(numbered).select("line_key", F.explode_outer("marks").alias("mark")).repartition("mark")
     # The greatest and smallest line differ where a mark is shared.
     shared = marks.groupBy("mark").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high").select("mark")
-    shared = keep(marks.join(shared.hint("merge"), "mark"), "shared-marks")
-    described = numbered.join(shared.select("line_key").distinct(), "line_key", "left_semi")
-    described = described.select("line_key", "n", F.size("numbers").alias("size"), *[F.expr(bits).alias(name) for name, bits in PARITIES.items()])
-    return shared.join(described, "line_key")
+    return keep(marks.join(shared.hint("merge"), "mark"), "shared-marks")
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """The number of occurrences and the description of each line."""
+    return _numbered(lines).select("line_key", "n", F.size("numbers").alias("size"), *[F.expr(bits).alias(name) for name, bits in PARITIES.items()])
 
 
 def _may_be_similar(a: str, b: str) -> str:
@@ -143,6 +150,17 @@ def _grouped_sets(sets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _second_anchor_pairs(grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one line in each set that is apart from the anchor, and the lines in other groups that may be similar.
+
+    The line is another one in each set, so that lines with several marks in common meet several of them.
+    """
+    top = F.max(F.struct(F.xxhash64("mark", "line_key").alias("order"), *DESCRIPTION, "group")).alias("top")
+    second = grouped.where("apart").groupBy("mark").agg(top).select("mark", *[F.col(f"top.{c}").alias(f"a_{c}") for c in (*DESCRIPTION, "group")])
+    near = grouped.join(second, "mark").where("a_group <> group").where(_may_be_similar("a_", ""))
+    return near.select(F.least("a_line_key", "line_key").alias("a"), F.greatest("a_line_key", "line_key").alias("b")).distinct()
+
+
 def _open_pairs(grouped: DataFrame) -> DataFrame:
     """Pairs of lines in one set that are in different groups and have not been compared.
 
@@ -188,22 +206,29 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
             remove_folder(spark, folders.pop(name))
 
     lines = keep(_occurrences(texts).groupBy("line_key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")), "lines")
-    marked = keep(shared_marks(lines, keep), "marked-lines")
+    shared = shared_marks(lines, keep)
+    # From here on, only the texts of lines that share a mark are read.
+    compared = keep(lines.drop("first").join(shared.select("line_key").distinct(), "line_key", "left_semi"), "compared-lines")
+    marked = keep(shared.join(_described(compared), "line_key"), "marked-lines")
     sets = keep(_with_anchors(marked), "line-sets")
     drop("shared-marks", "marked-lines")
 
-    near_anchor = keep(_similar_pairs(_anchor_pairs(sets), lines, keep), "anchor-pairs")
+    near_anchor = keep(_similar_pairs(_anchor_pairs(sets), compared, keep), "anchor-pairs")
     drop("near-lines")
     grouped = keep(_grouped_sets(sets, connected_components(near_anchor, "a", "b")), "line-groups")
-    drop("line-sets")
-    rest = keep(_similar_pairs(_open_pairs(grouped), lines, keep), "other-pairs")
+    near_second = keep(_similar_pairs(_second_anchor_pairs(grouped), compared, keep), "second-anchor-pairs")
     drop("near-lines", "line-groups")
+    near = near_anchor.union(near_second)
+    grouped = keep(_grouped_sets(sets, connected_components(near, "a", "b")), "line-groups")
+    drop("line-sets")
+    rest = keep(_similar_pairs(_open_pairs(grouped), compared, keep), "other-pairs")
+    drop("near-lines", "line-groups", "compared-lines")
 
-    groups = connected_components(near_anchor.union(rest), "a", "b").withColumnRenamed("node", "line_key")
+    groups = connected_components(near.union(rest), "a", "b").withColumnRenamed("node", "line_key")
     # Only lines that occur again or have a similar one can go.
     repeated = lines.select("line_key", "first", "n").join(groups, "line_key", "left").where("n > 1 or component is not null")
     repeated = keep(repeated.select("line_key", "first", F.coalesce("component", "line_key").alias("component")), "repeated-lines")
-    drop("lines", "anchor-pairs", "other-pairs")
+    drop("lines", "anchor-pairs", "second-anchor-pairs", "other-pairs")
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     places = _occurrences(texts).select("doc", "at", "line_key")
     removed = places.join(repeated.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")

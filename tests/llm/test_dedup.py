@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 
+from roomledger.llm import line_dedup
 from roomledger.llm.embedding_dedup import near_duplicate_vectors
 from roomledger.llm.line_dedup import dedup_lines, shared_marks
 from roomledger.llm.minhash_dedup import common_counts, near_duplicates
@@ -137,6 +138,16 @@ def test_lines_with_a_common_word_pair_are_not_compared(spark):
     assert marked(spark, lines) == []
 
 
+def test_similar_lines_with_a_common_passage_need_not_all_be_compared(spark, monkeypatch):
+    passage = [f"extraordinary{i}" for i in range(10)]
+    lines = [[*"abcde", *passage, *"fghij"]] * 2 + [[*"klmn", f"x{i}", *passage, f"y{i}", *"opqr"] for i in range(30)]
+    compared, open_pairs = [], line_dedup._open_pairs
+    monkeypatch.setattr(line_dedup, "_open_pairs", lambda grouped: compared.append(open_pairs(grouped).count()) or open_pairs(grouped))
+    got = dedup_lines(spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string"))
+    assert sorted(r.document.doc_id for r in got.collect() if r.n_removed == 0) == [0, 2]
+    assert compared == [0]
+
+
 def test_different_words_are_never_taken_for_one(spark):
     letter, seen = "xxhash64(w) & 16383", {}
     clash = spark.range(2000).selectExpr("concat('word', id) w").selectExpr("w", f"{letter} letter").collect()
