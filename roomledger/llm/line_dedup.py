@@ -12,9 +12,10 @@ an order that is the same for all lines. Groups of long words come first in it,
 
 Many lines can be alike, so not all of them are compared: first each line with one anchor per
 mark, then with a second one among the lines that are still apart, and at last only lines that this has not
-yet connected. Each line also carries the parities
-of 128 groups of words. An edit changes at most two of them, so most lines that only have a
-passage in common are told apart before their words are fetched.
+yet connected. Marks that belong to the same lines count once. Each line also carries the
+parities of 128 groups of words, and how many of its words are in each of 16 groups. An edit changes
+these little, so most lines that only have a passage, or words repeated over and over, in common are
+told apart before their words are fetched.
 
 Tables written on the way hold numbers for each occurrence of a line, and words only once for
 each different line. Each is removed after its last use.
@@ -39,7 +40,11 @@ NORMALISED = r"btrim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
 # Parities of 128 groups of words, as two numbers of 64 bits.
 _PARITIES = "aggregate(numbers, 0L, (found, w) -> if((w & 64) = {half}, found ^ shiftleft(1L, cast(w & 63 as int)), found))"
 PARITIES = {"parities": _PARITIES.format(half=0), "more_parities": _PARITIES.format(half=64)}
-DESCRIPTION = ("line_key", "size", *PARITIES)
+# Words in each of 16 groups, as four numbers that hold four counts of 16 bits. They fit in lines of up to MOST_COUNTED words.
+_COUNTS = "aggregate(numbers, 0L, (found, w) -> if((shiftright(w, 7) & 3) = {quarter}, found + shiftleft(1L, cast(16 * (shiftright(w, 9) & 3) as int)), found))"
+COUNTS = {f"counts_{quarter}": _COUNTS.format(quarter=quarter) for quarter in range(4)}
+MOST_COUNTED = (1 << 16) - 1
+DESCRIPTION = ("line_key", "size", *PARITIES, *COUNTS)
 # One character per word, so that an edit distance of texts counts words: 2**14 letters from U+4000.
 # Different words can share a letter, so pairs found by letters must also have few words that only one line holds.
 # That leaves one case open: two such words that stand in both lines, in another order. Equal lines are told by a 64-bit hash.
@@ -104,25 +109,34 @@ def shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame])
     """Lines that share a mark with another one, as (mark, line_key).
 
     Nearly all marks belong to one line only. They are shuffled once, without anything else of their line.
+    Of marks that belong to the same lines one is kept, as the others would only give the same pairs again.
     """
     numbered = _numbered(lines).where(f"size(numbers) >= {LEAST_WORDS}")
     # Every line has marks. The outer form spares Spark's check for empty arrays, which would compute them once more.
     marks = _with_marks(numbered).select("line_key", F.explode_outer("marks").alias("mark")).repartition("mark")
     # The greatest and smallest line differ where a mark is shared.
-    shared = marks.groupBy("mark").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high").select("mark")
+    sets = marks.groupBy("mark").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(line_key))").alias("all"))
+    shared = sets.where("low < high").groupBy("low", "high", "n", "all").agg(F.min("mark").alias("mark")).select("mark")
     return keep(marks.join(shared.hint("merge"), "mark"), "shared-marks")
 
 
 def _described(lines: DataFrame) -> DataFrame:
     """The number of occurrences and the description of each line."""
-    return _numbered(lines).select("line_key", "n", F.size("numbers").alias("size"), *[F.expr(bits).alias(name) for name, bits in PARITIES.items()])
+    return _numbered(lines).select("line_key", "n", F.size("numbers").alias("size"), *[F.expr(value).alias(name) for name, value in (PARITIES | COUNTS).items()])
 
 
 def _may_be_similar(a: str, b: str) -> str:
-    """Whether sizes and parities allow two lines to be similar; their columns start with ``a`` and ``b``."""
-    edits = _edits(f"{a}size", f"{b}size")
-    differ = " + ".join(f"bit_count({a}{name} ^ {b}{name})" for name in PARITIES)
-    return f"abs({a}size - {b}size) <= {edits} and {differ} <= 2 * {edits}"
+    """Whether sizes, parities and counts allow two lines to be similar; their columns start with ``a`` and ``b``.
+
+    A changed word alters two parities or counts. An added or removed one alters one, and there are
+    at least as many of those as the sizes differ by.
+    """
+    edits, longer = _edits(f"{a}size", f"{b}size"), f"abs({a}size - {b}size)"
+    parities = " + ".join(f"bit_count({a}{name} ^ {b}{name})" for name in PARITIES)
+    count = "(shiftrightunsigned({}, {}) & 65535)"
+    counts = " + ".join(f"abs({count.format(a + name, at)} - {count.format(b + name, at)})" for name in COUNTS for at in range(0, 64, 16))
+    most = f"2 * {edits} - {longer}"
+    return f"{longer} <= {edits} and {parities} <= {most} and (greatest({a}size, {b}size) > {MOST_COUNTED} or {counts} <= {most})"
 
 
 def _with_anchors(marked: DataFrame) -> DataFrame:
@@ -215,20 +229,21 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 
     near_anchor = keep(_similar_pairs(_anchor_pairs(sets), compared, keep), "anchor-pairs")
     drop("near-lines")
-    grouped = keep(_grouped_sets(sets, connected_components(near_anchor, "a", "b")), "line-groups")
+    groups = keep(connected_components(near_anchor, "a", "b"), "first-groups")
+    grouped = keep(_grouped_sets(sets, groups), "line-groups")
     near_second = keep(_similar_pairs(_second_anchor_pairs(grouped), compared, keep), "second-anchor-pairs")
-    drop("near-lines", "line-groups")
-    near = near_anchor.union(near_second)
-    grouped = keep(_grouped_sets(sets, connected_components(near, "a", "b")), "line-groups")
-    drop("line-sets")
+    drop("near-lines", "line-groups", "anchor-pairs")
+    groups = keep(connected_components(groups.union(near_second), "node", "component"), "second-groups")
+    grouped = keep(_grouped_sets(sets, groups), "line-groups")
+    drop("line-sets", "first-groups", "second-anchor-pairs")
     rest = keep(_similar_pairs(_open_pairs(grouped), compared, keep), "other-pairs")
     drop("near-lines", "line-groups", "compared-lines")
 
-    groups = connected_components(near.union(rest), "a", "b").withColumnRenamed("node", "line_key")
+    groups = connected_components(groups.union(rest), "node", "component").withColumnRenamed("node", "line_key")
     # Only lines that occur again or have a similar one can go.
     repeated = lines.select("line_key", "first", "n").join(groups, "line_key", "left").where("n > 1 or component is not null")
     repeated = keep(repeated.select("line_key", "first", F.coalesce("component", "line_key").alias("component")), "repeated-lines")
-    drop("lines", "anchor-pairs", "second-anchor-pairs", "other-pairs")
+    drop("lines", "second-groups", "other-pairs")
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     places = _occurrences(texts).select("doc", "at", "line_key")
     removed = places.join(repeated.select("line_key", "component").join(kept, "component"), "line_key").where("struct(doc, at) <> kept").select("doc", "at")

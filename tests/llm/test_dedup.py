@@ -148,6 +148,20 @@ def test_similar_lines_with_a_common_passage_need_not_all_be_compared(spark, mon
     assert compared == [0]
 
 
+def test_lines_of_words_repeated_over_and_over_are_told_apart(spark, monkeypatch):
+    lines = [["common"] * 100 + [f"word{i}"] * 100 + [f"other{i}"] * 100 for i in range(12)]
+    compared, similar_pairs = [], line_dedup._similar_pairs
+    monkeypatch.setattr(line_dedup, "_similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or similar_pairs(pairs, *rest))
+    got = dedup_lines(spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string"))
+    assert all(r.n_removed == 0 for r in got.collect())
+    assert sum(compared) <= 3  # of 66 pairs that share a run of words
+
+
+def test_marks_of_the_same_lines_count_once(spark):
+    line = words(100, 9)
+    assert len(marked(spark, [line, [*line[:50], "changed", *line[50:]]])) == 2
+
+
 def test_different_words_are_never_taken_for_one(spark):
     letter, seen = "xxhash64(w) & 16383", {}
     clash = spark.range(2000).selectExpr("concat('word', id) w").selectExpr("w", f"{letter} letter").collect()
