@@ -19,6 +19,7 @@ BATCH_CHARS = 1 << 20
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # White space other than the plain space and the line feed.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+_ANY_SPACE = re.compile(r"\s")
 
 
 class PieceCache(dict):
@@ -26,18 +27,26 @@ class PieceCache(dict):
 
     ``encode_one`` maps a string to such bytes. With ``keeps_space`` a chunk inside a
     text is encoded with the space before it; without it, white space only separates.
+    ``encode_many`` does the same for a list of strings without white space inside; new
+    chunks then cost less, as they are encoded together.
     """
 
-    def __init__(self, encode_one: Callable[[str], bytes], keeps_space: bool):
+    def __init__(self, encode_one: Callable[[str], bytes], keeps_space: bool, encode_many: Callable[[list[str]], Iterable[bytes]] | None = None):
         super().__init__()
+        self._encode_many = encode_many
+        self._used_again: set[str] = set()
         self._encode_one, self._space = encode_one, " " if keeps_space else ""
         self._keeps_space = keeps_space
         self._marks = {mark: encode_one(mark) for mark in ".,"}
         self._ignores_case = encode_one("A") == encode_one("a")
 
-    def __missing__(self, chunk: str) -> bytes:
+    def _ends_in_mark(self, chunk: str) -> bool:
+        """Whether the last character is encoded on its own."""
         # Tokenizers part letters from marks, but a dotted capital I ends in a combining dot once it is lower-cased.
-        if chunk[-1:] in self._marks and chunk[-2:-1].lower()[-1:].isalpha():
+        return chunk[-1:] in self._marks and chunk[-2:-1].lower()[-1:].isalpha()
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self._ends_in_mark(chunk):
             ids = self[chunk[:-1]] + self._marks[chunk[-1]]
         else:
             ids = self._encode_one(chunk if chunk[:1] == "\n" else self._space + chunk)
@@ -51,19 +60,35 @@ class PieceCache(dict):
             return _LONE_SPACE.split(text)
         return text.replace("\n", " \n" if self._keeps_space else " ").split(" ")
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
+    def _make_room(self) -> None:
+        """Keep only chunks that came again since the last time, unless even they are too many."""
+        kept = {chunk: self[chunk] for chunk in self._used_again if chunk in self}
+        self.clear()
+        if len(kept) <= CACHED_CHUNKS * 3 // 4:
+            self.update(kept)
+        self._used_again = set()
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode the chunks that are not in the cache together."""
+        self._used_again |= self.keys() & chunks
+        new = {chunk[:-1] if self._ends_in_mark(chunk) else chunk for chunk in chunks if chunk not in self}
+        new = [chunk for chunk in new if chunk not in self and len(chunk) <= CACHED_LENGTH and not _ANY_SPACE.search(chunk)]
+        self.update(zip(new, self._encode_many([self._space + chunk for chunk in new]), strict=True))
+
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text. The chunks of all texts are held at once."""
         if len(self) > CACHED_CHUNKS:
-            self.clear()
+            self._make_room()
         if self._ignores_case:
-            text = text.encode("utf-8").lower().decode("utf-8")  # A-Z only
-        chunks = self._chunks(text)
-        if not self._keeps_space:
-            return b"".join(map(self.__getitem__, chunks))
-        first = self._encode_one(chunks[0])
-        del chunks[0]
-        return first + b"".join(map(self.__getitem__, chunks))
+            texts = [text.encode("utf-8").lower().decode("utf-8") for text in texts]  # A-Z only
+        cut = [self._chunks(text) if text else [] for text in texts]
+        first = [self._encode_one(chunks.pop(0)) if chunks and self._keeps_space else b"" for chunks in cut]
+        if self._encode_many:
+            self._learn(set().union(*cut))
+        return [start + b"".join(map(self.__getitem__, chunks)) for start, chunks in zip(first, cut, strict=True)]
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
 
 
 def portions(items: Iterable[tuple], text_at: int = 1) -> Iterator[list[tuple]]:

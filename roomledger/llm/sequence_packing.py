@@ -82,8 +82,8 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, capacity: int =
         for batch in batches:
             for part in portions(zip(batch["doc"], batch["text"], strict=True)):
                 rows = []
-                for doc, text in part:
-                    ids = cache.encode(text) + end
+                for (doc, _), own_ids in zip(part, cache.encode_all([text for _, text in part]), strict=True):
+                    ids = own_ids + end
                     size, at, piece = len(ids) // 4, 0, 0
                     while at < size:
                         until = at + ((size - at - 1) % capacity + 1)

@@ -75,10 +75,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in portions(zip(batch["doc"], batch["text"], strict=True)):
+                encoded = cache.encode_all([text for _, text in rows])
                 for at in range(0, len(rows), BLOCK_DOCUMENTS):
                     ids, sizes, frames = [], [], []
-                    for doc, text in rows[at : at + BLOCK_DOCUMENTS]:
-                        own = cache.encode(text) + end
+                    for (doc, _), own in zip(rows[at : at + BLOCK_DOCUMENTS], encoded[at : at + BLOCK_DOCUMENTS], strict=True):
+                        own += end
                         ids.append(doc)
                         sizes.append(len(own) // 4)
                         frames.append(compressor.compress(own))

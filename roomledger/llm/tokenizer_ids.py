@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -10,6 +11,9 @@ from tokenizers import Tokenizer
 
 from roomledger.llm.piece_cache import PieceCache
 
+# New chunks are encoded in texts of so many.
+JOINED_CHUNKS = 1000
+
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder`` (by default TOKENIZER_DIR), to be sent to the tasks."""
@@ -30,4 +34,27 @@ def piece_cache(definition: str, keeps_space: bool) -> PieceCache:
     def encode_one(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    return PieceCache(encode_one, keeps_space)
+    # A line feed, or else a mark between spaces, has an id of its own that no chunk without it contains.
+    between, mark = ("\n", "\n") if keeps_space else (" , ", ",")
+    mark_ids = np.frombuffer(encode_one(mark), dtype="<u4")
+
+    def encode_many(chunks: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(chunks), JOINED_CHUNKS):
+            part = chunks[at : at + JOINED_CHUNKS]
+            plain = [chunk for chunk in part if mark not in chunk]
+            ids = np.array(tokenizer.encode_batch_fast([between.join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = [*np.flatnonzero(ids == mark_ids[0]).tolist(), len(ids)]
+            if len(mark_ids) != 1 or len(ends) != len(plain):  # this tokenizer has no such id
+                yield from map(encode_one, part)
+                continue
+            raw, start = ids.tobytes(), 0
+            own = iter(ends)
+            for chunk in part:
+                if mark in chunk:
+                    yield encode_one(chunk)
+                else:
+                    end = next(own)
+                    yield raw[4 * start : 4 * end]
+                    start = end + 1
+
+    return PieceCache(encode_one, keeps_space, encode_many)

@@ -13,7 +13,8 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from roomledger.llm import byte_bpe, quality_rules, secret_scan, sequence_packing, token_files, toxicity
+from roomledger.llm import byte_bpe, piece_cache, quality_rules, secret_scan, sequence_packing, token_files, toxicity
+from roomledger.llm.tokenizer_ids import piece_cache as tokenizer_cache
 from roomledger.llm.tokenizer_ids import tokenizer_text
 from roomledger.workspace import new_run_dir
 
@@ -101,6 +102,24 @@ def test_dotted_capital_i_before_a_mark(spark):
     assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(piece_cache, "CACHED_CHUNKS", 50)
+    seen = []
+    encode_many = lambda chunks: seen.extend(chunks) or [chunk.encode() for chunk in chunks]
+    cache = piece_cache.PieceCache(str.encode, True, encode_many)
+    for i in range(20):
+        text = f"start often, {' '.join(f'rare{i}x{k}' for k in range(20))} often"
+        assert cache.encode(text) == text.encode()
+    assert seen.count(" often") == 1 and len(seen) == 401
+
+
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_encoded_together_have_their_own_ids(name, keeps_space):
+    texts = ["a 1,000 b, c ,d , e,, f. g", "x\ny,\nz\u00a0w \u2003v\x85u \x1ct", ",", "it's, <|endoftext|> , end", "", "I\u0307, \u0301a \u0301 e\u0301, \u0130, n"]
+    got = tokenizer_cache(tokenizer_text(name), keeps_space).encode_all(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [_tokenizer(name).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_secrets_are_found_masked_and_scanned_once(spark):
     rows = [(1, 'é password = "abcdefgh1234" x'), (2, "token=short AKIA" + "A" * 16), (3, "0123456789abcdef" * 2), (4, None), (5, 'é password = "abcdefgh1234" x'), (6, "password=token:abcdefghijklmnop")]
     versions, ledger = spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "ledger-test")
