@@ -2,8 +2,8 @@
 
 A byte-pair tokenizer never merges across a single space or line feed between two
 visible characters, so a text's ids are those of its chunks joined together. Chunks repeat
-far more often than they are new, and each is encoded once per worker process
-while it stays in the cache.
+far more often than they are new. Each different one is encoded once for many texts and,
+while it stays in the cache, once per worker process.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+
 # About 50 MB a worker process: the texts, their ids and the table that holds them.
 CACHED_CHUNKS = 200_000
 CACHED_LENGTH = 48
 BATCH_CHARS = 1 << 20
+# Texts whose words are encoded together are taken in larger portions, as words then repeat more.
+WORDS_CHARS = 1 << 25
 
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # White space other than the plain space and the line feed.
@@ -28,12 +32,20 @@ class PieceCache(dict):
     ``encode_one`` maps a string to such bytes. With ``keeps_space`` a chunk inside a
     text is encoded with the space before it; without it, white space only separates.
     ``encode_many`` does the same for a list of strings without white space inside; new
-    chunks then cost less, as they are encoded together.
+    chunks then cost less, as they are encoded together. ``encode_words`` gives the ids of
+    those chunks that are plain words, and None for others. It should be fast, as words do not go
+    through the cache then.
     """
 
-    def __init__(self, encode_one: Callable[[str], bytes], keeps_space: bool, encode_many: Callable[[list[str]], Iterable[bytes]] | None = None):
+    def __init__(
+        self,
+        encode_one: Callable[[str], bytes],
+        keeps_space: bool,
+        encode_many: Callable[[list[str]], Iterable[bytes]] | None = None,
+        encode_words: Callable[[list[str]], list[bytes | None]] | None = None,
+    ):
         super().__init__()
-        self._encode_many = encode_many
+        self._encode_many, self._encode_words = encode_many, encode_words
         self._used_again: set[str] = set()
         self._encode_one, self._space = encode_one, " " if keeps_space else ""
         self._keeps_space = keeps_space
@@ -75,29 +87,48 @@ class PieceCache(dict):
         new = [chunk for chunk in new if chunk not in self and len(chunk) <= CACHED_LENGTH and not _ANY_SPACE.search(chunk)]
         self.update(zip(new, self._encode_many([self._space + chunk for chunk in new]), strict=True))
 
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of different chunks."""
+        ids = self._encode_words(chunks) if self._encode_words else [None] * len(chunks)
+        others = [at for at, own in enumerate(ids) if own is None]
+        if self._encode_many:
+            self._learn({chunks[at] for at in others})
+        for at in others:
+            ids[at] = self[chunks[at]]
+        return ids
+
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text. The chunks of all texts are held at once."""
+        """The ids of each text. The different chunks of all texts are held at once."""
         if len(self) > CACHED_CHUNKS:
             self._make_room()
         if self._ignores_case:
             texts = [text.encode("utf-8").lower().decode("utf-8") for text in texts]  # A-Z only
-        cut = [self._chunks(text) if text else [] for text in texts]
-        first = [self._encode_one(chunks.pop(0)) if chunks and self._keeps_space else b"" for chunks in cut]
-        if self._encode_many:
-            self._learn(set().union(*cut))
-        return [start + b"".join(map(self.__getitem__, chunks)) for start, chunks in zip(first, cut, strict=True)]
+        first, cut = [], []
+        for text in texts:
+            chunks = self._chunks(text) if text else []
+            first.append(self._encode_one(chunks.pop(0)) if chunks and self._keeps_space else b"")
+            cut.append(pa.array(chunks, pa.large_string()))  # far smaller than a list
+        if not cut:
+            return []
+        different = pa.concat_arrays(cut).dictionary_encode()
+        ids, numbers = self._ids(different.dictionary.to_numpy(zero_copy_only=False).tolist()), different.indices.to_numpy()
+        encoded, at = [], 0
+        for start, chunks in zip(first, cut, strict=True):
+            encoded.append(start + b"".join(map(ids.__getitem__, numbers[at : at + len(chunks)].tolist())))
+            at += len(chunks)
+        return encoded
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
 
 
-def portions(items: Iterable[tuple], text_at: int = 1) -> Iterator[list[tuple]]:
-    """Cut rows into lists that hold about BATCH_CHARS characters of text."""
+def portions(items: Iterable[tuple], text_at: int = 1, most: int = BATCH_CHARS) -> Iterator[list[tuple]]:
+    """Cut rows into lists that hold about ``most`` characters of text."""
     held, chars = [], 0
     for item in items:
         held.append(item)
         chars += len(item[text_at])
-        if chars >= BATCH_CHARS:
+        if chars >= most:
             yield held
             held, chars = [], 0
     if held:

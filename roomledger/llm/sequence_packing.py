@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomledger.llm.piece_cache import portions
+from roomledger.llm.piece_cache import WORDS_CHARS, portions
 from roomledger.llm.tokenizer_ids import piece_cache, tokenizer_text
 from roomledger.sources.intermediate import materialize, read_table
 
@@ -80,7 +80,7 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, capacity: int =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache, end = piece_cache(definition, True), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for part in portions(zip(batch["doc"], batch["text"], strict=True)):
+            for part in portions(zip(batch["doc"], batch["text"], strict=True), most=WORDS_CHARS):
                 rows = []
                 for (doc, _), own_ids in zip(part, cache.encode_all([text for _, text in part]), strict=True):
                     ids = own_ids + end

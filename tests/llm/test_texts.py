@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from roomledger.llm import byte_bpe, piece_cache, quality_rules, secret_scan, sequence_packing, token_files, toxicity
 from roomledger.llm.tokenizer_ids import piece_cache as tokenizer_cache
-from roomledger.llm.tokenizer_ids import tokenizer_text
+from roomledger.llm.tokenizer_ids import tokenizer_text, word_encoder
 from roomledger.workspace import new_run_dir
 
 
@@ -120,6 +120,17 @@ def test_words_encoded_together_have_their_own_ids(name, keeps_space):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [_tokenizer(name).encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_plain_words_are_encoded_by_merges_alone(name, keeps_space):
+    tokenizer = _tokenizer(name)
+    words = ["word", "Größe,", "naïveté.", "слово", "漢字", "a", "x" * 300, *(["\nline", "\nÉtat."] if keeps_space else [])]
+    others = ["", ".", "it's", "1,000", "a..", "\n", "a\u00a0b", "e\u0301", "<|endoftext|>", "a\0b", "a\1"]
+    got = word_encoder(tokenizer, keeps_space)(words + others)
+    texts = [word if word[0] == "\n" or not keeps_space else " " + word for word in words]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got[: len(words)]] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert got[len(words) :] == [None] * len(others)
+
+
 def test_secrets_are_found_masked_and_scanned_once(spark):
     rows = [(1, 'é password = "abcdefgh1234" x'), (2, "token=short AKIA" + "A" * 16), (3, "0123456789abcdef" * 2), (4, None), (5, 'é password = "abcdefgh1234" x'), (6, "password=token:abcdefghijklmnop")]
     versions, ledger = spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "ledger-test")
