@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.piece_cache import portions
+from roomledger.llm.piece_cache import WORDS_CHARS, portions
 from roomledger.llm.tokenizer_ids import piece_cache, tokenizer_text
 from roomledger.sources.intermediate import read_table
 from roomledger.workspace import new_run_dir
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(trained))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in portions(zip(batch["doc"], batch["text"], strict=True)):
+            for rows in portions(zip(batch["doc"], batch["text"], strict=True), most=WORDS_CHARS):
                 encoded = cache.encode_all([text for _, text in rows])
                 for at in range(0, len(rows), BLOCK_DOCUMENTS):
                     ids, sizes, frames = [], [], []
