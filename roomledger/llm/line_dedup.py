@@ -113,7 +113,9 @@ def shared_marks(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame])
     """
     numbered = _numbered(lines).where(f"size(numbers) >= {LEAST_WORDS}")
     # Every line has marks. The outer form spares Spark's check for empty arrays, which would compute them once more.
-    marks = _with_marks(numbered).select("line_key", F.explode_outer("marks").alias("mark")).repartition("mark")
+    marks = _with_marks(numbered).select("line_key", F.explode_outer("marks").alias("mark"))
+    # The join below drops nulls. Only if they are dropped here does Spark see that both uses need the same shuffle.
+    marks = marks.where("mark is not null").repartition("mark")
     # The greatest and smallest line differ where a mark is shared.
     sets = marks.groupBy("mark").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(line_key))").alias("all"))
     shared = sets.where("low < high").groupBy("low", "high", "n", "all").agg(F.min("mark").alias("mark")).select("mark")

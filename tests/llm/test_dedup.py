@@ -162,6 +162,14 @@ def test_marks_of_the_same_lines_count_once(spark):
     assert len(marked(spark, [line, [*line[:50], "changed", *line[50:]]])) == 2
 
 
+def test_marks_are_computed_and_shuffled_once(spark):
+    lines = spark.createDataFrame([(i, 1, " ".join(words(40, i % 5))) for i in range(10)], "line_key long, n long, line string")
+    kept = shared_marks(lines, lambda rows, name: rows)
+    assert kept.count() > 0 and kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+
+
 def test_different_words_are_never_taken_for_one(spark):
     letter, seen = "xxhash64(w) & 16383", {}
     clash = spark.range(2000).selectExpr("concat('word', id) w").selectExpr("w", f"{letter} letter").collect()
